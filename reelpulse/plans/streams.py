@@ -119,3 +119,11 @@ def run_live_gated_tags(spark, tables_dir):
     sj.live_gated_tags(_posts(spark, tables_dir), _controls(spark, tables_dir),
                        f"{root}/out", f"{root}/{sj.CHECKPOINT}")
     return spark.read.parquet(f"{root}/out").select("post_seq", "language", "tag")
+
+
+def run_approx_distinct_tags_per_window(spark, tables_dir):
+    return _partial_job(spark, tables_dir, sj.APPROX_DISTINCT_TAGS_PER_WINDOW)
+
+
+def run_approx_heavy_hitter_tags(spark, tables_dir):
+    return _partial_job(spark, tables_dir, sj.heavy_hitter_job())

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -49,11 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered; a cluster session without the setting is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        sc.setCheckpointDir(root)
         return root.rstrip("/")
     master = sc.master or ""
     if not master.startswith("local"):

@@ -1,9 +1,11 @@
 """Validated CSV readers for the catalogue and ratings files.
 
-The schema is fixed.  Empty text fields read as ``''`` and a missing field as
-null, so a short row can be told from an empty field.  Every column takes part
-in the validation expression, so the parser checks every field of every row
-even when a job later keeps only some columns.
+The schema is fixed.  The parser runs in PERMISSIVE mode with a corrupt-record
+column, which it fills for rows with too few or too many fields and for
+fields that do not parse as their type; the readers fail the job on any such
+row.  Every column takes part in the check, so the parser validates every
+field of every row even when a job later keeps only some columns.  Empty text
+fields read as ''.
 """
 
 from __future__ import annotations
@@ -12,16 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A null marker that cannot occur in text, so empty fields stay ''.
-_NO_NULL_TOKEN = "\u0000"
-
-_EXTRA = "_extra_field"
+_CORRUPT = "_corrupt_line"
 
 _MOVIES_CSV = T.StructType([
     T.StructField("movie_id", T.LongType()),
     T.StructField("title", T.StringType()),
     T.StructField("genres", T.StringType()),
-    T.StructField(_EXTRA, T.StringType()),
+    T.StructField(_CORRUPT, T.StringType()),
 ])
 
 _RATINGS_CSV = T.StructType([
@@ -29,14 +28,15 @@ _RATINGS_CSV = T.StructType([
     T.StructField("movie_id", T.LongType()),
     T.StructField("rating", T.DoubleType()),
     T.StructField("timestamp", T.LongType()),
-    T.StructField(_EXTRA, T.StringType()),
+    T.StructField(_CORRUPT, T.StringType()),
 ])
 
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "mode": "FAILFAST",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -44,7 +44,8 @@ CSV_OPTIONS = {
 
 
 def _fail_unless(cond: F.Column, message: str) -> F.Column:
-    return F.when(cond, F.lit(True)).otherwise(F.raise_error(F.lit(message)))
+    return F.when(cond, F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit(message + ": "), F.coalesce(F.col(_CORRUPT), F.lit("")))))
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -52,28 +53,28 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Fails on a missing or non-numeric id, a row with fewer than three fields or
     a row with an extra field."""
-    raw = (spark.read.options(**CSV_OPTIONS).option("nullValue", _NO_NULL_TOKEN)
-           .schema(_MOVIES_CSV).csv(path))
+    raw = spark.read.options(**CSV_OPTIONS).schema(_MOVIES_CSV).csv(path)
     check = (
-        _fail_unless(F.col("movie_id").isNotNull(), "movies CSV: missing movie id")
-        & _fail_unless(F.col("title").isNotNull() & F.col("genres").isNotNull(),
-                       "movies CSV: row with fewer than three fields")
-        & _fail_unless(F.col(_EXTRA).isNull(), "movies CSV: row with an extra field")
+        _fail_unless(F.col(_CORRUPT).isNull(),
+                     "movies CSV: malformed row (field count or movie id)")
+        & _fail_unless(F.col("movie_id").isNotNull(), "movies CSV: missing movie id")
     )
-    return raw.where(check).select("movie_id", "title", "genres")
+    return raw.where(check).select(
+        "movie_id", F.coalesce("title", F.lit("")).alias("title"),
+        F.coalesce("genres", F.lit("")).alias("genres"))
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Ratings CSV with header ``userId,movieId,rating,timestamp``.
 
-    Fails on an empty or non-numeric user id, movie id or rating; an empty
-    timestamp reads as null."""
+    Fails on an empty or non-numeric user id, movie id or rating, and on rows
+    with a wrong field count; an empty timestamp reads as null."""
     raw = spark.read.options(**CSV_OPTIONS).schema(_RATINGS_CSV).csv(path)
     check = (
-        _fail_unless(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-                     & F.col("rating").isNotNull(),
-                     "ratings CSV: empty user id, movie id or rating")
-        & _fail_unless(F.col(_EXTRA).isNull(), "ratings CSV: row with an extra field")
+        _fail_unless(F.col(_CORRUPT).isNull(), "ratings CSV: malformed row")
+        & _fail_unless(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+                       & F.col("rating").isNotNull(),
+                       "ratings CSV: empty user id, movie id or rating")
     )
     return raw.where(check).select("user_id", "movie_id", "rating", "timestamp")
 

@@ -364,3 +364,28 @@ def live_gated_tags(posts: DataFrame, controls: DataFrame, output: str, checkpoi
          .trigger(**(trigger or {"availableNow": True})).start())
     q.awaitTermination()
 
+
+
+# --- sketches on streams ---------------------------------------------------------------------
+
+def _distinct_tag_sketches(batch: DataFrame) -> DataFrame:
+    from reelpulse.operators import sketches as sk
+    occ = po.tag_occurrences(po.post_tags(batch, keep=["ts"]), keep=["ts"])
+    return occ.groupBy(F.window("ts", "1 minute").start.alias("window_start")).agg(
+        sk.distinct_sketch("tag").alias("s"))
+
+
+def _distinct_tag_estimate(df: DataFrame) -> DataFrame:
+    from reelpulse.operators import sketches as sk
+    return df.groupBy("window_start").agg(sk.merged_estimate("s").alias("approx_distinct_tags"))
+
+
+APPROX_DISTINCT_TAGS_PER_WINDOW = Partial(
+    "approx_distinct_tags_per_window", _distinct_tag_sketches, _distinct_tag_estimate)
+
+
+def heavy_hitter_job(share: float = 0.01, error: float = 0.005) -> Partial:
+    from reelpulse.plans import approx
+    return Partial("heavy_hitter_summaries",
+                   lambda b: approx.heavy_hitter_partial(b, error),
+                   lambda df: approx.heavy_hitters_from_partials(df, share, error))
