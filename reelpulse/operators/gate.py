@@ -36,18 +36,25 @@ def decision_intervals(entries: DataFrame, bucket_seconds: int = 86400) -> DataF
 def gate(posts: DataFrame, entries: DataFrame,
          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Posts whose language is on at their ts, with ``set_seq`` of the deciding
-    entry.  ``posts`` needs columns language and ts; all its columns are kept."""
+    entry.  ``posts`` needs columns language and ts; all its columns are kept.
+
+    Bounded intervals are exploded over the buckets they cover.  Buckets from
+    the one after the last entry onwards share one join key, which the open
+    interval of each language (its last entry) also reaches, so posts need a
+    single pass and no per-language lookup.  The last entry's bucket is one
+    scalar read off the small entries table."""
     b = "_bucket"
+    width = bucket_seconds * 1_000_000
     on = decision_intervals(entries).where("enabled")
-    p = posts.withColumn(b, time_bucket("ts", bucket_seconds))
-    # Open intervals end at the last bucket holding a post of their language.
-    last = p.groupBy("language").agg(F.max(b).alias("_last_bucket"))
-    until_b = F.floor(
-        (F.unix_micros("until_ts") - F.lit(1)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    spans = (on.join(last, "language", "inner")
-             .withColumn("_from_b", time_bucket("from_ts", bucket_seconds))
-             .withColumn("_to_b", F.coalesce(until_b, F.col("_last_bucket")))
-             .where(F.col("_from_b") <= F.col("_to_b"))
+    last_ts = entries.agg(F.max("ts").alias("m")).first()["m"]
+    if last_ts is None:
+        return posts.withColumn("set_seq", F.lit(None).cast("long")).limit(0)
+    beyond = F.lit(last_ts).cast("timestamp")
+    beyond_b = F.floor(F.unix_micros(beyond) / F.lit(width)).cast("long") + F.lit(1)
+    p = posts.withColumn(b, F.least(time_bucket("ts", bucket_seconds), beyond_b))
+    until_b = F.floor((F.unix_micros("until_ts") - F.lit(1)) / F.lit(width)).cast("long")
+    spans = (on.withColumn("_from_b", time_bucket("from_ts", bucket_seconds))
+             .withColumn("_to_b", F.coalesce(until_b, beyond_b))
              .select("language", "set_seq", "from_ts", "until_ts",
                      F.explode(F.sequence("_from_b", "_to_b")).alias(b)))
     cond = [p["language"] == spans["language"], p[b] == spans[b],

@@ -28,23 +28,41 @@ def with_parsed(messages: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("is_post", msg.is_object(v, F.col("j"))))
 
 
+def _posts_only(messages: DataFrame, fields: list[Column]) -> DataFrame:
+    """Rows of the messages that are posts, with ``fields`` computed from ``j``.
+
+    Each value is parsed once, in a projection.  Non-posts are then dropped by
+    exploding a zero-or-one element array instead of a filter: a filter on the
+    parse result would be pushed below the projection and re-parse the value
+    for every condition."""
+    parsed = messages.withColumn("j", msg.parse_json(F.col("value")))
+    one = F.when(msg.is_object(F.col("value"), F.col("j")), F.array(F.struct(*fields)))
+    return parsed.select(F.explode(one).alias("_p")).select("_p.*")
+
+
 def parse_posts(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed posts (seq, ts, language, text, tags) of the messages that are JSON
     objects; deletion notices become ('', '', []).  Other columns named in
     ``keep`` are carried along."""
     keep = keep if keep is not None else ["seq", "ts"]
-    parsed = with_parsed(messages).where("is_post")
     j = F.col("j")
-    return parsed.select(*keep, msg.language(j).alias("language"), msg.text(j).alias("text"),
-                         msg.tags(j).alias("tags"))
+    return _posts_only(messages, [*[F.col(c) for c in keep], msg.language(j).alias("language"),
+                                  msg.text(j).alias("text"), msg.tags(j).alias("tags")])
 
 
 def post_tags(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Like ``parse_posts`` but without the text, for jobs that only count tags."""
     keep = keep if keep is not None else ["seq", "ts"]
-    parsed = with_parsed(messages).where("is_post")
     j = F.col("j")
-    return parsed.select(*keep, msg.language(j).alias("language"), msg.tags(j).alias("tags"))
+    return _posts_only(messages, [*[F.col(c) for c in keep], msg.language(j).alias("language"),
+                                  msg.tags(j).alias("tags")])
+
+
+def post_languages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Kept columns and language of every post."""
+    keep = keep if keep is not None else ["seq", "ts"]
+    return _posts_only(messages, [*[F.col(c) for c in keep],
+                                  msg.language(F.col("j")).alias("language")])
 
 
 def classify(messages: DataFrame) -> DataFrame:

@@ -31,7 +31,10 @@ def neighbours(df: DataFrame, key: str, order: Sequence[str], ts: str,
     w = Window.partitionBy(key, b).orderBy(*order)
     local = (with_b.withColumn("_prev", F.lag("_row").over(w))
              .withColumn("_next", F.lead("_row").over(w)))
-    ends = with_b.groupBy(key, b).agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"))
+    # Bucket ends come from the windowed rows, so both uses of them share one
+    # shuffle of the input and the input is read once.
+    ends = (local.where(F.col("_prev").isNull() | F.col("_next").isNull())
+            .groupBy(key, b).agg(F.min("_row").alias("_first"), F.max("_row").alias("_last")))
     wb = Window.partitionBy(key).orderBy(b)
     links = ends.select(key, b,
                         F.lag("_last").over(wb).alias("_prev_bucket_last"),

@@ -55,8 +55,7 @@ def distinct_posts(messages: DataFrame) -> DataFrame:
 
 def _languages(messages: DataFrame) -> DataFrame:
     """seq, ts, language of every delivered post (no text, no tags)."""
-    parsed = po.with_parsed(messages).where("is_post")
-    return parsed.select("seq", "ts", F.coalesce(F.col("j.lang"), F.lit("")).alias("language"))
+    return po.post_languages(messages)
 
 
 def posts_per_language(messages: DataFrame, size: str = MINUTE) -> DataFrame:

@@ -15,6 +15,19 @@ POSTS = "posts"
 CONTROLS = "language_controls"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an under-partitioned batch input across the cluster.
+
+    A table stored as a few large row groups scans in a few tasks, which then
+    do all per-row parsing alone.  When the scan has fewer partitions than the
+    default parallelism it is repartitioned once; a large table already has
+    more partitions than that and is left as it is."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -33,8 +46,9 @@ def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, POSTS).select(
-        "seq", F.col("ts").cast("timestamp").alias("ts"), "value")
+    """Raw messages; spread over the cluster because every job parses them."""
+    return spread(read_table(spark, tables_dir, POSTS).select(
+        "seq", F.col("ts").cast("timestamp").alias("ts"), "value"))
 
 
 def controls(spark: SparkSession, tables_dir: str) -> DataFrame:

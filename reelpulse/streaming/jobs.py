@@ -22,6 +22,7 @@ from reelpulse.operators import posts as po
 from reelpulse.operators.gate import gate
 from reelpulse.plans import posts as ps
 from reelpulse.schemas import MESSAGES, RATINGS
+from reelpulse.sources.tables import spread
 from reelpulse.streaming.runner import (BATCH_ID, read_batches, run_batches,
                                         write_batch)
 
@@ -43,7 +44,7 @@ class Partial:
 def run_partials(stream: DataFrame, root: str, jobs: list[Partial],
                  trigger: dict | None = None) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         try:
             for job in jobs:
                 write_batch(job.partial(batch), root, job.name, batch_id)
@@ -155,7 +156,7 @@ def ingest_posts(stream: DataFrame, root: str, language: str | None = None,
     ``quarantine``.  With ``language`` only posts of that language (ignoring
     ASCII case) are kept."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kinds = po.classify(batch).persist()
+        kinds = po.classify(spread(batch)).persist()
         try:
             good = kinds.where(F.col("kind") != po.MALFORMED)
             typed = po.parse_posts(good.select("seq", "ts", "value"))
@@ -222,7 +223,7 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         try:
             lines = batch.where(F.col("source") == CONTROL_SOURCE).select("seq", "ts", "value")
             msgs = batch.where(F.col("source") == POST_SOURCE).select("seq", "ts", "value")
@@ -285,8 +286,7 @@ def posts_per_language_with_lateness(stream: DataFrame, root: str, delay: str =
     ts is behind the watermark are dropped, and window state is released once
     the watermark passes the window.  Update mode writes each batch's changed
     counts; reading keeps the last written count per window and language."""
-    langs = po.with_parsed(stream).where("is_post").select(
-        "ts", F.coalesce(F.col("j.lang"), F.lit("")).alias("language"))
+    langs = po.post_languages(stream, keep=["ts"])
     counts = (langs.withWatermark("ts", delay)
               .groupBy(F.window("ts", size).alias("w"), "language")
               .agg(F.count(F.lit(1)).alias("post_count"))
