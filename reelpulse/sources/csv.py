@@ -43,9 +43,12 @@ CSV_OPTIONS = {
 }
 
 
-def _fail_unless(cond: F.Column, message: str) -> F.Column:
-    return F.when(cond, F.lit(True)).otherwise(
-        F.raise_error(F.concat(F.lit(message + ": "), F.coalesce(F.col(_CORRUPT), F.lit("")))))
+def _fail_unless(cond: F.Column, message: str, fields: list[str]) -> F.Column:
+    """True, or a job failure naming the row.  The message lists every field,
+    which also makes the parser read every field of every row even when the
+    job keeps only some columns."""
+    row = F.coalesce(F.col(_CORRUPT), F.to_json(F.struct(*[F.col(c) for c in fields])))
+    return F.when(cond, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit(message + ": "), row)))
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -54,10 +57,11 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     Fails on a missing or non-numeric id, a row with fewer than three fields or
     a row with an extra field."""
     raw = spark.read.options(**CSV_OPTIONS).schema(_MOVIES_CSV).csv(path)
+    fields = ["movie_id", "title", "genres"]
     check = (
         _fail_unless(F.col(_CORRUPT).isNull(),
-                     "movies CSV: malformed row (field count or movie id)")
-        & _fail_unless(F.col("movie_id").isNotNull(), "movies CSV: missing movie id")
+                     "movies CSV: malformed row (field count or movie id)", fields)
+        & _fail_unless(F.col("movie_id").isNotNull(), "movies CSV: missing movie id", fields)
     )
     return raw.where(check).select(
         "movie_id", F.coalesce("title", F.lit("")).alias("title"),
@@ -70,11 +74,12 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     Fails on an empty or non-numeric user id, movie id or rating, and on rows
     with a wrong field count; an empty timestamp reads as null."""
     raw = spark.read.options(**CSV_OPTIONS).schema(_RATINGS_CSV).csv(path)
+    fields = ["user_id", "movie_id", "rating", "timestamp"]
     check = (
-        _fail_unless(F.col(_CORRUPT).isNull(), "ratings CSV: malformed row")
+        _fail_unless(F.col(_CORRUPT).isNull(), "ratings CSV: malformed row", fields)
         & _fail_unless(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
                        & F.col("rating").isNotNull(),
-                       "ratings CSV: empty user id, movie id or rating")
+                       "ratings CSV: empty user id, movie id or rating", fields)
     )
     return raw.where(check).select("user_id", "movie_id", "rating", "timestamp")
 
