@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, NGram, StringIndexer
+from pyspark.ml.feature import (HashingTF, IndexToString, NGram, RegexTokenizer, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -122,13 +123,17 @@ def _labelled_posts(messages: DataFrame) -> DataFrame:
 
 
 def language_pipeline(buckets: int = 1 << 18) -> Pipeline:
-    """Character trigrams, hashed, into a multinomial naive Bayes classifier:
-    one aggregation pass over the training data."""
+    """Hashed character 1-, 2- and 3-grams and words into a multinomial naive
+    Bayes classifier: training is one aggregation pass over the data."""
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep")
-    ngrams = NGram(n=3, inputCol="chars", outputCol="grams")
-    tf = HashingTF(inputCol="grams", outputCol="features", numFeatures=buckets)
+    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\s+", toLowercase=True)
+    bigrams = NGram(n=2, inputCol="chars", outputCol="g2")
+    trigrams = NGram(n=3, inputCol="chars", outputCol="g3")
+    hashed = [HashingTF(inputCol=c, outputCol=f"h_{c}", numFeatures=buckets)
+              for c in ("chars", "g2", "g3", "words")]
+    features = VectorAssembler(inputCols=[h.getOutputCol() for h in hashed], outputCol="features")
     nb = NaiveBayes(featuresCol="features", labelCol="y", modelType="multinomial", smoothing=1.0)
-    return Pipeline(stages=[indexer, ngrams, tf, nb])
+    return Pipeline(stages=[indexer, words, bigrams, trigrams, *hashed, features, nb])
 
 
 def _trainable(posts: DataFrame) -> DataFrame:
@@ -159,14 +164,19 @@ def language_from_text(messages: DataFrame) -> DataFrame:
 
 def language_accuracy(messages: DataFrame) -> DataFrame:
     """Held-out accuracy of the classifier: posts with a known language are
-    split by hashing seq; returns n and accuracy on the held-out part."""
+    split by hashing seq; returns n, accuracy on the held-out part, and the
+    accuracy of always answering the most frequent training language."""
     posts = _trainable(_labelled_posts(messages))
     test = _held_out(posts, ["seq"])
     model = language_pipeline().fit(posts.where(~test))
     scored = _decode(model, model.transform(posts.where(test)))
+    majority = (posts.where(~test).groupBy("label").count()
+                .orderBy(F.desc("count"), F.asc("label")).first()["label"])
     return scored.agg(F.count(F.lit(1)).alias("n"),
                       F.avg((F.col("predicted_language") == F.col("label")).cast("double"))
-                      .alias("accuracy"))
+                      .alias("accuracy"),
+                      F.avg((F.col("label") == F.lit(majority)).cast("double"))
+                      .alias("majority_accuracy"))
 
 
 # --- jobs over a tables folder -----------------------------------------------------------------
