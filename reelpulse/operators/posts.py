@@ -77,6 +77,23 @@ def classify(messages: DataFrame) -> DataFrame:
         "reason", F.when(F.col("kind") == MALFORMED, reason))
 
 
+def posts_of_classified(classified: DataFrame, keep: list[str] | None = None,
+                        text: bool = True) -> DataFrame:
+    """Typed posts from the output of ``classify``, reusing its parse."""
+    keep = keep if keep is not None else ["seq", "ts"]
+    j = F.col("j")
+    fields = [*keep, msg.language(j).alias("language")]
+    if text:
+        fields.append(msg.text(j).alias("text"))
+    fields.append(msg.tags(j).alias("tags"))
+    return classified.where(F.col("kind") != MALFORMED).select(*fields)
+
+
+def malformed_of_classified(classified: DataFrame) -> DataFrame:
+    return (classified.where(F.col("kind") == MALFORMED)
+            .select("seq", "ts", "value", "reason"))
+
+
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Rows whose value is not a JSON object, with 'blank', 'invalid' or 'not_object'."""
     return (classify(messages).where(F.col("kind") == MALFORMED)

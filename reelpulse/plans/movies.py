@@ -215,13 +215,23 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
 
 
 def ratings_per_month(ratings: DataFrame) -> DataFrame:
-    """Ratings, raters, rated movies and mean rating per UTC calendar month."""
+    """Ratings, raters, rated movies and mean rating per UTC calendar month.
+
+    Each distinct count is a two-level aggregation over (month, key)
+    partials; the two per-month results hold one row per month and are joined
+    on it, which avoids expanding every rating once per distinct count."""
     dated = ratings.where(F.col("timestamp").isNotNull()).select(
         F.trunc(rt.epoch_day("timestamp"), "month").alias("month"),
         "user_id", "movie_id", "rating")
-    return dated.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n"), F.countDistinct("user_id").alias("users"),
-        F.countDistinct("movie_id").alias("movies"), F.avg("rating").alias("avg_rating"))
+    by_user = dated.groupBy("month", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    per_month = by_user.groupBy("month").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("users"),
+        rt.mean_of_partials().alias("avg_rating"))
+    movies_per_month = dated.groupBy("month", "movie_id").agg(F.lit(1).alias("one")).groupBy(
+        "month").agg(F.count(F.lit(1)).alias("movies"))
+    return per_month.join(movies_per_month, "month").select(
+        "month", "n", "users", "movies", "avg_rating")
 
 
 def repeated_rating_lines(ratings: DataFrame) -> DataFrame:

@@ -158,13 +158,11 @@ def ingest_posts(stream: DataFrame, root: str, language: str | None = None,
     def handle(batch: DataFrame, batch_id: int) -> None:
         kinds = po.classify(spread(batch)).persist()
         try:
-            good = kinds.where(F.col("kind") != po.MALFORMED)
-            typed = po.parse_posts(good.select("seq", "ts", "value"))
+            typed = po.posts_of_classified(kinds)
             if language is not None:
                 typed = po.in_language(typed, language)
             write_batch(typed, root, POSTS_OUT, batch_id)
-            bad = kinds.where(F.col("kind") == po.MALFORMED).select("seq", "ts", "value", "reason")
-            write_batch(bad, root, QUARANTINE_OUT, batch_id)
+            write_batch(po.malformed_of_classified(kinds), root, QUARANTINE_OUT, batch_id)
         finally:
             kinds.unpersist()
     run_batches(stream, handle, f"{root}/{CHECKPOINT}", trigger)
@@ -224,15 +222,17 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
+        kinds = None
         try:
             lines = batch.where(F.col("source") == CONTROL_SOURCE).select("seq", "ts", "value")
             msgs = batch.where(F.col("source") == POST_SOURCE).select("seq", "ts", "value")
             write_batch(ct.switch_entries(lines), root, ENTRIES_OUT, batch_id)
             write_batch(ct.invalid_entries(lines), root, INVALID_OUT, batch_id)
-            write_batch(po.malformed_messages(msgs), root, QUARANTINE_OUT, batch_id)
+            kinds = po.classify(msgs).persist()
+            write_batch(po.malformed_of_classified(kinds), root, QUARANTINE_OUT, batch_id)
             entries = (spark.read.parquet(f"{root}/{ENTRIES_OUT}")
                        .where(F.col(BATCH_ID) <= batch_id).drop(BATCH_ID))
-            tagged = po.post_tags(msgs).where(F.size("tags") > 0)
+            tagged = po.posts_of_classified(kinds, text=False).where(F.size("tags") > 0)
             passed = gate(tagged, entries)
             if counts_per_window:
                 occ = passed.select("ts", "language", F.explode("tags").alias("tag"))
@@ -245,6 +245,8 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
                                     F.explode("tags").alias("tag"))
                 write_batch(out, root, GATED_OUT, batch_id)
         finally:
+            if kinds is not None:
+                kinds.unpersist()
             batch.unpersist()
     run_batches(stream, handle, f"{root}/{CHECKPOINT}", trigger)
 
