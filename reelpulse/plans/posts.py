@@ -177,6 +177,50 @@ def tag_pair_counts(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("posts"))
 
 
+# --- trends and arrival order ----------------------------------------------------------
+
+def tag_trend_per_hour(messages: DataFrame) -> DataFrame:
+    """Mentions of each tag per UTC hour next to the hour before (0 when the
+    tag had none), to spot rising tags.  The window runs per tag over its
+    hourly counts, a few rows per tag and hour however hot the tag is."""
+    occ = _occurrences(messages, ["ts"])
+    hourly = occ.groupBy(F.date_trunc("hour", "ts").alias("hour"), "tag").agg(
+        F.count(F.lit(1)).alias("mentions"))
+    w = Window.partitionBy("tag").orderBy("hour")
+    prev_hour = F.lag("hour").over(w)
+    prev = F.when(prev_hour == F.col("hour") - F.expr("INTERVAL 1 HOUR"),
+                  F.lag("mentions").over(w)).otherwise(F.lit(0))
+    return hourly.select("hour", "tag", "mentions", prev.cast("long").alias("previous"),
+                         (F.col("mentions") - prev).cast("long").alias("change"))
+
+
+def late_arrivals_per_window(messages: DataFrame, size: str = MINUTE,
+                             block: int = 1 << 16) -> DataFrame:
+    """Per window of ts: delivered messages, those that arrived late (their ts
+    is behind a message with a smaller seq) and the largest such delay in
+    seconds.  This is the evidence for choosing a watermark delay.
+
+    The running maximum over seq is computed per block of seq values and
+    carried across blocks through a table with one row per block, so no
+    single task sees the whole stream."""
+    rows = messages.select("seq", "ts", (F.col("seq") / F.lit(block)).cast("long").alias("blk"))
+    inside = Window.partitionBy("blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = rows.withColumn("before", F.max("ts").over(inside))
+    ends = rows.groupBy("blk").agg(F.max("ts").alias("m"))
+    carried = ends.select("blk", F.max("m").over(
+        Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)).alias("carry"))
+    joined = local.join(carried, "blk", "left")
+    prior = F.greatest(F.col("before"), F.col("carry"))
+    delay = F.unix_micros(prior) - F.unix_micros("ts")
+    late = prior.isNotNull() & (F.col("ts") < prior)
+    per = joined.groupBy(window_of("ts", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(F.when(late, 1).otherwise(0)).alias("late"),
+        F.max(F.when(late, delay / F.lit(1_000_000.0))).alias("max_delay_seconds"))
+    return per.select(F.col("w.start").alias("window_start"), "messages", "late",
+                      "max_delay_seconds")
+
+
 # --- jobs over a tables folder ------------------------------------------------------
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +263,14 @@ def run_tag_pair_counts(spark, tables_dir):
     return tag_pair_counts(_messages(spark, tables_dir))
 
 
+def run_tag_trend_per_hour(spark, tables_dir):
+    return tag_trend_per_hour(_messages(spark, tables_dir))
+
+
+def run_late_arrivals_per_window(spark, tables_dir):
+    return late_arrivals_per_window(_messages(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over view posts -----------------------------------------
 # `msgs` classifies each delivered row; `t` holds the typed posts.
 
@@ -352,3 +404,22 @@ SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
 FROM u a JOIN u b ON a.rid = b.rid AND a.tag < b.tag
 GROUP BY ALL
 """
+
+TAG_TREND_PER_HOUR_SQL = "WITH " + POSTS_CTE + """,
+h AS (SELECT date_trunc('hour', ts) AS hour, tag, count(*) AS mentions FROM occ GROUP BY ALL)
+SELECT a.hour, a.tag, a.mentions, coalesce(b.mentions, 0) AS previous,
+       a.mentions - coalesce(b.mentions, 0) AS change
+FROM h a LEFT JOIN h b ON a.tag = b.tag AND b.hour = a.hour - INTERVAL 1 HOUR
+"""
+
+LATE_ARRIVALS_PER_WINDOW_SQL = """
+WITH r AS (
+  SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         AS prior
+  FROM posts)
+SELECT date_trunc('minute', ts) AS window_start, count(*) AS messages,
+       count(*) FILTER (WHERE ts < prior) AS late,
+       max(epoch_us(prior) - epoch_us(ts)) FILTER (WHERE ts < prior) / 1000000.0
+         AS max_delay_seconds
+FROM r GROUP BY ALL
+"""

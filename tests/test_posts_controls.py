@@ -40,6 +40,10 @@ CASES = [
     ("top_tags_overall", _m(ps.top_tags_overall), ps.TOP_TAGS_OVERALL_SQL),
     ("top_tags_per_language", _m(ps.top_tags_per_language), ps.TOP_TAGS_PER_LANGUAGE_SQL),
     ("tag_pair_counts", _m(ps.tag_pair_counts), ps.TAG_PAIR_COUNTS_SQL),
+    ("tag_trend_per_hour", _m(ps.tag_trend_per_hour), ps.TAG_TREND_PER_HOUR_SQL),
+    ("late_arrivals_per_window", _m(ps.late_arrivals_per_window), ps.LATE_ARRIVALS_PER_WINDOW_SQL),
+    ("late_arrivals_small_blocks", _m(lambda m: ps.late_arrivals_per_window(m, block=64)),
+     ps.LATE_ARRIVALS_PER_WINDOW_SQL),
     ("parse_controls", _c(ct.parse_controls), ct.PARSE_CONTROLS_SQL),
     ("switch_entries", _c(ct.switch_entries), ct.INGEST_CONTROL_STREAM_SQL),
     ("invalid_control_entries", _c(ct.invalid_control_entries), ct.INVALID_CONTROL_ENTRIES_SQL),
