@@ -17,13 +17,20 @@ partial per micro-batch.
 
 from __future__ import annotations
 
+import sys
+
 import math
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run in Python workers; ship them by value so that
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HLL_LG_K = 12
 
 

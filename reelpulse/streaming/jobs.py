@@ -8,11 +8,14 @@ result table.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -26,6 +29,10 @@ from reelpulse.sources.tables import spread
 from reelpulse.streaming.runner import (BATCH_ID, read_batches, run_batches,
                                         write_batch)
 
+# Functions of this module run in Python workers; ship them by value so that
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHECKPOINT = "_checkpoint"
 
 
