@@ -21,3 +21,16 @@ def post_line(language: str = "language", text: str = "text", tags: str = "tags"
         F.lit(", text: "), F.col(text),
         F.lit(", tags: List("), F.array_join(F.col(tags), ", "), F.lit(")}"),
     )
+
+
+def tuple_line(*cols: str | Column) -> Column:
+    """``(a,b,c)``: fields joined by commas inside parentheses, nothing escaped."""
+    parts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols]
+    return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
+
+
+def date_text(ts: str | Column) -> Column:
+    """A timestamp as ``EEE MMM dd HH:mm:ss zzz yyyy`` in the session time zone,
+    the way dates print in the original output."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_format(c, "EEE MMM dd HH:mm:ss zzz yyyy")

@@ -87,18 +87,18 @@ def merge_summaries(summaries: DataFrame, k: int) -> DataFrame:
     """Merge (item, count) summaries into one of at most k counters, in the same
     shape: the total count stays as the row with a null item.
 
-    The input holds at most k + 1 rows per partition or batch, so the final
-    ranking over all of them runs on a small table."""
+    Counters are summed per item by a distributed aggregation; the (k+1)-th
+    largest sum is found with a distributed top-(k+1), so only k+1 rows are
+    ever ranked in one place."""
     summed = summaries.groupBy("item").agg(F.sum("count").alias("c"))
-    everything = Window.partitionBy(F.lit(0))
-    ranked = summed.withColumn("r", F.row_number().over(
-        Window.partitionBy(F.lit(0)).orderBy(F.col("item").isNull(), F.desc("c"), F.asc("item"))))
-    cut = F.coalesce(F.max(F.when((F.col("r") == k + 1) & F.col("item").isNotNull(), F.col("c")))
-                     .over(everything), F.lit(0))
-    reduced = ranked.withColumn(
-        "count", F.when(F.col("item").isNull(), F.col("c")).otherwise(F.col("c") - cut))
-    return (reduced.where(F.col("item").isNull() | (F.col("count") > 0))
-            .select("item", F.col("count").cast("long").alias("count")))
+    total = summed.where(F.col("item").isNull()).select("item", F.col("c").alias("count"))
+    order = [F.desc("c"), F.asc("item")]
+    top = summed.where(F.col("item").isNotNull()).orderBy(*order).limit(k + 1)
+    few = Window.partitionBy(F.lit(0))
+    ranked = top.withColumn("r", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
+    cut = F.coalesce(F.max(F.when(F.col("r") == k + 1, F.col("c"))).over(few), F.lit(0))
+    reduced = ranked.select("item", (F.col("c") - cut).alias("count")).where(F.col("count") > 0)
+    return reduced.unionByName(total).select("item", F.col("count").cast("long").alias("count"))
 
 
 def heavy_hitters(summary: DataFrame, share: float, error: float) -> DataFrame:

@@ -195,7 +195,7 @@ def tag_trend_per_hour(messages: DataFrame) -> DataFrame:
 
 
 def late_arrivals_per_window(messages: DataFrame, size: str = MINUTE,
-                             block: int = 1 << 16) -> DataFrame:
+                             block: int = 1 << 20) -> DataFrame:
     """Per window of ts: delivered messages, those that arrived late (their ts
     is behind a message with a smaller seq) and the largest such delay in
     seconds.  This is the evidence for choosing a watermark delay.

@@ -277,10 +277,16 @@ def read_gated_tag_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- native stateful operators ------------------------------------------------------------
 
 def distinct_messages(stream: DataFrame, output: str, checkpoint: str,
-                      trigger: dict | None = None) -> None:
+                      trigger: dict | None = None, delay: str | None = None) -> None:
     """Drop redelivered copies: the seen seq values live in the state store,
-    across batches and restarts.  The file sink is exactly-once."""
-    q = (stream.dropDuplicates(["seq"]).writeStream.format("parquet")
+    across batches and restarts.  The file sink is exactly-once.
+
+    Without ``delay`` every seq ever seen is remembered.  With it, a seq is
+    remembered until the watermark (latest ts minus ``delay``) passes its ts,
+    which bounds the state; a copy redelivered later than that is kept."""
+    deduped = (stream.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["seq"])
+               if delay else stream.dropDuplicates(["seq"]))
+    q = (deduped.writeStream.format("parquet")
          .option("path", output).option("checkpointLocation", checkpoint)
          .outputMode("append").trigger(**(trigger or {"availableNow": True})).start())
     q.awaitTermination()
@@ -398,3 +404,27 @@ def heavy_hitter_job(share: float = 0.01, error: float = 0.005) -> Partial:
     return Partial("heavy_hitter_summaries",
                    lambda b: approx.heavy_hitter_partial(b, error),
                    lambda df: approx.heavy_hitters_from_partials(df, share, error))
+
+
+# --- chained windows with native state -------------------------------------------------------
+
+def top_tag_per_window_watermarked(stream: DataFrame, output: str, checkpoint: str,
+                                   delay: str = "10 minutes", size: str = "1 minute",
+                                   trigger: dict | None = None) -> None:
+    """The top tag per window as two chained stateful aggregations in append
+    mode: mentions per (window, tag), then the best tag per window of those
+    windows.  Each window is written once, when the watermark passes its end;
+    rows behind the watermark are dropped.  This is the stream form that keeps
+    only open windows in state."""
+    occ = (po.tag_occurrences(po.post_tags(stream, keep=["ts"]), keep=["ts"])
+           .select("ts", "tag").withWatermark("ts", delay))
+    mentions = occ.groupBy(F.window("ts", size).alias("w"), "tag").agg(
+        F.count(F.lit(1)).alias("mentions"))
+    best = mentions.groupBy(F.window(F.col("w"), size).alias("w2")).agg(
+        F.min(F.struct((-F.col("mentions")).alias("neg"), F.col("tag").alias("v"))).alias("b"))
+    out = best.select(F.col("w2.start").alias("window_start"), F.col("b.v").alias("tag"),
+                      (-F.col("b.neg")).alias("mentions"))
+    q = (out.writeStream.format("parquet").option("path", output)
+         .option("checkpointLocation", checkpoint).outputMode("append")
+         .trigger(**(trigger or {"availableNow": True})).start())
+    q.awaitTermination()

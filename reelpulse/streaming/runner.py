@@ -52,3 +52,12 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
 
 def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def print_stream(stream: DataFrame, output_mode: str = "append", trigger: dict | None = None,
+                 checkpoint: str | None = None) -> StreamingQuery:
+    """Print every micro-batch to standard output, for watching a job live."""
+    writer = stream.writeStream.format("console").option("truncate", "false").outputMode(output_mode)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "5 seconds"})).start()

@@ -45,3 +45,10 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str,
     raw = reader.load()
     return raw.select(F.col("offset").alias("seq"), F.col("timestamp").alias("ts"),
                       F.col("value").cast("string").alias("value"))
+
+
+def stamp_arrival(stream: DataFrame, column: str = "ts") -> DataFrame:
+    """Time rows by the processing clock: ``column`` becomes the start time of
+    the micro-batch that reads them.  Keep triggers much shorter than the
+    windows counted over this time."""
+    return stream.withColumn(column, F.current_timestamp())

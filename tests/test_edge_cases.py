@@ -193,3 +193,12 @@ def test_columns_match_declared_types(spark, catalogue, ratings):
     assert [f.dataType.simpleString() for f in df.schema.fields] == [
         "int", "int", "bigint", "double", "bigint"]
     assert mv.ratings_per_month(ratings).schema["month"].dataType.simpleString() == "date"
+
+
+def test_tuple_and_date_rendering(spark):
+    from reelpulse.functions.render import date_text, tuple_line
+    df = spark.createDataFrame([(1, "Harbour", 4.5, dt.datetime(2024, 1, 1, 0, 1))],
+                               "id long, title string, avg double, ts timestamp")
+    row = df.select(tuple_line("id", "title", "avg").alias("t"), date_text("ts").alias("d")).first()
+    assert row.t == "(1,Harbour,4.5)"
+    assert row.d == "Mon Jan 01 00:01:00 UTC 2024"

@@ -121,3 +121,24 @@ def test_live_gate_on_event_time_equals_batch_gate(spark):
     got = sorted(map(tuple, spark.read.parquet(out + "/o").collect()))
     want = sorted(map(tuple, ct.gated_tags(msgs, lines).collect()))
     assert got == want
+
+
+def test_chained_watermarked_top_tag_emits_closed_windows(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="top-")
+    _write(spark, src, "1", [_post(1, 5, "en", ["a", "b", "b"]), _post(2, 65, "en", ["c"])])
+    _write(spark, src, "2", [_post(3, 3600, "en", ["z"])])
+    _write(spark, src, "3", [_post(4, 3700, "en", ["y"])])
+    sj.top_tag_per_window_watermarked(_stream(spark, src), out + "/o", out + "/c",
+                                      delay="1 minute")
+    got = sorted((r.window_start.hour, r.window_start.minute, r.tag, r.mentions)
+                 for r in spark.read.parquet(out + "/o").collect())
+    assert (0, 0, "b", 2) in got and (0, 1, "c", 1) in got
+    assert all(h < 1 or m < 2 for h, m, _, _ in got)
+
+
+def test_dedup_with_bounded_state_drops_copies(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="dd-")
+    _write(spark, src, "1", [_post(1, 5, "en", []), _post(2, 10, "en", [])])
+    _write(spark, src, "2", [_post(1, 5, "en", []), _post(3, 20, "en", [])])
+    sj.distinct_messages(_stream(spark, src), out + "/o", out + "/c", delay="1 hour")
+    assert sorted(r.seq for r in spark.read.parquet(out + "/o").collect()) == [1, 2, 3]
