@@ -116,6 +116,11 @@ def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     return rt.movie_stats(ratings)
 
 
+def write_movie_rating_stats(ratings: DataFrame, output: str) -> None:
+    """Write the per-movie statistics as a Parquet table."""
+    write_table(movie_rating_stats(ratings), output)
+
+
 def movies_over_min_ratings(ratings: DataFrame, more_than: int = 50) -> DataFrame:
     return rt.supported(rt.movie_stats(ratings), more_than)
 

@@ -22,10 +22,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     do all per-row parsing alone.  When the scan has fewer partitions than the
     default parallelism it is repartitioned once; a large table already has
     more partitions than that and is left as it is."""
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= want:
+    if df.isStreaming:
         return df
-    return df.repartition(want)
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df if have >= want else df.repartition(want)
 
 
 def table_path(tables_dir: str, name: str) -> str:
