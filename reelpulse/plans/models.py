@@ -117,12 +117,16 @@ UNDETERMINED = "und"
 
 
 def _labelled_posts(messages: DataFrame) -> DataFrame:
+    """seq, text, lower-cased language label and characters of every post,
+    written once to the checkpoint folder: training makes several passes, and
+    none of them should parse the raw messages again."""
+    checkpoint_root(messages.sparkSession)
     typed = po.parse_posts(messages, keep=["seq"])
     return typed.select("seq", "text", po.ascii_lower("language").alias("label"),
-                        F.split(F.lower("text"), "").alias("chars"))
+                        F.split(F.lower("text"), "").alias("chars")).checkpoint()
 
 
-def language_pipeline(buckets: int = 1 << 18) -> Pipeline:
+def language_pipeline(buckets: int = 1 << 14) -> Pipeline:
     """Hashed character 1-, 2- and 3-grams and words into a multinomial naive
     Bayes classifier: training is one aggregation pass over the data."""
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep")
