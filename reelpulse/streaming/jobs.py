@@ -24,7 +24,9 @@ from reelpulse.operators import controls as ct
 from reelpulse.operators import posts as po
 from reelpulse.operators.gate import gate
 from reelpulse.plans import posts as ps
-from reelpulse.schemas import MESSAGES, RATINGS
+from reelpulse.operators import sketches as sk
+from reelpulse.plans import approx
+from reelpulse.schemas import MESSAGES, POSTS, RATINGS, SWITCH_ENTRIES
 from reelpulse.sources.tables import spread
 from reelpulse.streaming.runner import (BATCH_ID, read_batches, run_batches,
                                         write_batch)
@@ -176,7 +178,6 @@ def ingest_posts(stream: DataFrame, root: str, language: str | None = None,
 
 
 def read_posts(spark: SparkSession, root: str) -> DataFrame:
-    from reelpulse.schemas import POSTS
     return read_batches(spark, root, POSTS_OUT, POSTS).drop(BATCH_ID)
 
 
@@ -198,7 +199,6 @@ def ingest_controls(stream: DataFrame, root: str, trigger: dict | None = None) -
 
 
 def read_entries(spark: SparkSession, root: str) -> DataFrame:
-    from reelpulse.schemas import SWITCH_ENTRIES
     return read_batches(spark, root, ENTRIES_OUT, SWITCH_ENTRIES).drop(BATCH_ID)
 
 
@@ -384,14 +384,12 @@ def live_gated_tags(posts: DataFrame, controls: DataFrame, output: str, checkpoi
 # --- sketches on streams ---------------------------------------------------------------------
 
 def _distinct_tag_sketches(batch: DataFrame) -> DataFrame:
-    from reelpulse.operators import sketches as sk
     occ = po.tag_occurrences(po.post_tags(batch, keep=["ts"]), keep=["ts"])
     return occ.groupBy(F.window("ts", "1 minute").start.alias("window_start")).agg(
         sk.distinct_sketch("tag").alias("s"))
 
 
 def _distinct_tag_estimate(df: DataFrame) -> DataFrame:
-    from reelpulse.operators import sketches as sk
     return df.groupBy("window_start").agg(sk.merged_estimate("s").alias("approx_distinct_tags"))
 
 
@@ -400,7 +398,6 @@ APPROX_DISTINCT_TAGS_PER_WINDOW = Partial(
 
 
 def heavy_hitter_job(share: float = 0.01, error: float = 0.005) -> Partial:
-    from reelpulse.plans import approx
     return Partial("heavy_hitter_summaries",
                    lambda b: approx.heavy_hitter_partial(b, error),
                    lambda df: approx.heavy_hitters_from_partials(df, share, error))
