@@ -184,7 +184,7 @@ def tag_trend_per_hour(messages: DataFrame) -> DataFrame:
     tag had none), to spot rising tags.  The window runs per tag over its
     hourly counts, a few rows per tag and hour however hot the tag is."""
     occ = _occurrences(messages, ["ts"])
-    hourly = occ.groupBy(F.date_trunc("hour", "ts").alias("hour"), "tag").agg(
+    hourly = occ.groupBy(F.window("ts", "1 hour").start.alias("hour"), "tag").agg(
         F.count(F.lit(1)).alias("mentions"))
     w = Window.partitionBy("tag").orderBy("hour")
     prev_hour = F.lag("hour").over(w)
