@@ -28,7 +28,7 @@ from reelpulse.operators import sketches as sk
 from reelpulse.plans import approx
 from reelpulse.schemas import MESSAGES, POSTS, RATINGS, SWITCH_ENTRIES
 from reelpulse.sources.tables import spread
-from reelpulse.streaming.runner import (BATCH_ID, read_batches, run_batches,
+from reelpulse.streaming.runner import (BATCH_ID, batch_folder, read_batches, run_batches,
                                         write_batch)
 
 # Functions of this module run in Python workers; ship them by value so that
@@ -214,17 +214,48 @@ def tagged_union(posts: DataFrame, controls: DataFrame) -> DataFrame:
             .unionByName(controls.withColumn("source", F.lit(CONTROL_SOURCE))))
 
 
+DAY_LAST_OUT = "entries_day_last"
+_DAY_MICROS = 86_400_000_000
+
+
+def _day(ts: str = "ts") -> F.Column:
+    return F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("long")
+
+
+def _entries_for(spark: SparkSession, root: str, batch_id: int, first_day: int) -> DataFrame:
+    """Switch entries that can decide posts from day ``first_day`` on (days
+    since the epoch, UTC): every entry from that day on, and the last entry of
+    each language before it.
+
+    Entries are stored by (batch id, day) and each day's last entry per
+    language in a small side table, so this reads the days the batch's posts
+    span plus one row per language and day, not the whole history."""
+    entries = read_batches(spark, root, ENTRIES_OUT, T.StructType(
+        [*SWITCH_ENTRIES.fields, T.StructField("day", T.LongType())]))
+    recent = entries.where((F.col(BATCH_ID) <= batch_id) & (F.col("day") >= F.lit(first_day)))
+    last = read_batches(spark, root, DAY_LAST_OUT, T.StructType([
+        T.StructField("day", T.LongType()), T.StructField("language", T.StringType()),
+        T.StructField("e", T.StructType([T.StructField("ts", T.TimestampType()),
+                                         T.StructField("seq", T.LongType()),
+                                         T.StructField("pos", T.IntegerType()),
+                                         T.StructField("enabled", T.BooleanType())]))]))
+    before = (last.where((F.col(BATCH_ID) <= batch_id) & (F.col("day") < F.lit(first_day)))
+              .groupBy("language").agg(F.max("e").alias("e"))
+              .select("e.seq", "e.ts", "e.pos", "language", "e.enabled"))
+    return recent.select("seq", "ts", "pos", "language", "enabled").unionByName(before)
+
+
 def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
                 counts_per_window: bool = False) -> None:
     """The language gate over a tagged union of posts and control lines.
 
-    Each batch appends its valid entries to the ``entries`` table; its posts
-    are then gated against every entry received so far (batch ids up to this
-    one), with the same as-of rule as the batch job.  The entries table is the
-    gate's state: it is keyed by batch id, so it survives restarts and a replayed
-    batch sees exactly what it saw the first time.  The gate itself is the
-    bucketed interval join, so a language with most of the posts is still
-    processed by many tasks."""
+    Each batch stores its valid entries (by batch id and day) and each day's
+    last entry per language; its posts are then gated against the entries
+    received so far that can decide them, with the same as-of rule as the
+    batch job.  The stored entries are the gate's state: keyed by batch id,
+    they survive restarts, and a replayed batch sees what it saw the first
+    time.  The gate itself is the bucketed interval join, so a language with
+    most of the posts is still processed by many tasks."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -233,14 +264,22 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
         try:
             lines = batch.where(F.col("source") == CONTROL_SOURCE).select("seq", "ts", "value")
             msgs = batch.where(F.col("source") == POST_SOURCE).select("seq", "ts", "value")
-            write_batch(ct.switch_entries(lines), root, ENTRIES_OUT, batch_id)
+            entries = ct.switch_entries(lines).withColumn("day", _day()).persist()
+            entries.write.mode("overwrite").partitionBy("day").parquet(
+                batch_folder(root, ENTRIES_OUT, batch_id))
+            day_last = entries.groupBy("day", "language").agg(
+                F.max(F.struct("ts", "seq", "pos", "enabled")).alias("e"))
+            write_batch(day_last, root, DAY_LAST_OUT, batch_id)
+            entries.unpersist()
             write_batch(ct.invalid_entries(lines), root, INVALID_OUT, batch_id)
             kinds = po.classify(msgs).persist()
             write_batch(po.malformed_of_classified(kinds), root, QUARANTINE_OUT, batch_id)
-            entries = (spark.read.parquet(f"{root}/{ENTRIES_OUT}")
-                       .where(F.col(BATCH_ID) <= batch_id).drop(BATCH_ID))
             tagged = po.posts_of_classified(kinds, text=False).where(F.size("tags") > 0)
-            passed = gate(tagged, entries)
+            first_day = tagged.agg(F.min(_day()).alias("d")).first()["d"]
+            if first_day is None:
+                passed = tagged.withColumn("set_seq", F.lit(None).cast("long")).limit(0)
+            else:
+                passed = gate(tagged, _entries_for(spark, root, batch_id, first_day))
             if counts_per_window:
                 occ = passed.select("ts", "language", F.explode("tags").alias("tag"))
                 out = occ.groupBy(F.window("ts", "1 minute").alias("w"), "language", "tag").agg(

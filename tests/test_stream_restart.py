@@ -142,3 +142,23 @@ def test_dedup_with_bounded_state_drops_copies(spark):
     _write(spark, src, "2", [_post(1, 5, "en", []), _post(3, 20, "en", [])])
     sj.distinct_messages(_stream(spark, src), out + "/o", out + "/c", delay="1 hour")
     assert sorted(r.seq for r in spark.read.parquet(out + "/o").collect()) == [1, 2, 3]
+
+
+def test_stream_gate_uses_entries_from_earlier_days(spark):
+    posts_dir, ctl_dir = tempfile.mkdtemp(prefix="p-"), tempfile.mkdtemp(prefix="c-")
+    root = tempfile.mkdtemp(prefix="out-")
+    day = 86400
+    controls = [(1, T0 + dt.timedelta(seconds=1), "en=true,es=true"),
+                (2, T0 + dt.timedelta(seconds=day + 5), "es=false"),
+                (3, T0 + dt.timedelta(seconds=3 * day), "en=false")]
+    later = [_post(10, 2 * day, "en", ["a"]), _post(11, 2 * day, "es", ["b"]),
+             _post(12, 3 * day, "en", ["c"]), _post(13, day + 1, "es", ["d"])]
+    _write(spark, ctl_dir, "a", controls)
+    _write(spark, posts_dir, "a", [_post(9, 0, "en", ["z"])])
+    stream = sj.tagged_union(_stream(spark, posts_dir), _stream(spark, ctl_dir))
+    sj.gate_stream(stream, root)
+    _write(spark, posts_dir, "b", later)
+    stream = sj.tagged_union(_stream(spark, posts_dir), _stream(spark, ctl_dir))
+    sj.gate_stream(stream, root)
+    got = sorted(map(tuple, sj.read_gated_tags(spark, root).collect()))
+    assert got == [(10, "en", "a"), (13, "es", "d")]
