@@ -54,22 +54,29 @@ def recommend_movies_for_users(movies: DataFrame, ratings: DataFrame, k: int = 1
     """For each user, the k catalogue movies they have not rated with the highest
     predicted rating: user_id, rank, movie_id, title, score.
 
-    The model ranks every known movie per user in blocks; asking it for k plus
-    the largest number of movies any user has rated, plus the movies missing
-    from the catalogue, guarantees that k unrated catalogue movies remain after
-    removing the rated and unknown ones."""
+    The model ranks movies per user in blocks and returns the best N.  Asking
+    for k plus the user's number of rated movies plus the number of movies
+    missing from the catalogue guarantees k candidates after removing those.
+    N is set per group of users: the common users (up to the 99th percentile
+    of rated counts) share a small N, and only the few heavy raters are scored
+    to their own larger depth."""
     current = latest_ratings(ratings)
     model = fit_ratings_model(ratings, rank, max_iter)
     catalogue = movies.select("movie_id", F.coalesce("title", F.lit("")).alias("title"))
-    sizes = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.max("n").alias("m")).first()
+    per_user = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    sizes = per_user.agg(F.percentile_approx("n", 0.99).alias("q"), F.max("n").alias("m")).first()
     unknown = (model.itemFactors.select(F.col("id").cast("long").alias("movie_id"))
                .join(catalogue, "movie_id", "left_anti").count())
-    depth = k + int(sizes["m"] or 0) + int(unknown)
-    recs = model.recommendForAllUsers(depth).select(
-        "user_id", F.explode("recommendations").alias("rec"))
-    cand = recs.select("user_id", F.col("rec.movie_id").cast("long").alias("movie_id"),
-                       F.col("rec.rating").alias("score"))
+    common_cut = int(sizes["q"] or 0)
+    groups = [(per_user.where(F.col("n") <= common_cut), k + common_cut + unknown),
+              (per_user.where(F.col("n") > common_cut), k + int(sizes["m"] or 0) + unknown)]
+    recs = None
+    for users, depth in groups:
+        part = model.recommendForUserSubset(users.select("user_id"), depth)
+        recs = part if recs is None else recs.unionByName(part)
+    cand = recs.select("user_id", F.explode("recommendations").alias("rec")).select(
+        "user_id", F.col("rec.movie_id").cast("long").alias("movie_id"),
+        F.col("rec.rating").alias("score"))
     unseen = (cand.join(current.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
               .join(catalogue, "movie_id", "inner"))
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))

@@ -76,3 +76,14 @@ def test_recommendations_are_unrated_catalogue_movies(spark):
 def test_language_classifier_held_out_accuracy(spark):
     row = models.language_accuracy(tables.posts(spark, tables_dir("sf0.01"))).first()
     assert row.n > 100 and row.accuracy > row.majority_accuracy + 0.1
+
+
+def test_every_user_with_enough_candidates_gets_k(spark):
+    d = tables_dir("odd")
+    k = 5
+    ratings = tables.ratings(spark, d)
+    recs = models.recommend_movies_for_users(tables.movies(spark, d), ratings, k=k)
+    users = ratings.select("user_id").distinct().count()
+    per_user = recs.groupBy("user_id").count()
+    assert per_user.count() == users
+    assert per_user.where(F.col("count") != k).isEmpty()
