@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelpulse.schemas import RATINGS
 from reelpulse.session import scratch_path
 from reelpulse.sources import tables
 from reelpulse.streaming import jobs as sj
@@ -27,9 +26,7 @@ def _controls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _partial_job(spark: SparkSession, tables_dir: str, job: sj.Partial,
                  table: str = tables.POSTS) -> DataFrame:
     root = scratch_path(spark, job.name)
-    schema = RATINGS if table == tables.RATINGS else None
-    stream = (table_stream(spark, tables_dir, table, schema=schema) if schema
-              else table_stream(spark, tables_dir, table))
+    stream = table_stream(spark, tables_dir, table, schema=job.source_schema)
     sj.run_partials(stream, root, [job])
     return sj.read_partials(spark, root, job)
 

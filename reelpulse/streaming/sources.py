@@ -20,7 +20,7 @@ def envelope_stream(spark: SparkSession, folder: str, glob: str | None = None,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(folder)
-    if schema is MESSAGES:
+    if schema == MESSAGES:
         df = df.select("seq", F.col("ts").cast("timestamp").alias("ts"), "value")
     return df
 

@@ -87,3 +87,21 @@ def test_every_user_with_enough_candidates_gets_k(spark):
     per_user = recs.groupBy("user_id").count()
     assert per_user.count() == users
     assert per_user.where(F.col("count") != k).isEmpty()
+
+
+def test_factors_reconstruct_ratings_better_than_the_mean(spark):
+    d = tables_dir("odd")
+    ratings = tables.ratings(spark, d)
+    factors = models.rating_matrix_factorization(ratings)
+    users = factors.where("kind = 'user'").select(F.col("id").alias("user_id"),
+                                                  F.col("factors").alias("u"))
+    items = factors.where("kind = 'movie'").select(F.col("id").alias("movie_id"),
+                                                   F.col("factors").alias("v"))
+    dot = F.aggregate(F.zip_with("u", "v", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    current = models.latest_ratings(ratings)
+    mean = current.agg(F.avg("rating")).first()[0]
+    scored = current.join(users, "user_id").join(items, "movie_id").withColumn("p", dot)
+    row = scored.agg(F.sqrt(F.avg((F.col("p") - F.col("rating")) ** 2)).alias("rmse"),
+                     F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)).alias("base"),
+                     F.count("*").alias("n")).first()
+    assert row.n == current.count() and row.rmse < row.base
