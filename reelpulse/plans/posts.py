@@ -406,7 +406,8 @@ GROUP BY ALL
 """
 
 TAG_TREND_PER_HOUR_SQL = "WITH " + POSTS_CTE + """,
-h AS (SELECT date_trunc('hour', ts) AS hour, tag, count(*) AS mentions FROM occ GROUP BY ALL)
+h AS (SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, tag, count(*) AS mentions
+      FROM occ GROUP BY ALL)
 SELECT a.hour, a.tag, a.mentions, coalesce(b.mentions, 0) AS previous,
        a.mentions - coalesce(b.mentions, 0) AS change
 FROM h a LEFT JOIN h b ON a.tag = b.tag AND b.hour = a.hour - INTERVAL 1 HOUR
