@@ -86,6 +86,22 @@ def genre_rating_by_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n"), rt.mean_of_partials().alias("avg_rating")))
 
 
+def genre_rating_drift(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per first genre and UTC year of rating: n, that year's mean, the genre's
+    mean over all dated ratings, and drift, the difference of the two."""
+    dated = (ratings.where(F.col("timestamp").isNotNull())
+             .withColumn("rated_year", F.year(rt.epoch_day("timestamp"))))
+    per_movie = rt.movie_partials(dated, ["rated_year"])
+    yearly = (per_movie.join(cat.first_genres(movies), "movie_id", "inner")
+              .groupBy("genre", "rated_year")
+              .agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
+    w = Window.partitionBy("genre")
+    overall = F.sum("total").over(w) / F.sum("n").over(w)
+    year_avg = F.col("total") / F.col("n")
+    return yearly.select("genre", "rated_year", "n", year_avg.alias("avg_rating"),
+                         overall.alias("genre_avg"), (year_avg - overall).alias("drift"))
+
+
 def genre_pair_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Pairs of genres listed together: movies holding both and the mean of
     those movies' ratings (null when none is rated).
@@ -304,6 +320,10 @@ def run_genre_rating_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_rating_by_year(tables.movies(spark, tables_dir), tables.ratings(spark, tables_dir))
 
 
+def run_genre_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return genre_rating_drift(tables.movies(spark, tables_dir), tables.ratings(spark, tables_dir))
+
+
 def run_genre_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_pair_counts(tables.movies(spark, tables_dir), tables.ratings(spark, tables_dir))
 
@@ -435,6 +455,20 @@ WHERE r.timestamp IS NOT NULL
 GROUP BY ALL
 """
 
+GENRE_RATING_DRIFT_SQL = "WITH " + _SETS_CTE + """,
+y AS (
+  SELECT f.genre, CAST(year(make_timestamp(r.timestamp * 1000000)) AS INTEGER) AS rated_year,
+         count(*) AS n, avg(r.rating) AS avg_rating
+  FROM ratings r JOIN firsts f USING (movie_id)
+  WHERE r.timestamp IS NOT NULL GROUP BY ALL),
+g AS (
+  SELECT f.genre, avg(r.rating) AS genre_avg
+  FROM ratings r JOIN firsts f USING (movie_id)
+  WHERE r.timestamp IS NOT NULL GROUP BY ALL)
+SELECT y.genre, y.rated_year, y.n, y.avg_rating, g.genre_avg, y.avg_rating - g.genre_avg AS drift
+FROM y JOIN g USING (genre)
+"""
+
 GENRE_PAIR_COUNTS_SQL = "WITH " + _SETS_CTE + """,
 g AS (SELECT movie_id, unnest(genres) AS genre FROM sets),
 p AS (SELECT a.movie_id, a.genre AS genre_a, b.genre AS genre_b
