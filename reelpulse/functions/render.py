@@ -1,5 +1,5 @@
-"""Printable record lines.  Nothing is escaped: commas, quotes and line breaks
-inside fields appear raw, as in the original printed output."""
+"""Printable record lines in the fixed text formats the line outputs use.
+Nothing is escaped: commas, quotes and line breaks inside fields appear raw."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ def movie_line(title: str | Column = "title", genres: str | Column = "genres") -
 
 
 def post_line(language: str = "language", text: str = "text", tags: str = "tags") -> Column:
-    """``Tweet{language: L, text: T, tags: List(a, b)}``."""
+    """``Tweet{language: L, text: T, tags: List(a, b)}``, the post line format."""
     return F.concat(
         F.lit("Tweet{language: "), F.col(language),
         F.lit(", text: "), F.col(text),
@@ -30,7 +30,6 @@ def tuple_line(*cols: str | Column) -> Column:
 
 
 def date_text(ts: str | Column) -> Column:
-    """A timestamp as ``EEE MMM dd HH:mm:ss zzz yyyy`` in the session time zone,
-    the way dates print in the original output."""
+    """A timestamp as ``EEE MMM dd HH:mm:ss zzz yyyy`` in the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_format(c, "EEE MMM dd HH:mm:ss zzz yyyy")
