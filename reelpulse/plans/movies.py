@@ -235,6 +235,25 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
 
 
+def session_activity_per_user(ratings: DataFrame, gap_seconds: int = 3600) -> DataFrame:
+    """Rating sessions: runs of one user's dated ratings with less than
+    ``gap_seconds`` between consecutive ones.  One row per session: user_id,
+    session_start and session_end (first and last rating time, epoch seconds),
+    ratings and avg_rating.
+
+    Built on Spark's session windows, which merge each user's time-sorted
+    ratings in one pass and work the same on a stream."""
+    dated = ratings.where(F.col("timestamp").isNotNull()).withColumn(
+        "t", F.timestamp_seconds("timestamp"))
+    # A session window also absorbs an event exactly one gap after the last
+    # one; one microsecond less keeps the rule strict for whole-second times.
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
+    sessions = dated.groupBy("user_id", F.session_window("t", gap)).agg(
+        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
+        F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("avg_rating"))
+    return sessions.select("user_id", "session_start", "session_end", "ratings", "avg_rating")
+
+
 def ratings_per_month(ratings: DataFrame) -> DataFrame:
     """Ratings, raters, rated movies and mean rating per UTC calendar month.
 
@@ -378,6 +397,10 @@ def run_user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_rating_stats(tables.ratings(spark, tables_dir))
 
 
+def run_session_activity_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return session_activity_per_user(tables.ratings(spark, tables_dir))
+
+
 def run_ratings_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings_per_month(tables.ratings(spark, tables_dir))
 
@@ -587,6 +610,19 @@ SELECT l.user_id, l.movie_id, l.lines, l.lines - dc.distinct_rows AS copies, dc.
 FROM l JOIN dc USING (user_id, movie_id)
 """
 
+SESSION_ACTIVITY_PER_USER_SQL = """
+WITH d AS (
+  SELECT user_id, timestamp, rating,
+         CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp)
+                   < 3600 THEN 0 ELSE 1 END AS starts
+  FROM ratings WHERE timestamp IS NOT NULL),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY timestamp
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM d)
+SELECT user_id, min(timestamp) AS session_start, max(timestamp) AS session_end,
+       count(*) AS ratings, avg(rating) AS avg_rating
+FROM s GROUP BY user_id, sid
+"""
+
 MERGE_LATEST_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, timestamp FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
