@@ -25,16 +25,15 @@ def code(piece: Column) -> Column:
     return F.substring_index(piece, "=", 1)
 
 
-def raw_value(piece: Column) -> Column:
-    """Text between the first '=' and any second '=' (null when there is no '=')."""
-    after = F.substring(piece, F.instr(piece, "=") + 1, 1 << 30)
-    return F.when(_has_eq(piece), F.substring_index(after, "=", 1))
-
-
 def _after_first_eq(piece: Column) -> Column:
     return F.substring(piece, F.instr(piece, "=") + 1, 1 << 30)
 
 
+def raw_value(piece: Column) -> Column:
+    """Text between the first '=' and any second '=' (null when there is no '=')."""
+    return F.when(_has_eq(piece), F.substring_index(_after_first_eq(piece), "=", 1))
+
+
 def enabled(piece: Column) -> Column:
     """The switch value of a valid piece, null for an invalid one."""
     v = F.lower(raw_value(piece))
