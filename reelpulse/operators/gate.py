@@ -41,16 +41,15 @@ def gate(posts: DataFrame, entries: DataFrame,
     Bounded intervals are exploded over the buckets they cover.  Buckets from
     the one after the last entry onwards share one join key, which the open
     interval of each language (its last entry) also reaches, so posts need a
-    single pass and no per-language lookup.  The last entry's bucket is one
-    scalar read off the small entries table."""
+    single pass and no per-language lookup.  The last entry's bucket is a
+    scalar subquery over the small entries table, so building the plan runs
+    nothing."""
     b = "_bucket"
     width = bucket_seconds * 1_000_000
     on = decision_intervals(entries).where("enabled")
-    last_ts = entries.agg(F.max("ts").alias("m")).first()["m"]
-    if last_ts is None:
-        return posts.withColumn("set_seq", F.lit(None).cast("long")).limit(0)
-    beyond = F.lit(last_ts).cast("timestamp")
-    beyond_b = F.floor(F.unix_micros(beyond) / F.lit(width)).cast("long") + F.lit(1)
+    beyond_b = entries.select(
+        (F.floor(F.unix_micros(F.max("ts")) / F.lit(width)).cast("long") + F.lit(1)).alias("b")
+    ).scalar()
     p = posts.withColumn(b, F.least(time_bucket("ts", bucket_seconds), beyond_b))
     until_b = F.floor((F.unix_micros("until_ts") - F.lit(1)) / F.lit(width)).cast("long")
     spans = (on.withColumn("_from_b", time_bucket("from_ts", bucket_seconds))

@@ -222,7 +222,7 @@ def _day(ts: str = "ts") -> F.Column:
     return F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("long")
 
 
-def _entries_for(spark: SparkSession, root: str, batch_id: int, first_day: int) -> DataFrame:
+def _entries_for(spark: SparkSession, root: str, batch_id: int, first_day: F.Column) -> DataFrame:
     """Switch entries that can decide posts from day ``first_day`` on (days
     since the epoch, UTC): every entry from that day on, and the last entry of
     each language before it.
@@ -232,14 +232,14 @@ def _entries_for(spark: SparkSession, root: str, batch_id: int, first_day: int)
     span plus one row per language and day, not the whole history."""
     entries = read_batches(spark, root, ENTRIES_OUT, T.StructType(
         [*SWITCH_ENTRIES.fields, T.StructField("day", T.LongType())]))
-    recent = entries.where((F.col(BATCH_ID) <= batch_id) & (F.col("day") >= F.lit(first_day)))
+    recent = entries.where((F.col(BATCH_ID) <= batch_id) & (F.col("day") >= first_day))
     last = read_batches(spark, root, DAY_LAST_OUT, T.StructType([
         T.StructField("day", T.LongType()), T.StructField("language", T.StringType()),
         T.StructField("e", T.StructType([T.StructField("ts", T.TimestampType()),
                                          T.StructField("seq", T.LongType()),
                                          T.StructField("pos", T.IntegerType()),
                                          T.StructField("enabled", T.BooleanType())]))]))
-    before = (last.where((F.col(BATCH_ID) <= batch_id) & (F.col("day") < F.lit(first_day)))
+    before = (last.where((F.col(BATCH_ID) <= batch_id) & (F.col("day") < first_day))
               .groupBy("language").agg(F.max("e").alias("e"))
               .select("e.seq", "e.ts", "e.pos", "language", "e.enabled"))
     return recent.select("seq", "ts", "pos", "language", "enabled").unionByName(before)
@@ -275,11 +275,8 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
             kinds = po.classify(msgs).persist()
             write_batch(po.malformed_of_classified(kinds), root, QUARANTINE_OUT, batch_id)
             tagged = po.posts_of_classified(kinds, text=False).where(F.size("tags") > 0)
-            first_day = tagged.agg(F.min(_day()).alias("d")).first()["d"]
-            if first_day is None:
-                passed = tagged.withColumn("set_seq", F.lit(None).cast("long")).limit(0)
-            else:
-                passed = gate(tagged, _entries_for(spark, root, batch_id, first_day))
+            first_day = tagged.select(F.min(_day())).scalar()
+            passed = gate(tagged, _entries_for(spark, root, batch_id, first_day))
             if counts_per_window:
                 occ = passed.select("ts", "language", F.explode("tags").alias("tag"))
                 out = occ.groupBy(F.window("ts", "1 minute").alias("w"), "language", "tag").agg(
