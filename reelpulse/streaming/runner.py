@@ -25,13 +25,14 @@ def read_batches(spark: SparkSession, root: str, name: str,
                  schema: T.StructType) -> DataFrame:
     """All batches written under ``name`` (with a batch_id column); an empty
     DataFrame of ``schema`` when no batch has been written yet."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
     try:
-        return spark.read.parquet(f"{root}/{name}")
+        # A given schema spares Spark reading file footers to infer one.
+        return spark.read.schema(full).parquet(f"{root}/{name}")
     except AnalysisException as e:
         if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
             raise
-        empty = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType())])
-        return spark.createDataFrame([], empty)
+        return spark.createDataFrame([], full)
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
