@@ -7,6 +7,7 @@ gets a private folder of its own.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -27,6 +28,28 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Partitioning settings for a cluster reading ``input_bytes`` with
+    ``cores`` task slots.
+
+    Shuffles start with one partition per 128 MB of input (at least two per
+    core) and adaptive execution coalesces them toward 256 MB, so a partition
+    fits in executor memory without spilling and small stages do not pay for
+    idle tasks.  Scans split files at 256 MB.  A shuffle partition five times
+    the median and over 1 GB counts as skewed and is split for the join.
+    Broadcast joins stay behind Spark's size check, raised to 64 MB."""
+    initial = max(2 * cores, math.ceil(input_bytes / (128 << 20)))
+    return {
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "reelpulse",
                   shuffle_partitions: int | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
