@@ -85,3 +85,26 @@ def test_top_of_band_tops_equals_top(spark, ratings, k, more_than):
             bands.orderBy(F.desc("avg_rating"), "movie_id").limit(k).collect()]
     top = [row.movie_id for row in mv.top_rated_movies(cat, r, k=k, more_than=more_than).collect()]
     assert best == top
+
+
+def test_repartitioned_input_gives_the_same_results(spark):
+    from reelpulse.plans import controls as ct
+    from reelpulse.plans import posts as ps
+    from reelpulse.sources import tables
+    from tests.conftest import tables_dir
+
+    d = tables_dir("odd")
+    m, r = tables.movies(spark, d), tables.ratings(spark, d)
+    p, c = tables.posts(spark, d), tables.controls(spark, d)
+    jobs = [
+        lambda m, r, p, c: mv.avg_rating_by_genre(m, r),
+        lambda m, r, p, c: mv.top_k_per_band(r),
+        lambda m, r, p, c: ps.top_tags_overall(p),
+        lambda m, r, p, c: ps.distinct_tags_per_window(p),
+        lambda m, r, p, c: ct.gated_tags(p, c),
+        lambda m, r, p, c: ct.language_switch_history(c),
+    ]
+    shuffled = [x.repartition(7) for x in (m, r, p, c)]
+    for job in jobs:
+        assert sorted(map(tuple, job(m, r, p, c).collect())) == \
+            sorted(map(tuple, job(*shuffled).collect()))
