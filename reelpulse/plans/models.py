@@ -133,7 +133,7 @@ def _labelled_posts(messages: DataFrame) -> DataFrame:
                         F.split(F.lower("text"), "").alias("chars")).checkpoint()
 
 
-def language_pipeline(buckets: int = 1 << 14) -> Pipeline:
+def language_classifier(buckets: int = 1 << 14) -> Pipeline:
     """Hashed character 1-, 2- and 3-grams and words into a multinomial naive
     Bayes classifier: training is one aggregation pass over the data."""
     indexer = StringIndexer(inputCol="label", outputCol="y", handleInvalid="keep")
@@ -153,7 +153,7 @@ def _trainable(posts: DataFrame) -> DataFrame:
 
 
 def fit_language_model(messages: DataFrame) -> PipelineModel:
-    return language_pipeline().fit(_trainable(_labelled_posts(messages)))
+    return language_classifier().fit(_trainable(_labelled_posts(messages)))
 
 
 def _decode(model: PipelineModel, scored: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ def language_from_text(messages: DataFrame) -> DataFrame:
     """Posts marked undetermined ('und'), labelled with the language predicted
     from their text: seq, text, predicted_language, confidence."""
     posts = _labelled_posts(messages)
-    model = language_pipeline().fit(_trainable(posts))
+    model = language_classifier().fit(_trainable(posts))
     und = posts.where((F.col("label") == UNDETERMINED) & (F.length("text") > 0))
     scored = _decode(model, model.transform(und))
     return scored.select("seq", "text", "predicted_language",
@@ -179,7 +179,7 @@ def language_accuracy(messages: DataFrame) -> DataFrame:
     accuracy of always answering the most frequent training language."""
     posts = _trainable(_labelled_posts(messages))
     test = _held_out(posts, ["seq"])
-    model = language_pipeline().fit(posts.where(~test))
+    model = language_classifier().fit(posts.where(~test))
     scored = _decode(model, model.transform(posts.where(test)))
     majority = (posts.where(~test).groupBy("label").count()
                 .orderBy(F.desc("count"), F.asc("label")).first()["label"])
