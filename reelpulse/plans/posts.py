@@ -194,6 +194,23 @@ def tag_trend_per_hour(messages: DataFrame) -> DataFrame:
                          (F.col("mentions") - prev).cast("long").alias("change"))
 
 
+def tag_first_seen(messages: DataFrame, minutes: int = 60) -> DataFrame:
+    """Each hashtag's first one-minute window and its mentions over the
+    ``minutes`` windows starting there, to find new tags and how fast they
+    take off.  Mentions are counted per (tag, minute) before the join with
+    each tag's first minute, so a hot tag costs one row per minute, not one per
+    mention."""
+    occ = _occurrences(messages, ["ts"])
+    per_minute = occ.groupBy("tag", window_of("ts").start.alias("minute")).agg(
+        F.count(F.lit(1)).alias("c"))
+    first = per_minute.groupBy("tag").agg(F.min("minute").alias("first_window"))
+    joined = per_minute.join(first, "tag")
+    early = F.col("minute") < F.col("first_window") + F.expr(f"INTERVAL {minutes} MINUTES")
+    return joined.groupBy("tag", "first_window").agg(
+        F.sum(F.when(early, F.col("c")).otherwise(0)).alias("first_hour_mentions"),
+        F.sum("c").alias("mentions"))
+
+
 def late_arrivals_per_window(messages: DataFrame, size: str = MINUTE,
                              block: int = 1 << 20) -> DataFrame:
     """Per window of ts: delivered messages, those that arrived late (their ts
@@ -267,6 +284,10 @@ def run_tag_trend_per_hour(spark, tables_dir):
     return tag_trend_per_hour(_messages(spark, tables_dir))
 
 
+def run_tag_first_seen(spark, tables_dir):
+    return tag_first_seen(_messages(spark, tables_dir))
+
+
 def run_late_arrivals_per_window(spark, tables_dir):
     return late_arrivals_per_window(_messages(spark, tables_dir))
 
@@ -413,6 +434,15 @@ SELECT a.hour, a.tag, a.mentions, coalesce(b.mentions, 0) AS previous,
 FROM h a LEFT JOIN h b ON a.tag = b.tag AND b.hour = a.hour - INTERVAL 1 HOUR
 """
 
+TAG_FIRST_SEEN_SQL = "WITH " + POSTS_CTE + """,
+f AS (SELECT tag, min(date_trunc('minute', ts)) AS first_window FROM occ GROUP BY tag)
+SELECT o.tag, f.first_window,
+       count(*) FILTER (WHERE date_trunc('minute', o.ts) < f.first_window + INTERVAL 60 MINUTE)
+         AS first_hour_mentions,
+       count(*) AS mentions
+FROM occ o JOIN f USING (tag) GROUP BY ALL
+"""
+
 LATE_ARRIVALS_PER_WINDOW_SQL = """
 WITH r AS (
   SELECT seq, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
