@@ -244,51 +244,51 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.posts(spark, tables_dir)
 
 
-def run_parse_posts(spark, tables_dir):
+def run_parse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_posts(_messages(spark, tables_dir))
 
 
-def run_malformed_messages(spark, tables_dir):
+def run_malformed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_messages(_messages(spark, tables_dir))
 
 
-def run_tag_occurrences(spark, tables_dir):
+def run_tag_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_occurrences(_messages(spark, tables_dir))
 
 
-def run_render_post_lines(spark, tables_dir):
+def run_render_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return render_post_lines(_messages(spark, tables_dir))
 
 
-def run_language_share_per_window(spark, tables_dir):
+def run_language_share_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_share_per_window(_messages(spark, tables_dir))
 
 
-def run_malformed_per_window(spark, tables_dir):
+def run_malformed_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return malformed_per_window(_messages(spark, tables_dir))
 
 
-def run_top_tags_overall(spark, tables_dir):
+def run_top_tags_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_tags_overall(_messages(spark, tables_dir))
 
 
-def run_top_tags_per_language(spark, tables_dir):
+def run_top_tags_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_tags_per_language(_messages(spark, tables_dir))
 
 
-def run_tag_pair_counts(spark, tables_dir):
+def run_tag_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_pair_counts(_messages(spark, tables_dir))
 
 
-def run_tag_trend_per_hour(spark, tables_dir):
+def run_tag_trend_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_trend_per_hour(_messages(spark, tables_dir))
 
 
-def run_tag_first_seen(spark, tables_dir):
+def run_tag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_first_seen(_messages(spark, tables_dir))
 
 
-def run_late_arrivals_per_window(spark, tables_dir):
+def run_late_arrivals_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_arrivals_per_window(_messages(spark, tables_dir))
 
 

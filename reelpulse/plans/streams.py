@@ -31,96 +31,96 @@ def _partial_job(spark: SparkSession, tables_dir: str, job: sj.Partial,
     return sj.read_partials(spark, root, job)
 
 
-def run_posts_per_language(spark, tables_dir):
+def run_posts_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _partial_job(spark, tables_dir, sj.POSTS_PER_LANGUAGE)
 
 
-def run_posts_per_language_total(spark, tables_dir):
+def run_posts_per_language_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _partial_job(spark, tables_dir, sj.POSTS_PER_LANGUAGE_TOTAL)
 
 
-def run_tag_mentions_per_window(spark, tables_dir):
+def run_tag_mentions_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _partial_job(spark, tables_dir, sj.TAG_MENTIONS_PER_WINDOW)
 
 
-def run_top_tag_per_window(spark, tables_dir):
+def run_top_tag_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _partial_job(spark, tables_dir, sj.TOP_TAG_PER_WINDOW)
 
 
-def run_top_tags_per_window(spark, tables_dir):
+def run_top_tags_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _partial_job(spark, tables_dir, sj.top_tags_per_window_job(3))
 
 
-def run_tag_mentions_per_language_window(spark, tables_dir):
+def run_tag_mentions_per_language_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _partial_job(spark, tables_dir, sj.TAG_MENTIONS_PER_LANGUAGE_WINDOW)
 
 
-def run_distinct_tags_per_window(spark, tables_dir):
+def run_distinct_tags_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _partial_job(spark, tables_dir, sj.DISTINCT_TAGS_PER_WINDOW)
 
 
-def run_language_switch_state(spark, tables_dir):
+def run_language_switch_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _partial_job(spark, tables_dir, sj.LANGUAGE_SWITCH_STATE, tables.CONTROLS)
 
 
-def run_merge_latest_ratings(spark, tables_dir):
+def run_merge_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _partial_job(spark, tables_dir, sj.LATEST_RATINGS, tables.RATINGS)
 
 
-def run_ingest_posts_stream(spark, tables_dir):
+def run_ingest_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "ingest_posts")
     sj.ingest_posts(_posts(spark, tables_dir), root)
     return sj.read_posts(spark, root)
 
 
-def run_posts_in_language(spark, tables_dir, language: str = "en"):
+def run_posts_in_language(spark: SparkSession, tables_dir: str, language: str = "en") -> DataFrame:
     root = scratch_path(spark, "posts_in_language")
     sj.ingest_posts(_posts(spark, tables_dir), root, language=language)
     return sj.read_posts(spark, root).select("seq", "language", "text", "tags")
 
 
-def run_ingest_control_stream(spark, tables_dir):
+def run_ingest_control_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "ingest_controls")
     sj.ingest_controls(_controls(spark, tables_dir), root)
     return sj.read_entries(spark, root)
 
 
-def run_gated_tags(spark, tables_dir):
+def run_gated_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "gated_tags")
     stream = sj.tagged_union(_posts(spark, tables_dir), _controls(spark, tables_dir))
     sj.gate_stream(stream, root)
     return sj.read_gated_tags(spark, root)
 
 
-def run_gated_tag_counts_per_window(spark, tables_dir):
+def run_gated_tag_counts_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "gated_tag_counts")
     stream = sj.tagged_union(_posts(spark, tables_dir), _controls(spark, tables_dir))
     sj.gate_stream(stream, root, counts_per_window=True)
     return sj.read_gated_tag_counts(spark, root)
 
 
-def run_distinct_posts(spark, tables_dir):
+def run_distinct_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "distinct_posts")
     sj.distinct_messages(_posts(spark, tables_dir), f"{root}/out", f"{root}/{sj.CHECKPOINT}")
     return spark.read.parquet(f"{root}/out").select("seq", "ts", "value")
 
 
-def run_posts_per_language_with_lateness(spark, tables_dir, delay: str = "10 minutes"):
+def run_posts_per_language_with_lateness(spark: SparkSession, tables_dir: str, delay: str = "10 minutes") -> DataFrame:
     root = scratch_path(spark, "late_counts")
     sj.posts_per_language_with_lateness(_posts(spark, tables_dir), root, delay=delay)
     return sj.read_late_counts(spark, root)
 
 
-def run_live_gated_tags(spark, tables_dir):
+def run_live_gated_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_path(spark, "live_gated_tags")
     sj.live_gated_tags(_posts(spark, tables_dir), _controls(spark, tables_dir),
                        f"{root}/out", f"{root}/{sj.CHECKPOINT}")
     return spark.read.parquet(f"{root}/out").select("post_seq", "language", "tag")
 
 
-def run_approx_distinct_tags_per_window(spark, tables_dir):
+def run_approx_distinct_tags_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _partial_job(spark, tables_dir, sj.APPROX_DISTINCT_TAGS_PER_WINDOW)
 
 
-def run_approx_heavy_hitter_tags(spark, tables_dir):
+def run_approx_heavy_hitter_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _partial_job(spark, tables_dir, sj.heavy_hitter_job())
