@@ -254,6 +254,27 @@ def session_activity_per_user(ratings: DataFrame, gap_seconds: int = 3600) -> Da
     return sessions.select("user_id", "session_start", "session_end", "ratings", "avg_rating")
 
 
+def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user and first genre: the user's ratings in it, their share of the
+    user's ratings of catalogue movies, the genre's share of all such ratings,
+    and affinity, the ratio of the two (above 1: the user favours the genre).
+
+    Ratings are counted per (user, movie) before the join with the catalogue;
+    the per-user and per-genre totals are small aggregates joined on their keys,
+    and the grand total is a scalar subquery."""
+    per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("c"))
+    counts = (per_pair.join(cat.first_genres(movies), "movie_id", "inner")
+              .groupBy("user_id", "genre").agg(F.sum("c").alias("n")))
+    user_tot = counts.groupBy("user_id").agg(F.sum("n").alias("user_n"))
+    genre_tot = counts.groupBy("genre").agg(F.sum("n").alias("genre_n"))
+    all_n = counts.select(F.sum("n")).scalar()
+    genre_share = genre_tot.select("genre", (F.col("genre_n") / all_n).alias("genre_share"))
+    joined = counts.join(user_tot, "user_id").join(genre_share, "genre")
+    user_share = F.col("n") / F.col("user_n")
+    return joined.select("user_id", "genre", "n", user_share.alias("user_share"), "genre_share",
+                         (user_share / F.col("genre_share")).alias("affinity"))
+
+
 def ratings_per_month(ratings: DataFrame) -> DataFrame:
     """Ratings, raters, rated movies and mean rating per UTC calendar month.
 
@@ -401,6 +422,10 @@ def run_session_activity_per_user(spark: SparkSession, tables_dir: str) -> DataF
     return session_activity_per_user(tables.ratings(spark, tables_dir))
 
 
+def run_user_genre_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_genre_affinity(tables.movies(spark, tables_dir), tables.ratings(spark, tables_dir))
+
+
 def run_ratings_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings_per_month(tables.ratings(spark, tables_dir))
 
@@ -610,6 +635,16 @@ SELECT l.user_id, l.movie_id, l.lines, l.lines - dc.distinct_rows AS copies, dc.
 FROM l JOIN dc USING (user_id, movie_id)
 """
 
+USER_GENRE_AFFINITY_SQL = "WITH " + _SETS_CTE + """,
+c AS (SELECT r.user_id, f.genre, count(*) AS n FROM ratings r JOIN firsts f USING (movie_id)
+      GROUP BY ALL),
+u AS (SELECT user_id, sum(n) AS user_n FROM c GROUP BY user_id),
+g AS (SELECT genre, sum(n) / (SELECT sum(n) FROM c) AS genre_share FROM c GROUP BY genre)
+SELECT c.user_id, c.genre, c.n, c.n / u.user_n AS user_share, g.genre_share,
+       (c.n / u.user_n) / g.genre_share AS affinity
+FROM c JOIN u USING (user_id) JOIN g USING (genre)
+"""
+
 SESSION_ACTIVITY_PER_USER_SQL = """
 WITH d AS (
   SELECT user_id, timestamp, rating,

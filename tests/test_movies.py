@@ -33,6 +33,7 @@ CASES = [
     ("movies_without_ratings", mv.run_movies_without_ratings, mv.MOVIES_WITHOUT_RATINGS_SQL, False),
     ("user_rating_stats", mv.run_user_rating_stats, mv.USER_RATING_STATS_SQL, False),
     ("ratings_per_month", mv.run_ratings_per_month, mv.RATINGS_PER_MONTH_SQL, False),
+    ("user_genre_affinity", mv.run_user_genre_affinity, mv.USER_GENRE_AFFINITY_SQL, False),
     ("session_activity_per_user", mv.run_session_activity_per_user,
      mv.SESSION_ACTIVITY_PER_USER_SQL, False),
     ("repeated_rating_lines", mv.run_repeated_rating_lines, mv.REPEATED_RATING_LINES_SQL, False),

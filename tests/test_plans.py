@@ -66,3 +66,13 @@ def test_messages_are_parsed_once(spark, d):
     assert physical.count("Project") >= 1
     details = p[len(physical):]
     assert details.count("from_json(") == 1
+
+
+BATCH_JOBS = [getattr(m, n) for m in (movies, posts, controls, approx) for n in dir(m)
+              if n.startswith("run_")]
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
+def test_no_cross_joins(spark, d, job):
+    p = plan(job(spark, d))
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
