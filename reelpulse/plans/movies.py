@@ -254,6 +254,25 @@ def session_activity_per_user(ratings: DataFrame, gap_seconds: int = 3600) -> Da
     return sessions.select("user_id", "session_start", "session_end", "ratings", "avg_rating")
 
 
+def rating_bias_per_user(ratings: DataFrame) -> DataFrame:
+    """Per user: n, their mean rating, the mean over their ratings of each rated
+    movie's mean rating (all users, repeats counted), and bias, the difference:
+    below 0 a harsh rater, above 0 a generous one.
+
+    Ratings are first reduced per (user, movie) to a count and sum, and joined
+    to one row per movie, so a movie holding many ratings adds one partial per
+    rater rather than one row per rating."""
+    per_pair = ratings.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    joined = per_pair.join(rt.movie_stats(ratings).select(
+        "movie_id", F.col("avg_rating").alias("movie_avg")), "movie_id")
+    per_user = joined.groupBy("user_id").agg(
+        F.sum("n").alias("n"), rt.mean_of_partials().alias("avg_rating"),
+        (F.sum(F.col("movie_avg") * F.col("n")) / F.sum("n")).alias("movie_avg"))
+    return per_user.select("user_id", "n", "avg_rating", "movie_avg",
+                           (F.col("avg_rating") - F.col("movie_avg")).alias("bias"))
+
+
 def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per user and first genre: the user's ratings in it, their share of the
     user's ratings of catalogue movies, the genre's share of all such ratings,
@@ -422,6 +441,10 @@ def run_session_activity_per_user(spark: SparkSession, tables_dir: str) -> DataF
     return session_activity_per_user(tables.ratings(spark, tables_dir))
 
 
+def run_rating_bias_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rating_bias_per_user(tables.ratings(spark, tables_dir))
+
+
 def run_user_genre_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_genre_affinity(tables.movies(spark, tables_dir), tables.ratings(spark, tables_dir))
 
@@ -635,6 +658,13 @@ SELECT l.user_id, l.movie_id, l.lines, l.lines - dc.distinct_rows AS copies, dc.
 FROM l JOIN dc USING (user_id, movie_id)
 """
 
+RATING_BIAS_PER_USER_SQL = """
+WITH m AS (SELECT movie_id, avg(rating) AS movie_avg FROM ratings GROUP BY movie_id)
+SELECT r.user_id, count(*) AS n, avg(r.rating) AS avg_rating, avg(m.movie_avg) AS movie_avg,
+       avg(r.rating) - avg(m.movie_avg) AS bias
+FROM ratings r JOIN m USING (movie_id) GROUP BY r.user_id
+"""
+
 USER_GENRE_AFFINITY_SQL = "WITH " + _SETS_CTE + """,
 c AS (SELECT r.user_id, f.genre, count(*) AS n FROM ratings r JOIN firsts f USING (movie_id)
       GROUP BY ALL),

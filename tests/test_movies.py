@@ -34,6 +34,7 @@ CASES = [
     ("user_rating_stats", mv.run_user_rating_stats, mv.USER_RATING_STATS_SQL, False),
     ("ratings_per_month", mv.run_ratings_per_month, mv.RATINGS_PER_MONTH_SQL, False),
     ("user_genre_affinity", mv.run_user_genre_affinity, mv.USER_GENRE_AFFINITY_SQL, False),
+    ("rating_bias_per_user", mv.run_rating_bias_per_user, mv.RATING_BIAS_PER_USER_SQL, False),
     ("session_activity_per_user", mv.run_session_activity_per_user,
      mv.SESSION_ACTIVITY_PER_USER_SQL, False),
     ("repeated_rating_lines", mv.run_repeated_rating_lines, mv.REPEATED_RATING_LINES_SQL, False),
