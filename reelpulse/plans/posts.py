@@ -169,6 +169,19 @@ def top_tags_per_language(messages: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("language", F.col("rank").cast("int").alias("rank"), "tag", "mentions")
 
 
+def tag_language_spread(messages: DataFrame) -> DataFrame:
+    """Per hashtag: mentions, the number of post languages it is used in, and
+    its most common language with that language's mentions (ties to the
+    smaller language).  Two aggregations, both combined map-side."""
+    occ = _occurrences(messages, ["language"])
+    per_lang = occ.groupBy("tag", "language").agg(F.count(F.lit(1)).alias("c"))
+    per_tag = per_lang.groupBy("tag").agg(
+        F.sum("c").alias("mentions"), F.count(F.lit(1)).alias("languages"),
+        argmax_struct("language", "c").alias("b"))
+    return per_tag.select("tag", "mentions", "languages", F.col("b.v").alias("top_language"),
+                          (-F.col("b.neg")).alias("top_language_mentions"))
+
+
 def tag_pair_counts(messages: DataFrame) -> DataFrame:
     """Post rows holding both tags of each pair; pairs are built inside each row."""
     typed = po.post_tags(messages, keep=[])
@@ -280,6 +293,10 @@ def run_tag_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_pair_counts(_messages(spark, tables_dir))
 
 
+def run_tag_language_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tag_language_spread(_messages(spark, tables_dir))
+
+
 def run_tag_trend_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_trend_per_hour(_messages(spark, tables_dir))
 
@@ -426,6 +443,15 @@ FROM u a JOIN u b ON a.rid = b.rid AND a.tag < b.tag
 GROUP BY ALL
 """
 
+TAG_LANGUAGE_SPREAD_SQL = "WITH " + POSTS_CTE + """,
+c AS (SELECT tag, language, count(*) AS c FROM occ GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY c DESC, language) AS r FROM c)
+SELECT tag, sum(c) AS mentions, count(*) AS languages,
+       max(language) FILTER (WHERE r = 1) AS top_language,
+       max(c) FILTER (WHERE r = 1) AS top_language_mentions
+FROM r GROUP BY tag
+"""
+
 TAG_TREND_PER_HOUR_SQL = "WITH " + POSTS_CTE + """,
 h AS (SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, tag, count(*) AS mentions
       FROM occ GROUP BY ALL)

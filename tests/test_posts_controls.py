@@ -42,6 +42,7 @@ CASES = [
     ("tag_pair_counts", _m(ps.tag_pair_counts), ps.TAG_PAIR_COUNTS_SQL),
     ("tag_trend_per_hour", _m(ps.tag_trend_per_hour), ps.TAG_TREND_PER_HOUR_SQL),
     ("tag_first_seen", _m(ps.tag_first_seen), ps.TAG_FIRST_SEEN_SQL),
+    ("tag_language_spread", _m(ps.tag_language_spread), ps.TAG_LANGUAGE_SPREAD_SQL),
     ("late_arrivals_per_window", _m(ps.late_arrivals_per_window), ps.LATE_ARRIVALS_PER_WINDOW_SQL),
     ("late_arrivals_small_blocks", _m(lambda m: ps.late_arrivals_per_window(m, block=64)),
      ps.LATE_ARRIVALS_PER_WINDOW_SQL),
