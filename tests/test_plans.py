@@ -7,7 +7,6 @@ import re
 import pytest
 
 from reelpulse.plans import approx, controls, movies, posts
-from reelpulse.sources import tables
 from tests.conftest import tables_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
