@@ -62,6 +62,23 @@ def gated_tag_counts_per_window(messages: DataFrame, lines: DataFrame,
     return counts.select(F.col("w.start").alias("window_start"), "language", "tag", "mentions")
 
 
+def window_language_switch_effect(messages: DataFrame, lines: DataFrame,
+                                  size: str = MINUTE) -> DataFrame:
+    """Per window and post language: posts, those that passed the gate and
+    those blocked, to see what switch changes did.  Both sides are counted per
+    (window, language) before they are joined."""
+    posts = po.post_languages(messages)
+    totals = posts.groupBy(window_of("ts", size).start.alias("window_start"), "language").agg(
+        F.count(F.lit(1)).alias("posts"))
+    passed = gate(posts, ct.switch_entries(lines)).groupBy(
+        window_of("ts", size).start.alias("window_start"), "language").agg(
+        F.count(F.lit(1)).alias("passed"))
+    joined = totals.join(passed, ["window_start", "language"], "left")
+    kept = F.coalesce(F.col("passed"), F.lit(0))
+    return joined.select("window_start", "language", "posts", kept.alias("passed"),
+                         (F.col("posts") - kept).alias("blocked"))
+
+
 # --- jobs over a tables folder ------------------------------------------------------
 
 def run_parse_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +97,11 @@ def run_language_on_intervals(spark: SparkSession, tables_dir: str) -> DataFrame
     return language_on_intervals(tables.controls(spark, tables_dir))
 
 
+def run_window_language_switch_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return window_language_switch_effect(tables.posts(spark, tables_dir),
+                                         tables.controls(spark, tables_dir))
+
+
 def run_asof_gated_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof_gated_posts(tables.posts(spark, tables_dir), tables.controls(spark, tables_dir))
 
@@ -164,6 +186,16 @@ _GATE_PREFIX = "WITH " + POSTS_CTE + "," + ENTRIES_CTE + _GATE
 
 ASOF_GATED_POSTS_SQL = _GATE_PREFIX + "SELECT seq, ts, language, set_seq FROM passed"
 
+WINDOW_LANGUAGE_SWITCH_EFFECT_SQL = _GATE_PREFIX + """,
+tot AS (SELECT date_trunc('minute', ts) AS window_start, language, count(*) AS posts
+        FROM t GROUP BY ALL),
+ok AS (SELECT date_trunc('minute', ts) AS window_start, language, count(*) AS passed
+       FROM passed GROUP BY ALL)
+SELECT tot.window_start, tot.language, tot.posts, coalesce(ok.passed, 0) AS passed,
+       tot.posts - coalesce(ok.passed, 0) AS blocked
+FROM tot LEFT JOIN ok USING (window_start, language)
+"""
+
 GATED_TAGS_SQL = _GATE_PREFIX + """
 SELECT seq AS post_seq, language, unnest(tags) AS tag FROM passed
 """

@@ -54,6 +54,8 @@ CASES = [
     ("language_on_intervals", _c(ct.language_on_intervals), ct.LANGUAGE_ON_INTERVALS_SQL),
     ("asof_gated_posts", _mc(ct.asof_gated_posts), ct.ASOF_GATED_POSTS_SQL),
     ("gated_tags", _mc(ct.gated_tags), ct.GATED_TAGS_SQL),
+    ("window_language_switch_effect", _mc(ct.window_language_switch_effect),
+     ct.WINDOW_LANGUAGE_SWITCH_EFFECT_SQL),
     ("gated_tag_counts_per_window", _mc(ct.gated_tag_counts_per_window),
      ct.GATED_TAG_COUNTS_PER_WINDOW_SQL),
 ]
