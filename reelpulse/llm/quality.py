@@ -66,17 +66,28 @@ def ratio_model(raw: DataFrame, target: DataFrame, buckets: int = 16384) -> Data
     return rows.select(F.transform("b", ratio).alias("ratios"))
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Words covered by windows that occur twice or more; windows by position."""
-    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    twins = F.zip_with(placed, F.slice(placed, 2, F.greatest(F.size(placed), F.lit(1))),
+def _with_repeated_words(grams: DataFrame) -> DataFrame:
+    """Adds ``n_repeat_words``: words covered by windows that occur twice or more.
+
+    Every step is a column of its own, as Spark would repeat the work of an
+    expression that is used more than once."""
+    def following(column: str) -> Column:
+        return F.slice(column, 2, F.greatest(F.size(column), F.lit(1)))
+
+    fours = _with_next(F.col("twos"), F.col("twos"), 2)
+    placed = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    twins = F.zip_with("placed", following("placed"),
                        lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"]))
                        .otherwise(F.array().cast("array<int>")))
-    starts = F.sort_array(F.array_distinct(F.flatten(twins)))
-    new_words = F.zip_with(starts, F.slice(starts, 2, F.greatest(F.size(starts), F.lit(1))),
+    new_words = F.zip_with("starts", following("starts"),
                            lambda a, b: F.least(F.lit(WINDOW), F.coalesce(b - a, F.lit(WINDOW))))
-    covered = F.aggregate(new_words, F.lit(0), lambda total, n: total + n)
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered)
+    return (grams.withColumn("windows", _with_next(fours, F.col("ones"), WINDOW - 1))
+            .withColumn("placed", F.when(repeats, placed))
+            .withColumn("starts", F.sort_array(F.array_distinct(F.flatten(twins))))
+            .withColumn("n_repeat_words", F.coalesce(
+                F.aggregate(new_words, F.lit(0), lambda total, n: total + n), F.lit(0)).cast("long"))
+            .drop("windows", "placed", "starts"))
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.05,
@@ -97,12 +108,10 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.05,
 
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    fours = _with_next(F.col("twos"), F.col("twos"), 2)
     total = F.aggregate(F.concat("ones", "twos"), F.lit(0.0), lambda acc, h: acc + F.get(
         F.col("ratios"), F.pmod(h, F.lit(buckets)).cast("int")))
     n_words = F.size("ones").cast("long")
-    counted = (grams.withColumn("windows", _with_next(fours, F.col("ones"), WINDOW - 1))
-               .withColumn("ratios", model.scalar())
+    counted = (_with_repeated_words(grams).withColumn("ratios", model.scalar())
                .select("doc_id", n_words.alias("n_words"),
                        F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long")
                        .alias("word_chars"),
@@ -110,7 +119,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.05,
                        .alias("n_symbols"),
                        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
                        .alias("n_dup_lines"),
-                       _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
+                       "n_repeat_words",
                        (total / F.greatest(F.size("ones") + F.size("twos"), F.lit(1)))
                        .alias("score")))
     failed = (F.col("n_words") < MIN_WORDS) | (

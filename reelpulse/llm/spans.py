@@ -24,8 +24,8 @@ from reelpulse.llm.tables import documents, map_rows, save
 
 _END = re.compile(rb"(?:[.!?]\s|\n)\s*")
 _WORD = re.compile(rb"\S+\s*")
-LONG_SENTENCE = 14   # words from which a sentence is cut at hashed words
-CUT_ONE_IN = 6
+LONG_SENTENCE = 18   # words from which a sentence is cut at hashed words
+CUT_ONE_IN = 8
 
 
 def sentences(text: bytes) -> list[tuple[int, int, bytes]]:
@@ -86,9 +86,11 @@ def dedup_spans(docs: DataFrame, run_sentences: int = 3, run_words: int = 15,
     found = save(map_rows(texts, hashed, "run long, doc_id long, row_key long, first int, size int"),
                  "sentence-runs")
     start = F.struct("doc_id", "row_key", "first")
-    repeated = (found.groupBy("run").agg(F.min(start).alias("earliest"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1").drop("n"))
-    later = (found.join(repeated, "run").where(~start.eqNullSafe(F.col("earliest")))
+    # Most runs occur once; they are left out by count before any place is compared.
+    counts = found.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = save(found.join(counts, "run", "left_semi"), "repeated-runs")
+    earliest = repeated.groupBy("run").agg(F.min(start).alias("earliest"))
+    later = (repeated.join(earliest, "run").where(~start.eqNullSafe(F.col("earliest")))
              .groupBy("row_key").agg(F.collect_set(F.struct("first", "size")).alias("cuts"))
              .select("row_key", F.transform("cuts", lambda c: c["first"]).alias("firsts"),
                      F.transform("cuts", lambda c: c["size"]).alias("sizes")))
