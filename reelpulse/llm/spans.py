@@ -24,8 +24,8 @@ from reelpulse.llm.tables import documents, map_rows, save
 
 _END = re.compile(rb"(?:[.!?]\s|\n)\s*")
 _WORD = re.compile(rb"\S+\s*")
-LONG_SENTENCE = 18   # words from which a sentence is cut at hashed words
-CUT_ONE_IN = 8
+LONG_SENTENCE = 14   # words from which a sentence is cut at hashed words
+CUT_ONE_IN = 6
 
 
 def sentences(text: bytes) -> list[tuple[int, int, bytes]]:
@@ -66,7 +66,7 @@ def runs(found: list[tuple[int, int, bytes]], run_sentences: int,
             yield value - (1 << 64) if value >> 63 else value, first, last - first
 
 
-def dedup_spans(docs: DataFrame, run_sentences: int = 3, run_words: int = 15,
+def dedup_spans(docs: DataFrame, run_sentences: int = 3, run_words: int = 12,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, text without repeated spans, n_sentences,
     n_removed and ``removed``, the byte ranges cut from the UTF-8 text.
