@@ -15,14 +15,17 @@ without comparing all pairs:
 Writing a variant per word for the whole corpus would take more room than the
 corpus.  A single edit leaves the first or the last half of the shorter line
 alone, so only lines that share such a half with another line get variants; no
-match is lost by that.  Matched lines are compared word by word before any is
-dropped.
+match is lost by that.  Keys that lines share are marked in a bitmap of fixed size,
+which lets tasks drop unique lines before any text is shuffled.  A bit set by
+chance only keeps a line for the exact steps that follow.  Matched lines are
+compared word by word before any is dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,9 @@ from reelpulse.llm.tables import documents, map_rows, save
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
+# Bits of the map of shared keys: 16 MB, for any corpus.
+_MAP_BITS = 1 << 27
+_MAP_ROW_BITS = 8 * 4096  # what one bitmap of Spark's holds
 
 
 def _signed(value: int) -> int:
@@ -101,26 +107,50 @@ def _lines(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataF
                     "words binary", out_rows=5000)
 
 
-def _near_lines(first: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct ``line`` values that match another line with an earlier start."""
-    halves = first.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = halves.join(shared, "half", "left_semi").select("line").distinct()
-    starts = first.select("line", "start").join(near, "line")
-    texts = save(lines.withColumn("start", F.struct("doc_id", "row_key", "place"))
-                 .join(starts.withColumnRenamed("start", "earliest"), "line")
-                 .where(F.col("start").eqNullSafe(F.col("earliest")))
-                 .select("line", "start", "words").dropDuplicates(["line"]), "near-lines")
+def _key_map(keys: DataFrame) -> np.ndarray:
+    """Bitmap of a column ``key``."""
+    place = F.pmod("key", F.lit(_MAP_BITS))
+    rows = (keys.groupBy(F.floor(place / _MAP_ROW_BITS).alias("row"))
+            .agg(F.bitmap_construct_agg(F.pmod(place, F.lit(_MAP_ROW_BITS)))).collect())
+    bits = np.zeros(_MAP_BITS // 8, np.uint8)
+    for row, data in rows:
+        bits[row * _MAP_ROW_BITS // 8:][:len(data)] = np.frombuffer(data, np.uint8)
+    return bits
 
+
+def _lines_with_company(lines: DataFrame) -> DataFrame:
+    """Every line that has copies, or that shares a half with another line (``close``)."""
+    keyed = lines.select("line", F.explode(F.concat("halves", F.array("line"))).alias("key"))
+    shared = (keyed.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"),
+                                       F.count(F.lit(1)).alias("n"))
+              .where("a <> b or (a = key and n > 1)").select("key"))
+    held = lines.sparkSession.sparkContext.broadcast(_key_map(shared))
+
+    def rows(read: Iterator[tuple]) -> Iterator[tuple]:
+        bits = held.value
+
+        def marked(key: int) -> bool:
+            place = key % _MAP_BITS
+            return bool(bits[place >> 3] >> (place & 7) & 1)
+
+        for *row, line, halves, words in read:
+            close = any(map(marked, halves))
+            if close or marked(line):
+                yield *row, line, close, words
+
+    return save(map_rows(lines, rows, "row_key long, doc_id long, place int, line long, close boolean, "
+                         "words binary", out_rows=5000), "shared-lines")
+
+
+def _near_lines(texts: DataFrame) -> DataFrame:
+    """``line`` values within one word of another line with an earlier start."""
     def rows(read: Iterator[tuple]) -> Iterator[tuple]:
         for line, words in read:
-            own = words.split()
-            hashes = variant_hashes(own)
+            hashes = variant_hashes(words.split())
             yield next(hashes), -1, line
             for place, value in enumerate(hashes):
                 yield value, place, line
 
-    # A repeated word gives the same variant at neighbouring places.
     variants = map_rows(texts.select("line", "words"), rows, "variant long, place int, line long")
     keyed = save(variants.join(texts.select("line", "start"), "line"), "line-variants")
     replaced = keyed.where("place >= 0").groupBy("variant", "place").agg(
@@ -156,15 +186,13 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
     itself dropped.  Lines under ``min_words`` words always stay, as headings and
     single words recur in unrelated texts.  Null texts stay null with 0 lines.
     Rows equal in id and text count as one row and keep the same lines."""
-    lines = save(_lines(docs, min_words, id_col, text_col), "lines")
+    lines = _lines_with_company(save(_lines(docs, min_words, id_col, text_col), "lines"))
     start = F.struct("doc_id", "row_key", "place")
-    first = save(lines.groupBy("line").agg(F.min(start).alias("start"),
-                                           F.min("halves").alias("halves"),
-                                           F.count(F.lit(1)).alias("n")), "distinct-lines")
-    near = _near_lines(first, lines).withColumn("near", F.lit(True))
-    repeated = (first.select("line", "start", "n").join(near, "line", "left")
-                .where("n > 1 or near").withColumnRenamed("start", "earliest"))
-    cut = (lines.select("line", "row_key", "place", start.alias("start")).join(repeated, "line")
+    texts = save(lines.groupBy("line").agg(F.min(start).alias("start"), F.first("words").alias("words"),
+                                           F.first("close").alias("close")), "distinct-lines")
+    near = _near_lines(texts.where("close")).withColumn("near", F.lit(True))
+    earliest = texts.select("line", F.col("start").alias("earliest")).join(near, "line", "left")
+    cut = (lines.select("line", "row_key", "place", start.alias("start")).join(earliest, "line")
            .where(F.col("near") | ~F.col("start").eqNullSafe(F.col("earliest")))
            .groupBy("row_key").agg(F.collect_set("place").alias("cut_places"))
            .withColumnRenamed("row_key", "cut_row_key"))

@@ -24,7 +24,7 @@ def save(df: DataFrame, name: str) -> DataFrame:
     that later steps neither repeat its work nor depend on its executors."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
