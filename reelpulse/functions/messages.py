@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reelpulse.schemas import CORRUPT_FIELD, POST_JSON
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 BLANK = "blank"
 INVALID = "invalid"
@@ -35,10 +36,11 @@ def is_object(value: Column, j: Column) -> Column:
 
     A value that parses cleanly against the schema is an object.  A value the
     parser flags is still an object when it is valid JSON starting with ``{``
-    (an object whose fields have unexpected types)."""
-    return j.isNotNull() & (
+    (an object whose fields have unexpected types).  The parser stops at the end of
+    the object, so text behind the last brace is checked apart."""
+    return j.isNotNull() & value.rlike(r"\}\s*$") & (
         j[CORRUPT_FIELD].isNull()
-        | (_starts_object(value) & F.try_parse_json(value).isNotNull())
+        | (_starts_object(value) & F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))).isNotNull())
     )
 
 

@@ -21,7 +21,7 @@ def split_pieces(c: str | Column, delim: str) -> Column:
     """
     c = _col(c)
     esc = re.escape(delim)
-    stripped = F.regexp_replace(c, f"(?:{esc})+$", "")
+    stripped = F.regexp_replace(c, f"(?:{esc})+\\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -164,10 +164,11 @@ def _decode(model: PipelineModel, scored: DataFrame) -> DataFrame:
 
 def language_from_text(messages: DataFrame) -> DataFrame:
     """Posts marked undetermined ('und'), labelled with the language predicted
-    from their text: seq, text, predicted_language, confidence."""
+    from their text: seq, text, predicted_language, confidence.  Posts without
+    text get the language that is likeliest beforehand."""
     posts = _labelled_posts(messages)
     model = language_classifier().fit(_trainable(posts))
-    und = posts.where((F.col("label") == UNDETERMINED) & (F.length("text") > 0))
+    und = posts.where(F.col("label") == UNDETERMINED)
     scored = _decode(model, model.transform(und))
     return scored.select("seq", "text", "predicted_language",
                          F.array_max(vector_to_array("probability")).alias("confidence"))

@@ -86,6 +86,18 @@ def genre_rating_by_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("n"), rt.mean_of_partials().alias("avg_rating")))
 
 
+def movie_rating_trend(movies: DataFrame, ratings: DataFrame, more_than: int = 50) -> DataFrame:
+    """Mean rating per UTC year it was given, for catalogue movies with more than
+    ``more_than`` ratings.  Undated ratings count toward that support only."""
+    per_year = rt.movie_partials(
+        ratings.withColumn("rated_year", F.year(rt.epoch_day("timestamp"))), ["rated_year"])
+    support = F.sum("n").over(Window.partitionBy("movie_id"))
+    supported = per_year.withColumn("support", support).where(
+        (F.col("support") > more_than) & F.col("rated_year").isNotNull())
+    return (supported.join(movies.select("movie_id", tx.null_as_empty("title").alias("title")), "movie_id")
+            .select("movie_id", "title", "rated_year", "n", (F.col("total") / F.col("n")).alias("avg_rating")))
+
+
 def genre_rating_drift(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per first genre and UTC year of rating: n, that year's mean, the genre's
     mean over all dated ratings, and drift, the difference of the two."""
@@ -216,7 +228,7 @@ def ratings_without_movie(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def movies_without_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    rated = ratings.select("movie_id")
+    rated = ratings.select("movie_id").distinct()  # one row for a movie with many ratings
     return movies.join(rated, "movie_id", "left_anti").select(
         "movie_id", tx.null_as_empty("title").alias("title"))
 
@@ -379,6 +391,10 @@ def run_genre_rating_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_rating_by_year(tables.movies(spark, tables_dir), tables.ratings(spark, tables_dir))
 
 
+def run_movie_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movie_rating_trend(tables.movies(spark, tables_dir), tables.ratings(spark, tables_dir))
+
+
 def run_genre_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_rating_drift(tables.movies(spark, tables_dir), tables.ratings(spark, tables_dir))
 
@@ -526,6 +542,16 @@ WHERE r.timestamp IS NOT NULL
 GROUP BY ALL
 """
 
+MOVIE_RATING_TREND_SQL = """
+SELECT movie_id, coalesce(m.title, '') AS title,
+       CAST(year(make_timestamp(r.timestamp * 1000000)) AS INTEGER) AS rated_year,
+       count(*) AS n, avg(r.rating) AS avg_rating
+FROM ratings r JOIN movies m USING (movie_id)
+WHERE r.timestamp IS NOT NULL
+  AND movie_id IN (SELECT movie_id FROM ratings GROUP BY movie_id HAVING count(*) > 50)
+GROUP BY ALL
+"""
+
 GENRE_RATING_DRIFT_SQL = "WITH " + _SETS_CTE + """,
 y AS (
   SELECT f.genre, CAST(year(make_timestamp(r.timestamp * 1000000)) AS INTEGER) AS rated_year,

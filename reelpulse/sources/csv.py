@@ -71,14 +71,15 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Ratings CSV with header ``userId,movieId,rating,timestamp``.
 
-    Fails on an empty or non-numeric user id, movie id or rating, and on rows
+    Fails on an empty or non-numeric user id, movie id or rating (``NaN`` and
+    infinities included), and on rows
     with a wrong field count; an empty timestamp reads as null."""
     raw = spark.read.options(**CSV_OPTIONS).schema(_RATINGS_CSV).csv(path)
     fields = ["user_id", "movie_id", "rating", "timestamp"]
     check = (
         _fail_unless(F.col(_CORRUPT).isNull(), "ratings CSV: malformed row", fields)
         & _fail_unless(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-                       & F.col("rating").isNotNull(),
+                       & F.coalesce(F.abs("rating") < float("inf"), F.lit(False)),
                        "ratings CSV: empty user id, movie id or rating", fields)
     )
     return raw.where(check).select("user_id", "movie_id", "rating", "timestamp")

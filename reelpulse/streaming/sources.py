@@ -28,8 +28,11 @@ def envelope_stream(spark: SparkSession, folder: str, glob: str | None = None,
 def table_stream(spark: SparkSession, tables_dir: str, table: str,
                  max_files_per_trigger: int | None = None,
                  schema: T.StructType = MESSAGES) -> DataFrame:
-    """One input table of a tables folder, replayed as a stream."""
-    return envelope_stream(spark, tables_dir, glob=f"{table}.parquet",
+    """One input table of a tables folder, replayed as a stream.
+
+    The table may be one file or a folder of part files.  Written as a pattern, its
+    path is listed by Spark in either case; a plain path to a file is refused."""
+    return envelope_stream(spark, f"{tables_dir.rstrip('/')}/{table}.parque[t]",
                            max_files_per_trigger=max_files_per_trigger, schema=schema)
 
 

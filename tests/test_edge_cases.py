@@ -202,3 +202,17 @@ def test_tuple_and_date_rendering(spark):
     row = df.select(tuple_line("id", "title", "avg").alias("t"), date_text("ts").alias("d")).first()
     assert row.t == "(1,Harbour,4.5)"
     assert row.d == "Mon Jan 01 00:01:00 UTC 2024"
+
+
+def test_values_that_are_almost_json_are_malformed(spark):
+    values = ['{"lang":"en"} x', "{'lang':'en'}", '{"lang":NaN}', '{"lang":"en"}', '{"lang":{"a":1}} ', '{"text":[1]}\n']
+    df = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], "seq long, ts timestamp, value string")
+    from reelpulse.operators import posts as po
+    assert sorted(r.seq for r in po.parse_posts(df).collect()) == [3, 4, 5]
+    assert sorted(r.seq for r in po.malformed_messages(df).collect()) == [0, 1, 2]
+
+
+def test_line_break_behind_a_delimiter_is_a_piece(spark):
+    from reelpulse.functions.text import split_pieces
+    row = spark.createDataFrame([("Drama|\n",)], "g string").select(split_pieces("g", "|").alias("p")).first()
+    assert row.p == ["Drama", "\n"]

@@ -18,6 +18,7 @@ CASES = [
     ("genre_rating_by_year", mv.run_genre_rating_by_year, mv.GENRE_RATING_BY_YEAR_SQL, False),
     ("genre_pair_counts", mv.run_genre_pair_counts, mv.GENRE_PAIR_COUNTS_SQL, False),
     ("genre_rating_drift", mv.run_genre_rating_drift, mv.GENRE_RATING_DRIFT_SQL, False),
+    ("movie_rating_trend", mv.run_movie_rating_trend, mv.MOVIE_RATING_TREND_SQL, False),
     ("avg_rating_by_release_year", mv.run_avg_rating_by_release_year,
      mv.AVG_RATING_BY_RELEASE_YEAR_SQL, False),
     ("movie_rating_stats", mv.run_movie_rating_stats, mv.MOVIE_RATING_STATS_SQL, False),

@@ -34,3 +34,13 @@ CASES = [
 def test_stream_replay_matches_sql(spark, name, job, sql):
     d = tables_dir("odd")
     assert_same_rows(job(spark, d), d, sql)
+
+
+def test_replay_reads_a_table_saved_as_part_files(spark, tmp_path):
+    whole = tables_dir("odd")
+    for table in ("posts", "language_controls"):
+        spark.read.parquet(f"{whole}/{table}.parquet").repartition(3).write.parquet(
+            str(tmp_path / f"{table}.parquet"))
+    for job, sql in ((st.run_ingest_posts_stream, ps.PARSE_POSTS_SQL), (st.run_distinct_posts, ps.DISTINCT_POSTS_SQL),
+                     (st.run_gated_tags, ct.GATED_TAGS_SQL)):
+        assert_same_rows(job(spark, str(tmp_path)), whole, sql)
