@@ -118,24 +118,28 @@ def _key_map(keys: DataFrame) -> np.ndarray:
     return bits
 
 
+def _shared_keys(keyed: DataFrame) -> DataFrame:
+    """Values of ``key`` that belong to more than one ``line``."""
+    return (keyed.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"))
+            .where("a <> b").select("key"))
+
+
+def _marked(bits: np.ndarray, key: int) -> bool:
+    place = key % _MAP_BITS
+    return bool(bits[place >> 3] >> (place & 7) & 1)
+
+
 def _lines_with_company(lines: DataFrame) -> DataFrame:
     """Every line that has copies, or that shares a half with another line (``close``)."""
-    keyed = lines.select("line", F.explode(F.concat("halves", F.array("line"))).alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b"),
-                                       F.count(F.lit(1)).alias("n"))
-              .where("a <> b or (a = key and n > 1)").select("key"))
-    held = lines.sparkSession.sparkContext.broadcast(_key_map(shared))
+    halves = _shared_keys(lines.select("line", F.explode("halves").alias("key")))
+    copies = lines.groupBy(F.col("line").alias("key")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    held = lines.sparkSession.sparkContext.broadcast(_key_map(halves.unionByName(copies.select("key"))))
 
     def rows(read: Iterator[tuple]) -> Iterator[tuple]:
         bits = held.value
-
-        def marked(key: int) -> bool:
-            place = key % _MAP_BITS
-            return bool(bits[place >> 3] >> (place & 7) & 1)
-
         for *row, line, halves, words in read:
-            close = any(map(marked, halves))
-            if close or marked(line):
+            close = any(_marked(bits, half) for half in halves)
+            if close or _marked(bits, line):
                 yield *row, line, close, words
 
     return save(map_rows(lines, rows, "row_key long, doc_id long, place int, line long, close boolean, "
@@ -144,14 +148,22 @@ def _lines_with_company(lines: DataFrame) -> DataFrame:
 
 def _near_lines(texts: DataFrame) -> DataFrame:
     """``line`` values within one word of another line with an earlier start."""
-    def rows(read: Iterator[tuple]) -> Iterator[tuple]:
+    def all_variants(read: Iterator[tuple]) -> Iterator[tuple]:
+        for line, words in read:
+            for value in set(variant_hashes(words.split())):
+                yield value, line
+
+    shared = _shared_keys(map_rows(texts.select("line", "words"), all_variants, "key long, line long"))
+    held = texts.sparkSession.sparkContext.broadcast(_key_map(shared))
+
+    def shared_variants(read: Iterator[tuple]) -> Iterator[tuple]:
+        bits = held.value
         for line, words in read:
-            hashes = variant_hashes(words.split())
-            yield next(hashes), -1, line
-            for place, value in enumerate(hashes):
-                yield value, place, line
+            for place, value in enumerate(variant_hashes(words.split()), -1):
+                if _marked(bits, value):
+                    yield value, place, line
 
-    variants = map_rows(texts.select("line", "words"), rows, "variant long, place int, line long")
+    variants = map_rows(texts.select("line", "words"), shared_variants, "variant long, place int, line long")
     keyed = save(variants.join(texts.select("line", "start"), "line"), "line-variants")
     replaced = keyed.where("place >= 0").groupBy("variant", "place").agg(
         F.min_by("line", "start").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1")
