@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm.tables import documents, map_rows, save
+from reelpulse.llm.tables import documents, map_rows, save, saved_for_now
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -198,7 +198,8 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
     itself dropped.  Lines under ``min_words`` words always stay, as headings and
     single words recur in unrelated texts.  Null texts stay null with 0 lines.
     Rows equal in id and text count as one row and keep the same lines."""
-    lines = _lines_with_company(save(_lines(docs, min_words, id_col, text_col), "lines"))
+    with saved_for_now(_lines(docs, min_words, id_col, text_col), "lines") as every_line:
+        lines = _lines_with_company(every_line)
     start = F.struct("doc_id", "row_key", "place")
     texts = save(lines.groupBy("line").agg(F.min(start).alias("start"), F.first("words").alias("words"),
                                            F.first("close").alias("close")), "distinct-lines")

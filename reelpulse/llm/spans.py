@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm.tables import documents, map_rows, save
+from reelpulse.llm.tables import documents, map_rows, save, saved_for_now
 
 _END = re.compile(rb"(?:[.!?]\s|\n)\s*")
 _WORD = re.compile(rb"\S+\s*")
@@ -83,12 +83,12 @@ def dedup_spans(docs: DataFrame, run_sentences: int = 3, run_words: int = 12,
             for value, first, size in runs(sentences(body or b""), run_sentences, run_words):
                 yield value, doc_id, key, first, size
 
-    found = save(map_rows(texts, hashed, "run long, doc_id long, row_key long, first int, size int"),
-                 "sentence-runs")
     start = F.struct("doc_id", "row_key", "first")
-    # Most runs occur once; they are left out by count before any place is compared.
-    counts = found.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = save(found.join(counts, "run", "left_semi"), "repeated-runs")
+    every_run = map_rows(texts, hashed, "run long, doc_id long, row_key long, first int, size int")
+    with saved_for_now(every_run, "sentence-runs") as found:
+        # Most runs occur once; they are left out by count before any place is compared.
+        counts = found.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        repeated = save(found.join(counts, "run", "left_semi"), "repeated-runs")
     earliest = repeated.groupBy("run").agg(F.min(start).alias("earliest"))
     later = (repeated.join(earliest, "run").where(~start.eqNullSafe(F.col("earliest")))
              .groupBy("row_key").agg(F.collect_set(F.struct("first", "size")).alias("cuts"))

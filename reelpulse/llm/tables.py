@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,20 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def saved_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``save``, but the written table goes when the block ends: only results
+    that the block has saved itself can be read later."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path, compression="zstd")
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str,
              out_rows: int = 20_000) -> DataFrame:
     """Run ``rows`` over each partition: it takes the partition's rows as tuples,
