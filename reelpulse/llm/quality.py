@@ -25,9 +25,8 @@ MAX_REPEATED_PERCENT = 20
 
 def _with_next(grams: Column, following: Column, step: int) -> Column:
     """Hash of every gram with the one that starts ``step`` places later."""
-    rest = F.slice(following, step + 1, F.greatest(F.size(following), F.lit(1)))
-    pairs = F.zip_with(grams, rest, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    return F.filter(pairs, lambda h: h.isNotNull())
+    n = F.greatest(F.size(following) - step, F.lit(0))
+    return F.zip_with(F.slice(grams, 1, n), F.slice(following, step + 1, n), lambda a, b: F.xxhash64(a, b))
 
 
 def word_grams(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
