@@ -54,8 +54,11 @@ def malformed_reason(value: Column, j: Column) -> Column:
     )
 
 
-def is_deletion(j: Column) -> Column:
-    return j["delete"].isNotNull()
+def is_deletion(value: Column, j: Column) -> Column:
+    """True for an object with a ``delete`` field, even if that is null, which the
+    parsed message cannot tell from a missing one."""
+    named = value.contains('"delete"') & F.array_contains(F.json_object_keys(value), "delete")
+    return j["delete"].isNotNull() | F.coalesce(named, F.lit(False))
 
 
 def language(j: Column) -> Column:

@@ -71,7 +71,7 @@ def classify(messages: DataFrame) -> DataFrame:
     v, j = F.col("value"), F.col("j")
     reason = msg.malformed_reason(v, j)
     kind = (F.when(~F.col("is_post"), F.lit(MALFORMED))
-            .when(msg.is_deletion(j), F.lit(DELETION))
+            .when(msg.is_deletion(v, j), F.lit(DELETION))
             .otherwise(F.lit(POST)))
     return parsed.withColumn("kind", kind).withColumn(
         "reason", F.when(F.col("kind") == MALFORMED, reason))

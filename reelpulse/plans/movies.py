@@ -10,6 +10,7 @@ from reelpulse.functions.render import movie_line
 from reelpulse.operators import catalogue as cat
 from reelpulse.operators import ratings as rt
 from reelpulse.operators.ranking import top_k, top_k_per_group
+from reelpulse.session import scratch_path
 from reelpulse.sources import tables
 from reelpulse.sources.sinks import write_table, write_text_lines
 
@@ -220,10 +221,13 @@ def write_enriched_ratings(movies: DataFrame, ratings: DataFrame, output: str) -
 
 
 def ratings_without_movie(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Rating counts and distinct users per movie id missing from the catalogue."""
-    unknown = ratings.join(movies.select("movie_id"), "movie_id", "left_anti")
-    per_user = unknown.groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("c"))
-    return per_user.groupBy("movie_id").agg(F.sum("c").alias("n"),
+    """Rating counts and distinct users per movie id missing from the catalogue.
+
+    Ratings are counted per movie and user before the join, so a movie with many
+    repeated ratings does not load one task."""
+    per_user = ratings.groupBy("movie_id", "user_id").agg(F.count(F.lit(1)).alias("c"))
+    unknown = per_user.join(movies.select("movie_id"), "movie_id", "left_anti")
+    return unknown.groupBy("movie_id").agg(F.sum("c").alias("n"),
                                             F.count(F.lit(1)).alias("users"))
 
 
@@ -354,7 +358,10 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 # --- jobs over a tables folder -------------------------------------------------
 
 def run_movies_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return movies_by_genre(tables.movies(spark, tables_dir))
+    """Write the movies of the default genre as text lines and return them."""
+    movies = tables.movies(spark, tables_dir)
+    write_movies_by_genre(movies, scratch_path(spark, "movie-lines"))
+    return movies_by_genre(movies)
 
 
 def run_genre_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,7 +416,10 @@ def run_avg_rating_by_release_year(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return movie_rating_stats(tables.ratings(spark, tables_dir))
+    """Write the statistics table and read it back."""
+    path = scratch_path(spark, "movie-rating-stats")
+    write_movie_rating_stats(tables.ratings(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def run_movies_over_min_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -437,7 +447,10 @@ def run_top_rated_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_enrich_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich_ratings(tables.movies(spark, tables_dir), tables.ratings(spark, tables_dir))
+    """Write the table of enriched ratings and read it back."""
+    path = scratch_path(spark, "enriched-ratings")
+    write_enriched_ratings(tables.movies(spark, tables_dir), tables.ratings(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def run_ratings_without_movie(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ runners in ``reelpulse.streaming`` apply the same functions to micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.render import post_line
@@ -14,6 +14,7 @@ from reelpulse.functions.text import unordered_pairs
 from reelpulse.operators import posts as po
 from reelpulse.operators.ranking import argmax_struct, top_k_per_group
 from reelpulse.operators.windows import MINUTE, window_of
+from reelpulse.session import scratch_path
 from reelpulse.sources import tables
 from reelpulse.sources.sinks import write_text_lines
 
@@ -224,26 +225,45 @@ def tag_first_seen(messages: DataFrame, minutes: int = 60) -> DataFrame:
         F.sum("c").alias("mentions"))
 
 
-def late_arrivals_per_window(messages: DataFrame, size: str = MINUTE,
-                             block: int = 1 << 20) -> DataFrame:
-    """Per window of ts: delivered messages, those that arrived late (their ts
-    is behind a message with a smaller seq) and the largest such delay in
-    seconds.  This is the evidence for choosing a watermark delay.
+def with_newest_before(rows: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Adds ``prior``, the latest ts among rows with a smaller seq.
 
     The running maximum over seq is computed per block of seq values and
     carried across blocks through a table with one row per block, so no
     single task sees the whole stream."""
-    rows = messages.select("seq", "ts", (F.col("seq") / F.lit(block)).cast("long").alias("blk"))
+    rows = rows.withColumn("blk", (F.col("seq") / F.lit(block)).cast("long"))
     inside = Window.partitionBy("blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     local = rows.withColumn("before", F.max("ts").over(inside))
     ends = rows.groupBy("blk").agg(F.max("ts").alias("m"))
     carried = ends.select("blk", F.max("m").over(
         Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)).alias("carry"))
-    joined = local.join(carried, "blk", "left")
-    prior = F.greatest(F.col("before"), F.col("carry"))
+    return (local.join(carried, "blk", "left").withColumn("prior", F.greatest("before", "carry"))
+            .drop("blk", "before", "carry"))
+
+
+def count_on_time(languages: DataFrame, delay: str = "10 minutes", size: str = MINUTE,
+                  seen: Column | None = None) -> DataFrame:
+    """Posts (seq, ts, language) per language and window, without those more than
+    ``delay`` behind the newest post before them.  ``seen`` is the newest ts of
+    posts delivered before all of these."""
+    newest = F.col("prior") if seen is None else F.greatest(F.col("prior"), seen)
+    rows = with_newest_before(languages).withColumn("newest", newest)
+    on_time = rows.where(F.col("newest").isNull() | (F.col("ts") >= F.col("newest") - F.expr(f"INTERVAL {delay}")))
+    counts = on_time.groupBy(window_of("ts", size).alias("w"), "language").agg(
+        F.count(F.lit(1)).alias("post_count"))
+    return counts.select("language", "post_count", F.col("w.end").alias("window_end"))
+
+
+def late_arrivals_per_window(messages: DataFrame, size: str = MINUTE,
+                             block: int = 1 << 20) -> DataFrame:
+    """Per window of ts: delivered messages, those that arrived late (their ts
+    is behind a message with a smaller seq) and the largest such delay in
+    seconds.  This is the evidence for choosing a watermark delay."""
+    prior = F.col("prior")
     delay = F.unix_micros(prior) - F.unix_micros("ts")
     late = prior.isNotNull() & (F.col("ts") < prior)
-    per = joined.groupBy(window_of("ts", size).alias("w")).agg(
+    rows = with_newest_before(messages.select("seq", "ts"), block)
+    per = rows.groupBy(window_of("ts", size).alias("w")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.when(late, 1).otherwise(0)).alias("late"),
         F.max(F.when(late, delay / F.lit(1_000_000.0))).alias("max_delay_seconds"))
@@ -270,7 +290,10 @@ def run_tag_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_render_post_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return render_post_lines(_messages(spark, tables_dir))
+    """Write the lines as text files and return them."""
+    messages = _messages(spark, tables_dir)
+    write_post_lines(messages, scratch_path(spark, "post-lines"))
+    return render_post_lines(messages)
 
 
 def run_language_share_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,7 +348,7 @@ t AS (
          coalesce(json_extract_string(value, '$.text'), '') AS text,
          coalesce(list_filter(json_extract_string(value, '$.entities.hashtags[*].text'),
                               lambda x: x IS NOT NULL), []::VARCHAR[]) AS tags,
-         coalesce(json_type(value, '$.delete') NOT IN ('NULL'), false) AS is_deletion
+         json_type(value, '$.delete') IS NOT NULL AS is_deletion
   FROM msgs WHERE reason IS NULL),
 occ AS (
   SELECT seq, ts, language, unnest(tags) AS tag,
@@ -375,7 +398,7 @@ FROM c
 MALFORMED_PER_WINDOW_SQL = "WITH " + POSTS_CTE + """,
 k AS (SELECT m.seq, m.ts,
              CASE WHEN m.reason IS NOT NULL THEN 'malformed'
-                  WHEN coalesce(json_type(m.value, '$.delete') NOT IN ('NULL'), false) THEN 'deletion'
+                  WHEN json_type(m.value, '$.delete') IS NOT NULL THEN 'deletion'
                   ELSE 'post' END AS kind
       FROM msgs m)
 SELECT date_trunc('minute', ts) AS window_start, count(*) AS messages,

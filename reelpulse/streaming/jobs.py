@@ -53,12 +53,15 @@ class Partial:
 def run_partials(stream: DataFrame, root: str, jobs: list[Partial],
                  trigger: dict | None = None) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
+        batch = spread(batch)
+        if len(jobs) > 1:  # read the source once for all of them
+            batch.persist()
         try:
             for job in jobs:
                 write_batch(job.partial(batch), root, job.name, batch_id)
         finally:
-            batch.unpersist()
+            if len(jobs) > 1:
+                batch.unpersist()
     run_batches(stream, handle, f"{root}/{CHECKPOINT}", trigger)
 
 
@@ -245,6 +248,35 @@ def _entries_for(spark: SparkSession, root: str, batch_id: int, first_day: F.Col
     return recent.select("seq", "ts", "pos", "language", "enabled").unionByName(before)
 
 
+GATE_POSTS_OUT = "gate_posts"
+_GATE_POSTS = T.StructType([f for f in POSTS.fields if f.name != "text"]
+                           + [T.StructField("day", T.LongType())])
+
+
+def _passed(posts: DataFrame, entries: DataFrame, change: int) -> DataFrame:
+    """Tag occurrences of the posts that pass, each counting as ``change``."""
+    return gate(posts, entries).select("seq", "ts", "language", F.explode("tags").alias("tag"),
+                                       F.lit(change).cast("long").alias("change"))
+
+
+def _corrections(spark: SparkSession, root: str, batch_id: int, entries: DataFrame) -> DataFrame:
+    """What a batch's ``entries`` change about posts of earlier batches.
+
+    Only posts at or after the language's first new entry can change.  They are
+    gated without and with the new entries, and occurrences that pass either way
+    cancel out."""
+    since = entries.select(F.min("day")).scalar()
+    first = entries.groupBy("language").agg(F.min("ts").alias("first_ts"))
+    stored = read_batches(spark, root, GATE_POSTS_OUT, _GATE_POSTS)
+    affected = (stored.where((F.col(BATCH_ID) < batch_id) & (F.col("day") >= since))
+                .join(first, "language").where(F.col("ts") >= F.col("first_ts"))
+                .select("seq", "ts", "language", "tags"))
+    before = _passed(affected, _entries_for(spark, root, batch_id - 1, since), -1)
+    after = _passed(affected, _entries_for(spark, root, batch_id, since), 1)
+    return (before.unionByName(after).groupBy("seq", "ts", "language", "tag")
+            .agg(F.sum("change").alias("change")).where("change <> 0"))
+
+
 def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
                 counts_per_window: bool = False) -> None:
     """The language gate over a tagged union of posts and control lines.
@@ -252,15 +284,19 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
     Each batch stores its valid entries (by batch id and day) and each day's
     last entry per language; its posts are then gated against the entries
     received so far that can decide them, with the same as-of rule as the
-    batch job.  The stored entries are the gate's state: keyed by batch id,
-    they survive restarts, and a replayed batch sees what it saw the first
-    time.  The gate itself is the bucketed interval join, so a language with
-    most of the posts is still processed by many tasks."""
+    batch job.  A control line may arrive after posts that it decides, so tagged
+    posts are stored too, and the batch that brings the line writes corrections
+    for them.  The result is therefore the same however rows fall into batches.
+
+    The stored rows are the gate's state: keyed by batch id, they survive
+    restarts, and a replayed batch sees what it saw the first time.  The gate
+    itself is the bucketed interval join, so a language with most of the posts is
+    still processed by many tasks."""
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
-        kinds = None
+        entries = kinds = None
         try:
             lines = batch.where(F.col("source") == CONTROL_SOURCE).select("seq", "ts", "value")
             msgs = batch.where(F.col("source") == POST_SOURCE).select("seq", "ts", "value")
@@ -270,24 +306,27 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
             day_last = entries.groupBy("day", "language").agg(
                 F.max(F.struct("ts", "seq", "pos", "enabled")).alias("e"))
             write_batch(day_last, root, DAY_LAST_OUT, batch_id)
-            entries.unpersist()
             write_batch(ct.invalid_entries(lines), root, INVALID_OUT, batch_id)
             kinds = po.classify(msgs).persist()
             write_batch(po.malformed_of_classified(kinds), root, QUARANTINE_OUT, batch_id)
             tagged = po.posts_of_classified(kinds, text=False).where(F.size("tags") > 0)
+            tagged.withColumn("day", _day()).write.mode("overwrite").partitionBy("day").parquet(
+                batch_folder(root, GATE_POSTS_OUT, batch_id))
             first_day = tagged.select(F.min(_day())).scalar()
-            passed = gate(tagged, _entries_for(spark, root, batch_id, first_day))
+            changes = _passed(tagged, _entries_for(spark, root, batch_id, first_day), 1)
+            if batch_id > 0 and not entries.isEmpty():
+                changes = changes.unionByName(_corrections(spark, root, batch_id, entries))
             if counts_per_window:
-                occ = passed.select("ts", "language", F.explode("tags").alias("tag"))
-                out = occ.groupBy(F.window("ts", "1 minute").alias("w"), "language", "tag").agg(
-                    F.count(F.lit(1)).alias("mentions")).select(
+                out = changes.groupBy(F.window("ts", "1 minute").alias("w"), "language", "tag").agg(
+                    F.sum("change").alias("mentions")).select(
                     F.col("w.start").alias("window_start"), "language", "tag", "mentions")
                 write_batch(out, root, GATED_COUNTS_OUT, batch_id)
             else:
-                out = passed.select(F.col("seq").alias("post_seq"), "language",
-                                    F.explode("tags").alias("tag"))
+                out = changes.select(F.col("seq").alias("post_seq"), "language", "tag", "change")
                 write_batch(out, root, GATED_OUT, batch_id)
         finally:
+            if entries is not None:
+                entries.unpersist()
             if kinds is not None:
                 kinds.unpersist()
             batch.unpersist()
@@ -297,8 +336,12 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
 def read_gated_tags(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType([T.StructField("post_seq", T.LongType()),
                            T.StructField("language", T.StringType()),
-                           T.StructField("tag", T.StringType())])
-    return read_batches(spark, root, GATED_OUT, schema).drop(BATCH_ID)
+                           T.StructField("tag", T.StringType()),
+                           T.StructField("change", T.LongType())])
+    totals = read_batches(spark, root, GATED_OUT, schema).groupBy("post_seq", "language", "tag").agg(
+        F.sum("change").alias("n")).where("n > 0")
+    return (totals.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
+            .select("post_seq", "language", "tag"))
 
 
 def read_gated_tag_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -307,7 +350,8 @@ def read_gated_tag_counts(spark: SparkSession, root: str) -> DataFrame:
                            T.StructField("tag", T.StringType()),
                            T.StructField("mentions", T.LongType())])
     parts = read_batches(spark, root, GATED_COUNTS_OUT, schema).drop(BATCH_ID)
-    return parts.groupBy("window_start", "language", "tag").agg(F.sum("mentions").alias("mentions"))
+    return (parts.groupBy("window_start", "language", "tag").agg(F.sum("mentions").alias("mentions"))
+            .where("mentions > 0"))
 
 
 # --- native stateful operators ------------------------------------------------------------
@@ -329,37 +373,37 @@ def distinct_messages(stream: DataFrame, output: str, checkpoint: str,
 
 
 LATE_COUNTS_OUT = "late_counts"
+NEWEST_OUT = "newest_post"
 
 
 def posts_per_language_with_lateness(stream: DataFrame, root: str, delay: str = "10 minutes",
                                      size: str = "1 minute", trigger: dict | None = None) -> None:
-    """Per-language window counts with a watermark of ``delay``: posts whose
-    ts is behind the watermark are dropped, and window state is released once
-    the watermark passes the window.  Update mode writes each batch's changed
-    counts; reading keeps the last written count per window and language."""
-    langs = po.post_languages(stream, keep=["ts"])
-    counts = (langs.withWatermark("ts", delay)
-              .groupBy(F.window("ts", size).alias("w"), "language")
-              .agg(F.count(F.lit(1)).alias("post_count"))
-              .select("language", "post_count", F.col("w.end").alias("window_end")))
+    """Per-language window counts without posts that arrive more than ``delay``
+    behind the newest post before them.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, LATE_COUNTS_OUT, batch_id)
+    Spark's own watermark moves only between batches, so one large batch would
+    drop nothing.  Here every post is compared with the posts delivered before it,
+    by seq within the batch and by each earlier batch's newest ts, so the counts do
+    not depend on how a replay is cut into batches."""
+    spark = stream.sparkSession
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(handle)
-         .option("checkpointLocation", f"{root}/{CHECKPOINT}")
-         .trigger(**(trigger or {"availableNow": True})).start())
-    q.awaitTermination()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        langs = po.post_languages(spread(batch)).persist()
+        try:
+            newest = read_batches(spark, root, NEWEST_OUT, T.StructType([T.StructField("ts", T.TimestampType())]))
+            seen = newest.where(F.col(BATCH_ID) < batch_id).select(F.max("ts")).scalar()
+            write_batch(ps.count_on_time(langs, delay, size, seen), root, LATE_COUNTS_OUT, batch_id)
+            write_batch(langs.agg(F.max("ts").alias("ts")), root, NEWEST_OUT, batch_id)
+        finally:
+            langs.unpersist()
+    run_batches(stream, handle, f"{root}/{CHECKPOINT}", trigger)
 
 
 def read_late_counts(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType([T.StructField("language", T.StringType()),
                            T.StructField("post_count", T.LongType()),
                            T.StructField("window_end", T.TimestampType())])
-    parts = read_batches(spark, root, LATE_COUNTS_OUT, schema)
-    last = parts.groupBy("window_end", "language").agg(
-        F.max(F.struct(BATCH_ID, "post_count")).alias("x"))
-    return last.select("language", F.col("x.post_count").alias("post_count"), "window_end")
+    return POSTS_PER_LANGUAGE.merge(read_batches(spark, root, LATE_COUNTS_OUT, schema))
 
 
 # Live gate: one boolean per language in the state store.

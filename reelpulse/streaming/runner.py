@@ -51,10 +51,6 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     return q
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def print_stream(stream: DataFrame, output_mode: str = "append", trigger: dict | None = None,
                  checkpoint: str | None = None) -> StreamingQuery:
     """Print every micro-batch to standard output, for watching a job live."""

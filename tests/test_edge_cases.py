@@ -216,3 +216,9 @@ def test_line_break_behind_a_delimiter_is_a_piece(spark):
     from reelpulse.functions.text import split_pieces
     row = spark.createDataFrame([("Drama|\n",)], "g string").select(split_pieces("g", "|").alias("p")).first()
     assert row.p == ["Drama", "\n"]
+
+
+def test_null_delete_field_marks_a_deletion(spark):
+    msgs = _msgs(spark, [(1, 0, '{"delete":null}'), (2, 1, '{"text":"say \\"delete\\""}'), (3, 2, '{"delete":{"id":1}}')])
+    row = ps.malformed_per_window(msgs).first()
+    assert (row.posts, row.deletions, row.malformed) == (1, 2, 0)

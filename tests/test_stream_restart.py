@@ -162,3 +162,42 @@ def test_stream_gate_uses_entries_from_earlier_days(spark):
     sj.gate_stream(stream, root)
     got = sorted(map(tuple, sj.read_gated_tags(spark, root).collect()))
     assert got == [(10, "en", "a"), (13, "es", "d")]
+
+
+def test_late_control_line_decides_posts_of_earlier_batches(spark):
+    posts_dir, ctl_dir = tempfile.mkdtemp(prefix="p-"), tempfile.mkdtemp(prefix="c-")
+    roots = [tempfile.mkdtemp(prefix="out-") for _ in range(2)]
+    posts = [[_post(1, 50, "en", ["a", "a"]), _post(2, 50, "es", ["b"])], [_post(3, 70, "en", ["c"])],
+             [_post(1, 50, "en", ["a", "a"])]]
+    controls = [[(1, T0 + dt.timedelta(seconds=1), "es=true")],
+                [(2, T0 + dt.timedelta(seconds=10), "en=true,es=false")],
+                [(3, T0 + dt.timedelta(seconds=60), "en=false")]]
+    for part in range(3):
+        _write(spark, posts_dir, f"{part}", posts[part])
+        _write(spark, ctl_dir, f"{part}", controls[part])
+        for root, counted in zip(roots, (False, True)):
+            stream = sj.tagged_union(_stream(spark, posts_dir), _stream(spark, ctl_dir))
+            sj.gate_stream(stream, root, counts_per_window=counted)
+    got = sorted(map(tuple, sj.read_gated_tags(spark, roots[0]).collect()))
+    want = ct.gated_tags(_batch(spark, sum(posts, [])), _batch(spark, sum(controls, [])))
+    assert got == sorted(map(tuple, want.collect())) == [(1, "en", "a")] * 4
+    counts = [(r.language, r.tag, r.mentions) for r in sj.read_gated_tag_counts(spark, roots[1]).collect()]
+    assert counts == [("en", "a", 4)]
+
+
+def test_late_posts_are_dropped_however_the_replay_is_cut(spark):
+    rows = [_post(1, 0, "en", []), _post(2, 3600, "en", []), _post(3, 10, "en", []),
+            _post(4, 3000, "en", []), _post(5, 2999, "es", []), _post(6, 3700, "es", [])]
+    on_time, newest = {}, None
+    for _, ts, value in rows:
+        if newest is None or ts >= newest - dt.timedelta(minutes=10):
+            key = ("en" if '"en"' in value else "es", ts.replace(second=0) + dt.timedelta(minutes=1))
+            on_time[key] = on_time.get(key, 0) + 1
+        newest = max(newest or ts, ts)
+    for cuts in ([rows], [rows[:2], rows[2:5], rows[5:]]):
+        src, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+        for i, part in enumerate(cuts):
+            _write(spark, src, f"{i}", part)
+            sj.posts_per_language_with_lateness(_stream(spark, src), root)
+        got = {(r.language, r.window_end): r.post_count for r in sj.read_late_counts(spark, root).collect()}
+        assert got == on_time
