@@ -7,6 +7,7 @@ import re
 import pytest
 
 from reelpulse.plans import approx, controls, movies, posts
+from reelpulse.sources import tables
 from tests.conftest import tables_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -26,7 +27,7 @@ def d():
 
 
 def test_rating_stats_read_only_two_columns(spark, d):
-    p = plan(movies.run_movie_rating_stats(spark, d))
+    p = plan(movies.movie_rating_stats(tables.ratings(spark, d)))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", p)
     assert schemas == ["struct<movie_id:bigint,rating:double>"]
     assert "HashAggregate" in p
@@ -43,11 +44,21 @@ def test_per_group_top_k_limits_before_shuffle(spark, d):
     assert p.count("WindowGroupLimit") >= 2
 
 
-def test_genre_average_joins_per_movie_partials(spark, d):
-    p = plan(movies.run_avg_rating_by_genre(spark, d))
-    first_join = p.index("Join")
-    assert p.rfind("HashAggregate", 0, len(p)) > 0 and first_join > 0
-    assert "struct<movie_id:bigint,rating:double>" in p
+def test_genre_average_reads_two_rating_columns(spark, d):
+    assert "struct<movie_id:bigint,rating:double>" in plan(movies.run_avg_rating_by_genre(spark, d))
+
+
+@pytest.mark.parametrize("job", [movies.run_avg_rating_by_genre, movies.run_ratings_without_movie])
+def test_ratings_are_reduced_before_the_join(spark, d, job):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # a catalogue too large to broadcast
+    try:
+        p = plan(job(spark, d))
+    finally:
+        spark.conf.set(threshold, before)
+    below_join = p[p.index("Join"):]
+    assert "HashAggregate" in below_join[:below_join.index("Scan")]
 
 
 @pytest.mark.parametrize("job", [movies.run_avg_rating_by_genre, movies.run_genre_pair_counts,
