@@ -28,7 +28,7 @@ def _partial_job(spark: SparkSession, tables_dir: str, job: sj.Partial,
     root = scratch_path(spark, job.name)
     stream = table_stream(spark, tables_dir, table, schema=job.source_schema)
     sj.run_partials(stream, root, [job])
-    return sj.read_partials(spark, root, job)
+    return sj.read_windows(spark, root, job) if job.window else sj.read_partials(spark, root, job)
 
 
 def run_posts_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,31 +43,119 @@ CHECKPOINT = "_checkpoint"
 @dataclass(frozen=True)
 class Partial:
     """A stream aggregate: ``partial`` reduces one micro-batch, ``merge``
-    combines the partials of all batches into the result."""
+    turns the partials of all batches into the result.
+
+    ``combine`` adds up partials and keeps their columns; without it they are
+    carried along as they are.  ``window`` names the column of the result that
+    tells windows apart, for jobs that write each window once it is complete;
+    their partials have a ``window_end``."""
     name: str
     partial: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     source_schema: T.StructType = MESSAGES
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    window: str | None = None
+
+    def schema(self, spark: SparkSession) -> T.StructType:
+        return self.partial(spark.createDataFrame([], self.source_schema)).schema
+
+
+# Batches are stored in groups.  The first batch of a group also stores the
+# combined partials of the group before, so a group holds the job's whole state
+# and no step reads more than two groups, however long the stream has run.
+GROUP = "group"
+GROUP_BATCHES = 50
+
+
+def _group_folder(job: Partial, batch_id: int) -> str:
+    return f"{job.name}/{GROUP}={batch_id // GROUP_BATCHES}"
+
+
+def _state(spark: SparkSession, root: str, job: Partial, batch_id: int) -> DataFrame:
+    """Partials of all batches up to ``batch_id``; none if that is negative."""
+    stored = read_batches(spark, root, _group_folder(job, batch_id), job.schema(spark))
+    return stored.where(F.col(BATCH_ID) <= batch_id).drop(BATCH_ID)
+
+
+def store_partial(batch: DataFrame, root: str, job: Partial, batch_id: int) -> None:
+    """Merge one batch into the job's state; a replay of the batch changes nothing."""
+    rows = job.partial(batch)
+    if batch_id and batch_id % GROUP_BATCHES == 0:
+        rows = rows.unionByName(_state(batch.sparkSession, root, job, batch_id - 1))
+        rows = job.combine(rows) if job.combine else rows
+    write_batch(rows, root, _group_folder(job, batch_id), batch_id)
+
+
+def _finished(job: Partial) -> str:
+    return f"{job.name}_finished"
+
+
+def write_finished(batch: DataFrame, root: str, job: Partial, batch_id: int) -> None:
+    """Write the windows that this batch completes.
+
+    A window is complete once a later window has rows.  If the batch brings late
+    rows for a window that was written before, the window is written anew, and
+    the rows of its newest batch count."""
+    spark = batch.sparkSession
+    now = _state(spark, root, job, batch_id)
+    open_now = now.select(F.max("window_end")).scalar()
+    open_before = _state(spark, root, job, batch_id - 1).select(F.max("window_end")).scalar()
+    touched = (batch.select(F.window("ts", "1 minute").end.alias("window_end")).distinct()
+               .withColumn("touched", F.lit(True)))
+    due = (now.join(touched, "window_end", "left").where(F.col("window_end") < open_now)
+           .where(F.col("touched") | open_before.isNull() | (F.col("window_end") >= open_before)))
+    write_batch(job.merge(due.select(now.columns)), root, _finished(job), batch_id)
 
 
 def run_partials(stream: DataFrame, root: str, jobs: list[Partial],
                  trigger: dict | None = None) -> None:
+    """Keep the state of ``jobs`` up to date.  Jobs with windows also write each
+    complete window, and set malformed messages aside."""
+    windowed = [job for job in jobs if job.window]
+    shared = len(jobs) > 1 or bool(windowed)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch)
-        if len(jobs) > 1:  # read the source once for all of them
+        if shared:  # read the source once for all steps
             batch.persist()
         try:
             for job in jobs:
-                write_batch(job.partial(batch), root, job.name, batch_id)
+                store_partial(batch, root, job, batch_id)
+            for job in windowed:
+                write_finished(batch, root, job, batch_id)
+            if windowed:
+                write_batch(po.malformed_messages(batch), root, QUARANTINE_OUT, batch_id)
         finally:
-            if len(jobs) > 1:
+            if shared:
                 batch.unpersist()
     run_batches(stream, handle, f"{root}/{CHECKPOINT}", trigger)
 
 
+def _newest_state(spark: SparkSession, root: str, job: Partial) -> DataFrame:
+    schema = job.schema(spark)
+    grouped = T.StructType([*schema.fields, T.StructField(GROUP, T.LongType())])
+    stored = read_batches(spark, root, job.name, grouped)
+    return stored.where(F.col(GROUP) == stored.select(F.max(GROUP)).scalar()).select(schema.names)
+
+
 def read_partials(spark: SparkSession, root: str, job: Partial) -> DataFrame:
-    schema = job.partial(spark.createDataFrame([], job.source_schema)).schema
-    return job.merge(read_batches(spark, root, job.name, schema).drop(BATCH_ID))
+    """The job's result over everything received so far."""
+    return job.merge(_newest_state(spark, root, job))
+
+
+def read_finished(spark: SparkSession, root: str, job: Partial) -> DataFrame:
+    """Complete windows as last written."""
+    schema = job.merge(spark.createDataFrame([], job.schema(spark))).schema
+    written = read_batches(spark, root, _finished(job), schema)
+    newest = written.groupBy(job.window).agg(F.max(BATCH_ID).alias(BATCH_ID))
+    return written.join(newest, [job.window, BATCH_ID], "left_semi").select(schema.names)
+
+
+def read_windows(spark: SparkSession, root: str, job: Partial) -> DataFrame:
+    """Complete windows, and the one still open as it stands."""
+    state = _newest_state(spark, root, job)
+    still_open = state.where(F.col("window_end") == state.select(F.max("window_end")).scalar())
+    return read_finished(spark, root, job).unionByName(job.merge(still_open))
 
 
 def _sum_by(keys: list[str], value: str, order: list[str] | None = None):
@@ -77,31 +165,35 @@ def _sum_by(keys: list[str], value: str, order: list[str] | None = None):
     return merge
 
 
-POSTS_PER_LANGUAGE = Partial(
-    "posts_per_language", ps.posts_per_language,
-    _sum_by(["language", "window_end"], "post_count", ["language", "post_count", "window_end"]))
+_LANGUAGE_COUNTS = _sum_by(["language", "window_end"], "post_count",
+                           ["language", "post_count", "window_end"])
+_LANGUAGE_TOTALS = _sum_by(["language"], "post_count")
+_MENTIONS = _sum_by(["window_start", "window_end", "tag"], "mentions")
+_LANGUAGE_MENTIONS = _sum_by(["window_start", "language", "tag"], "mentions")
 
-POSTS_PER_LANGUAGE_TOTAL = Partial(
-    "posts_per_language_total", ps.posts_per_language_total,
-    _sum_by(["language"], "post_count"))
+POSTS_PER_LANGUAGE = Partial("posts_per_language", ps.posts_per_language, _LANGUAGE_COUNTS,
+                             combine=_LANGUAGE_COUNTS, window="window_end")
 
-TAG_MENTIONS_PER_WINDOW = Partial(
-    "tag_mentions_per_window", ps.tag_mentions_per_window,
-    _sum_by(["window_start", "window_end", "tag"], "mentions"))
+POSTS_PER_LANGUAGE_TOTAL = Partial("posts_per_language_total", ps.posts_per_language_total,
+                                   _LANGUAGE_TOTALS, combine=_LANGUAGE_TOTALS)
 
-TOP_TAG_PER_WINDOW = Partial(
-    "tag_mentions_per_window", ps.tag_mentions_per_window,
-    lambda df: ps.top_tag_from_mentions(TAG_MENTIONS_PER_WINDOW.merge(df)))
+TAG_MENTIONS_PER_WINDOW = Partial("tag_mentions_per_window", ps.tag_mentions_per_window, _MENTIONS,
+                                  combine=_MENTIONS)
+
+TOP_TAG_PER_WINDOW = Partial("top_tag_per_window", ps.tag_mentions_per_window,
+                             lambda df: ps.top_tag_from_mentions(_MENTIONS(df)),
+                             combine=_MENTIONS, window="window_start")
 
 
 def top_tags_per_window_job(k: int = 3) -> Partial:
-    return Partial("tag_mentions_per_window", ps.tag_mentions_per_window,
-                   lambda df: ps.top_tags_from_mentions(TAG_MENTIONS_PER_WINDOW.merge(df), k))
+    return Partial("top_tags_per_window", ps.tag_mentions_per_window,
+                   lambda df: ps.top_tags_from_mentions(_MENTIONS(df), k),
+                   combine=_MENTIONS, window="window_start")
 
 
 TAG_MENTIONS_PER_LANGUAGE_WINDOW = Partial(
-    "tag_mentions_per_language_window", ps.tag_mentions_per_language_window,
-    _sum_by(["window_start", "language", "tag"], "mentions"))
+    "tag_mentions_per_language_window", ps.tag_mentions_per_language_window, _LANGUAGE_MENTIONS,
+    combine=_LANGUAGE_MENTIONS)
 
 
 def _tag_firsts(batch: DataFrame) -> DataFrame:
@@ -112,15 +204,19 @@ def _tag_firsts(batch: DataFrame) -> DataFrame:
     return per_tag.select(F.col("w.start").alias("window_start"), "tag", "mentions", "firsts")
 
 
-def _distinct_tags_merge(df: DataFrame) -> DataFrame:
-    per_tag = df.groupBy("window_start", "tag").agg(
+def _tag_firsts_sum(df: DataFrame) -> DataFrame:
+    return df.groupBy("window_start", "tag").agg(
         F.sum("mentions").alias("mentions"), F.sum("firsts").alias("firsts"))
-    return per_tag.groupBy("window_start").agg(
+
+
+def _distinct_tags_merge(df: DataFrame) -> DataFrame:
+    return _tag_firsts_sum(df).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("distinct_tags"), F.sum("mentions").alias("mentions"),
         F.sum("firsts").alias("tagged_posts"))
 
 
-DISTINCT_TAGS_PER_WINDOW = Partial("distinct_tags_per_window", _tag_firsts, _distinct_tags_merge)
+DISTINCT_TAGS_PER_WINDOW = Partial("distinct_tags_per_window", _tag_firsts, _distinct_tags_merge,
+                                   combine=_tag_firsts_sum)
 
 
 def _latest_switch(batch: DataFrame) -> DataFrame:
@@ -129,13 +225,17 @@ def _latest_switch(batch: DataFrame) -> DataFrame:
         F.max(F.struct("ts", "seq", "pos", "enabled")).alias("e"))
 
 
+def _newest_entry(df: DataFrame) -> DataFrame:
+    return df.groupBy("language").agg(F.max("e").alias("e"))
+
+
 def _switch_state_merge(df: DataFrame) -> DataFrame:
-    latest = df.groupBy("language").agg(F.max("e").alias("e"))
-    return latest.select("language", F.col("e.enabled").alias("enabled"),
-                         F.col("e.seq").alias("set_seq"), F.col("e.ts").alias("set_ts"))
+    return _newest_entry(df).select("language", F.col("e.enabled").alias("enabled"),
+                                    F.col("e.seq").alias("set_seq"), F.col("e.ts").alias("set_ts"))
 
 
-LANGUAGE_SWITCH_STATE = Partial("language_switch_state", _latest_switch, _switch_state_merge)
+LANGUAGE_SWITCH_STATE = Partial("language_switch_state", _latest_switch, _switch_state_merge,
+                                combine=_newest_entry)
 
 
 def _latest_rating(batch: DataFrame) -> DataFrame:
@@ -143,13 +243,17 @@ def _latest_rating(batch: DataFrame) -> DataFrame:
         F.max(F.struct("timestamp", "rating")).alias("w"))
 
 
+def _newest_rating(df: DataFrame) -> DataFrame:
+    return df.groupBy("user_id", "movie_id").agg(F.max("w").alias("w"))
+
+
 def _latest_rating_merge(df: DataFrame) -> DataFrame:
-    best = df.groupBy("user_id", "movie_id").agg(F.max("w").alias("w"))
-    return best.select("user_id", "movie_id", F.col("w.rating").alias("rating"),
-                       F.col("w.timestamp").alias("timestamp"))
+    return _newest_rating(df).select("user_id", "movie_id", F.col("w.rating").alias("rating"),
+                                     F.col("w.timestamp").alias("timestamp"))
 
 
-LATEST_RATINGS = Partial("latest_ratings", _latest_rating, _latest_rating_merge, RATINGS)
+LATEST_RATINGS = Partial("latest_ratings", _latest_rating, _latest_rating_merge, RATINGS,
+                         combine=_newest_rating)
 
 
 # --- ingest with quarantine ----------------------------------------------------------

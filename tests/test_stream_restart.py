@@ -72,12 +72,43 @@ def test_replayed_batch_replaces_its_own_output(spark):
     batch = _batch(spark, FIRST)
     job = sj.TAG_MENTIONS_PER_WINDOW
     for _ in range(2):
-        sj.write_batch(job.partial(batch), root, job.name, 0)
+        sj.store_partial(batch, root, job, 0)
     merged = sorted((r.window_start.minute, r.tag, r.mentions)
                     for r in sj.read_partials(spark, root, job).collect())
     assert merged == [(0, "a", 1), (0, "b", 1), (1, "a", 1), (1, "c", 1)]
 
 
+def test_state_moves_on_to_new_groups_of_batches(spark, monkeypatch):
+    monkeypatch.setattr(sj, "GROUP_BATCHES", 2)
+    root, job = tempfile.mkdtemp(prefix="out-"), sj.POSTS_PER_LANGUAGE_TOTAL
+    rows = [_post(n, n, "en" if n % 2 else "es", []) for n in range(5)]
+    for n in [0, 1, 2, 2, 3, 4, 4]:          # batches 2 and 4 are replayed
+        sj.store_partial(_batch(spark, rows[n:n + 1]), root, job, n)
+    got = {r.language: r.post_count for r in sj.read_partials(spark, root, job).collect()}
+    assert got == {"en": 2, "es": 3}
+    assert sorted(f for f in os.listdir(f"{root}/{job.name}/group=2") if "=" in f) == ["batch_id=4"]
+
+
+def test_windows_are_written_once_complete_and_corrected_by_late_posts(spark):
+    src, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    job = sj.POSTS_PER_LANGUAGE
+
+    def finished():
+        return sorted((r.window_end.minute, r.language, r.post_count)
+                      for r in sj.read_finished(spark, root, job).collect())
+
+    _write(spark, src, "part1", FIRST)                   # minutes 0 and 1; minute 1 stays open
+    sj.run_partials(_stream(spark, src), root, [job])
+    assert finished() == [(1, "en", 1)]
+    _write(spark, src, "part2", SECOND)                  # late in minute 0; minute 2 opens
+    for _ in range(2):                                   # the second run finds nothing new
+        sj.run_partials(_stream(spark, src), root, [job])
+    assert finished() == [(1, "en", 2), (2, "en", 2), (2, "es", 1)]
+    want = ps.posts_per_language(_batch(spark, FIRST + SECOND))
+    assert sorted(map(tuple, sj.read_windows(spark, root, job).collect())) == sorted(map(tuple, want.collect()))
+    assert sorted(r.seq for r in sj.read_quarantine(spark, root).collect()) == [3, 7]
+
+
 def test_stream_gate_equals_batch_gate(spark):
     posts_dir, ctl_dir = tempfile.mkdtemp(prefix="p-"), tempfile.mkdtemp(prefix="c-")
     root = tempfile.mkdtemp(prefix="out-")
