@@ -330,6 +330,22 @@ def ratings_per_month(ratings: DataFrame) -> DataFrame:
         "month", "n", "users", "movies", "avg_rating")
 
 
+def rater_retention(ratings: DataFrame) -> DataFrame:
+    """Per month of users' first rating and month since then, how many of them rated.
+
+    A user's months are collected as a set, which stays small however much the
+    user rates; ratings without a time are left out."""
+    per_user = (ratings.where(F.col("timestamp").isNotNull())
+                .select("user_id", F.trunc(rt.epoch_day("timestamp"), "month").alias("month"))
+                .groupBy("user_id").agg(F.collect_set("month").alias("months")))
+    active = (per_user.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count(F.lit(1)).alias("active_users")))
+    joined = F.first("active_users").over(Window.partitionBy("cohort_month").orderBy("month"))
+    return active.withColumn("cohort_users", joined).select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_after"),
+        "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
 def repeated_rating_lines(ratings: DataFrame) -> DataFrame:
     """(user, movie) pairs with more than one line: lines, exact copies and
     distinct rating values.  Null timestamps group together."""
@@ -482,6 +498,10 @@ def run_ratings_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings_per_month(tables.ratings(spark, tables_dir))
 
 
+def run_rater_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rater_retention(tables.ratings(spark, tables_dir))
+
+
 def run_repeated_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_rating_lines(tables.ratings(spark, tables_dir))
 
@@ -688,6 +708,18 @@ SELECT CAST(date_trunc('month', make_timestamp(timestamp * 1000000)) AS DATE) AS
 FROM ratings WHERE timestamp IS NOT NULL GROUP BY ALL
 """
 
+RATER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT user_id,
+                  CAST(date_trunc('month', make_timestamp(timestamp * 1000000)) AS DATE) AS month
+           FROM ratings WHERE timestamp IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort_month FROM m GROUP BY user_id),
+n AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_after,
+       cohort_users, count(*) AS active_users, count(*) / cohort_users AS retention
+FROM m JOIN c USING (user_id) JOIN n USING (cohort_month)
+GROUP BY cohort_month, month, cohort_users
+"""
+
 REPEATED_RATING_LINES_SQL = """
 WITH d AS (SELECT DISTINCT user_id, movie_id, rating, timestamp FROM ratings),
 dc AS (SELECT user_id, movie_id, count(*) AS distinct_rows,

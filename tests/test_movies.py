@@ -34,6 +34,7 @@ CASES = [
     ("movies_without_ratings", mv.run_movies_without_ratings, mv.MOVIES_WITHOUT_RATINGS_SQL, False),
     ("user_rating_stats", mv.run_user_rating_stats, mv.USER_RATING_STATS_SQL, False),
     ("ratings_per_month", mv.run_ratings_per_month, mv.RATINGS_PER_MONTH_SQL, False),
+    ("rater_retention", mv.run_rater_retention, mv.RATER_RETENTION_SQL, False),
     ("user_genre_affinity", mv.run_user_genre_affinity, mv.USER_GENRE_AFFINITY_SQL, False),
     ("rating_bias_per_user", mv.run_rating_bias_per_user, mv.RATING_BIAS_PER_USER_SQL, False),
     ("session_activity_per_user", mv.run_session_activity_per_user,
