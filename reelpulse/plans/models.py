@@ -27,26 +27,44 @@ HELD_OUT_PERCENT = 20
 
 
 def _als(rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> ALS:
-    return ALS(userCol="user_id", itemCol="movie_id", ratingCol="rating", rank=rank,
+    return ALS(userCol="user", itemCol="movie", ratingCol="rating", rank=rank,
                maxIter=max_iter, regParam=reg, seed=seed, coldStartStrategy="drop",
                nonnegative=False, checkpointInterval=5)
 
 
-def fit_ratings_model(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
-                      reg: float = 0.1) -> ALSModel:
+def _numbered(rows: DataFrame, column: str, name: str, buckets: int = 4096) -> DataFrame:
+    """Distinct values of ``column`` with their number ``name``, from 0 without gaps.
+
+    Values are numbered within hashed buckets, so no task sees all of them."""
+    placed = rows.select(column).distinct().withColumn("bucket", F.pmod(F.xxhash64(column), F.lit(buckets)))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("bucket").count().select(
+        "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(column))
+    return placed.withColumn("place", place).join(offsets, "bucket").select(
+        column, (F.col("offset") + F.col("place") - 1).cast("int").alias(name))
+
+
+def _current_ratings(ratings: DataFrame) -> DataFrame:
+    """The current rating of each user and movie, with ``user`` and ``movie``: their
+    ids numbered anew, as ALS takes 32-bit ids only."""
     checkpoint_root(ratings.sparkSession)
-    return _als(rank, max_iter, reg).fit(latest_ratings(ratings))
+    return (latest_ratings(ratings).join(_numbered(ratings, "user_id", "user"), "user_id")
+            .join(_numbered(ratings, "movie_id", "movie"), "movie_id").checkpoint())
 
 
 def rating_matrix_factorization(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
                                 reg: float = 0.1) -> DataFrame:
     """Learned factor vectors: kind ('user' or 'movie'), id and factors."""
-    model = fit_ratings_model(ratings, rank, max_iter, reg)
-    users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("long"),
-                                     "features")
-    movies = model.itemFactors.select(F.lit("movie").alias("kind"), F.col("id").cast("long"),
-                                      "features")
-    return users.unionByName(movies).withColumnRenamed("features", "factors")
+    current = _current_ratings(ratings)
+    model = _als(rank, max_iter, reg).fit(current)
+
+    def factors(found: DataFrame, kind: str) -> DataFrame:
+        ids = current.select(F.col(kind).alias("id"), f"{kind}_id").distinct()
+        return found.join(ids, "id").select(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id"),
+                                            F.col("features").alias("factors"))
+
+    return factors(model.userFactors, "user").unionByName(factors(model.itemFactors, "movie"))
 
 
 def recommend_movies_for_users(movies: DataFrame, ratings: DataFrame, k: int = 10,
@@ -60,28 +78,29 @@ def recommend_movies_for_users(movies: DataFrame, ratings: DataFrame, k: int = 1
     N is set per group of users: the common users (up to the 99th percentile
     of rated counts) share a small N, and only the few heavy raters are scored
     to their own larger depth."""
-    current = latest_ratings(ratings)
-    model = fit_ratings_model(ratings, rank, max_iter)
+    current = _current_ratings(ratings)
+    model = _als(rank, max_iter).fit(current)
     catalogue = movies.select("movie_id", F.coalesce("title", F.lit("")).alias("title"))
-    per_user = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user = current.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
     sizes = per_user.agg(F.percentile_approx("n", 0.99).alias("q"), F.max("n").alias("m")).first()
-    unknown = (model.itemFactors.select(F.col("id").cast("long").alias("movie_id"))
+    unknown = (current.select("movie_id").distinct()
                .join(catalogue, "movie_id", "left_anti").count())
     common_cut = int(sizes["q"] or 0)
     groups = [(per_user.where(F.col("n") <= common_cut), k + common_cut + unknown),
               (per_user.where(F.col("n") > common_cut), k + int(sizes["m"] or 0) + unknown)]
     recs = None
     for users, depth in groups:
-        part = model.recommendForUserSubset(users.select("user_id"), depth)
+        part = model.recommendForUserSubset(users.select("user"), depth)
         recs = part if recs is None else recs.unionByName(part)
-    cand = recs.select("user_id", F.explode("recommendations").alias("rec")).select(
-        "user_id", F.col("rec.movie_id").cast("long").alias("movie_id"),
-        F.col("rec.rating").alias("score"))
-    unseen = (cand.join(current.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-              .join(catalogue, "movie_id", "inner"))
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
+    cand = recs.select("user", F.explode("recommendations").alias("rec")).select(
+        "user", "rec.movie", F.col("rec.rating").alias("score"))
+    known = current.select("movie", "movie_id").distinct().join(catalogue, "movie_id")
+    unseen = (cand.join(current.select("user", "movie"), ["user", "movie"], "left_anti")
+              .join(known, "movie"))
+    w = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("movie_id"))
     ranked = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("user_id", "rank", "movie_id", "title", "score")
+    return ranked.join(current.select("user", "user_id").distinct(), "user").select(
+        "user_id", "rank", "movie_id", "title", "score")
 
 
 def _held_out(df: DataFrame, keys: list[str]) -> F.Column:
@@ -93,10 +112,9 @@ def held_out_predictions(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
     """Predictions for the held-out pairs from a model trained on the rest:
     user_id, movie_id, rating, prediction.  Pairs whose user or movie never
     occurs in training are dropped (cold start)."""
-    current = latest_ratings(ratings)
+    current = _current_ratings(ratings)
     test = _held_out(current, ["user_id", "movie_id"])
     train = current.where(~test)
-    checkpoint_root(ratings.sparkSession)
     model = _als(rank, max_iter, reg).fit(train)
     return model.transform(current.where(test)).select(
         "user_id", "movie_id", "rating", F.col("prediction").cast("double"))

@@ -58,6 +58,14 @@ def test_similar_movies_match_sql_on_small_blocks(spark):
     assert_same_rows(df, d, similarity.SIMILAR_MOVIES_SQL)
 
 
+def test_factors_keep_ids_beyond_32_bits(spark):
+    big = 3_000_000_000
+    rows = [(big + u, big + m, float(1 + (u + m) % 5), u) for u in range(6) for m in range(4)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, timestamp long")
+    found = sorted((r.kind, r.id) for r in models.rating_matrix_factorization(ratings, rank=2, max_iter=2).collect())
+    assert found == [("movie", big + m) for m in range(4)] + [("user", big + u) for u in range(6)]
+
+
 def test_held_out_error_beats_the_mean(spark):
     row = models.run_predict_held_out_ratings(spark, tables_dir("sf0.01")).first()
     assert row.n > 0 and row.rmse < row.baseline_rmse
