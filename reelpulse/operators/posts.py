@@ -95,9 +95,13 @@ def malformed_of_classified(classified: DataFrame) -> DataFrame:
 
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
-    """Rows whose value is not a JSON object, with 'blank', 'invalid' or 'not_object'."""
-    return (classify(messages).where(F.col("kind") == MALFORMED)
-            .select("seq", "ts", "value", "reason"))
+    """Rows whose value is not a JSON object, with 'blank', 'invalid' or 'not_object'.
+
+    As in ``_posts_only``, no filter makes Spark parse a value twice."""
+    v, j = F.col("value"), F.col("j")
+    row = F.struct("seq", "ts", "value", msg.malformed_reason(v, j).alias("reason"))
+    parsed = messages.withColumn("j", msg.parse_json(v))
+    return parsed.select(F.explode(F.when(~msg.is_object(v, j), F.array(row))).alias("_m")).select("_m.*")
 
 
 def tag_occurrences(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
