@@ -1,10 +1,11 @@
 """Line deduplication: drop lines that repeat an earlier line up to one word.
 
-Lines are compared by their lower-cased words.  Two lines match if one word put
-in, left out or replaced turns one into the other; with at least five words a
-line, matching lines share four fifths of their wording or more.
+Lines are compared by their lower-cased words.  Lines with the same words match,
+however short they are.  Lines of five words or more also match if one word put
+in, left out or replaced turns one into the other; they then share four fifths of
+their wording or more.
 
-Matches are found by deletion neighbourhoods: every line is keyed by itself and
+Matches that differ by a word are found by deletion neighbourhoods: every line is keyed by itself and
 by each variant with one word left out, and lines that share a key are matched
 without comparing all pairs:
 
@@ -97,9 +98,10 @@ def _lines(docs: DataFrame, min_words: int, id_col: str, text_col: str) -> DataF
         for key, doc_id, text in read:
             for place, line in enumerate((text or b"").lower().split(b"\n")):
                 words = line.split()
-                if len(words) >= min_words:
+                if words:
                     flat = b" ".join(words)
-                    yield key, doc_id, place, _hash(flat), half_keys(words), flat
+                    halves = half_keys(words) if len(words) >= min_words else []
+                    yield key, doc_id, place, _hash(flat), halves, flat
 
     return map_rows(docs.select(_row_key(id_col, text_col), F.col(id_col).cast("long"),
                                 F.col(text_col).cast("binary")), rows,
@@ -195,8 +197,9 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
 
     Of matching lines the earliest stays, in order of document id (null first)
     and place in the text; a line also goes if the earlier line it matches is
-    itself dropped.  Lines under ``min_words`` words always stay, as headings and
-    single words recur in unrelated texts.  Null texts stay null with 0 lines.
+    itself dropped.  Lines under ``min_words`` words match only lines with the same
+    words, as one word is much of their wording.  Blank lines always stay.  Null
+    texts stay null with 0 lines.
     Rows equal in id and text count as one row and keep the same lines."""
     with saved_for_now(_lines(docs, min_words, id_col, text_col), "lines") as every_line:
         lines = _lines_with_company(every_line)

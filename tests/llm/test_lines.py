@@ -37,17 +37,18 @@ def test_variants_are_hashes_of_the_shortened_lines():
 
 
 def expected(texts, min_words=5):
-    seen, out = [], []
+    seen, whole, out = [], set(), []
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
             words = line.lower().split()
+            copy = bool(words) and tuple(words) in whole
+            whole.add(tuple(words))
             if len(words) >= min_words:
-                copy = any(edit_distance(words, s) <= 1 for s in seen)
+                copy = copy or any(edit_distance(words, s) <= 1 for s in seen)
                 seen.append(words)
-                if copy:
-                    continue
-            kept.append(line)
+            if not copy:
+                kept.append(line)
         out.append(None if text is None else "\n".join(kept))
     return out
 
@@ -70,6 +71,12 @@ def test_removes_what_comparing_all_lines_removes(make_docs):
     assert [r.text for r in sorted(out, key=lambda r: r.doc_id)] == expected(texts)
 
 
+def test_short_lines_go_only_if_all_words_repeat(make_docs):
+    texts = ["Read more\n\nAll rights reserved here\nend", "read  more\n\nall rights reserved there\nEnd", "read\nmore\nend"]
+    out = {r.doc_id: (r.text, r.n_removed_lines) for r in lines.dedup_lines(make_docs(texts)).collect()}
+    assert out == {0: (texts[0], 0), 1: ("\nall rights reserved there", 2), 2: ("read\nmore", 1)}
+
+
 def test_null_ids_repeated_rows_and_no_rows(make_docs):
     line = "one two three four five"
     out = lines.dedup_lines(make_docs([(None, line, None, None), (1, line, "", ""), (1, line, "", "")]))
