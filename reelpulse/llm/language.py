@@ -7,6 +7,12 @@ Four kinds of evidence about a document are combined:
 * its host, by the languages of the host's other documents;
 * its address suffix, which stands in for hosts with few documents.
 
+A text may also be in none of the learned languages, or in no language at all.
+That hypothesis competes with the languages: its character model is broad, with
+half its weight on the corpus's characters in any order and half on any bytes.
+Texts in every language hold some names, numbers and keys, so each language's model
+takes a part of its triples from the broad one.
+
 Host counts are smoothed toward their suffix and suffix counts toward the whole
 corpus, so a host with one document says little and a large one says much.
 """
@@ -24,6 +30,7 @@ from reelpulse.llm.tables import documents, map_rows, save
 from reelpulse.sources.tables import read_table
 
 BUCKETS = 8192
+_FACTORS = 31_337, 7_919, 101  # of a triple's characters in its bucket
 
 
 def language_code(declared: Column) -> Column:
@@ -38,23 +45,37 @@ def address_suffix(host: Column) -> Column:
 def triples(text: bytes | None) -> np.ndarray:
     """Counts of hashed character triples."""
     codes = np.frombuffer((text or b"").lower(), np.uint8).astype(np.int64)
-    keys = (codes[:-2] * 31_337 + codes[1:-1] * 7_919 + codes[2:] * 101) % BUCKETS
+    first, second, third = _FACTORS
+    keys = (codes[:-2] * first + codes[1:-1] * second + codes[2:] * third) % BUCKETS
     return np.bincount(keys, minlength=BUCKETS)
 
 
+def any_order(characters: np.ndarray) -> np.ndarray:
+    """Share of each bucket if characters with these counts follow each other at random.
+
+    A bucket is a sum modulo ``BUCKETS``, so the shares are a circular convolution."""
+    spectrum = np.ones(BUCKETS // 2 + 1, complex)
+    for factor in _FACTORS:
+        places = np.arange(256) * factor % BUCKETS
+        spectrum *= np.fft.rfft(np.bincount(places, characters / characters.sum(), BUCKETS))
+    return np.maximum(np.fft.irfft(spectrum, BUCKETS), 0)
+
+
 class TextModel(NamedTuple):
     languages: list[str]
-    shares: np.ndarray  # log share of each bucket, by language
+    shares: np.ndarray  # log share of each bucket, by language; the last row is for none of them
 
 
-def train_text(labelled: DataFrame, min_documents: int = 5) -> TextModel:
-    """Fit on every row of (language, text) whose language has ``min_documents``."""
+def train_text(labelled: DataFrame, min_documents: int = 5, foreign: float = 0.3) -> TextModel:
+    """Fit on every row of (language, text) whose language has ``min_documents``.
+    ``foreign`` is the part of a text that may be in no language."""
     def rows(read: Iterator[tuple]) -> Iterator[tuple]:
         counts: dict[str, np.ndarray] = {}
         for language, text in read:
             if language not in counts:
-                counts[language] = np.zeros(BUCKETS + 1, np.int64)
-            counts[language][:-1] += triples(text)
+                counts[language] = np.zeros(BUCKETS + 257, np.int64)
+            counts[language][:BUCKETS] += triples(text)
+            counts[language][BUCKETS:-1] += np.bincount(np.frombuffer((text or b"").lower(), np.uint8), minlength=256)
             counts[language][-1] += 1
         for language, found in counts.items():
             for bucket in np.flatnonzero(found).tolist():
@@ -63,10 +84,14 @@ def train_text(labelled: DataFrame, min_documents: int = 5) -> TextModel:
     totals: dict[str, np.ndarray] = {}
     counted = map_rows(labelled, rows, "language string, bucket int, n long")
     for language, bucket, n in counted.groupBy("language", "bucket").agg(F.sum("n")).collect():
-        totals.setdefault(language, np.zeros(BUCKETS + 1))[bucket] = n
+        totals.setdefault(language, np.zeros(BUCKETS + 257))[bucket] = n
     languages = sorted(k for k, v in totals.items() if v[-1] >= min_documents)
-    table = np.array([totals[k][:-1] + 0.5 for k in languages]).reshape(len(languages), BUCKETS)
-    return TextModel(languages, np.log(table / table.sum(axis=1, keepdims=True)))
+    characters = sum((v[BUCKETS:-1] for v in totals.values()), np.full(256, 1e-3))
+    broad = (any_order(characters) + 1 / BUCKETS) / 2
+    # Languages with little text stay close to the broad model, which then cannot beat them.
+    table = np.array([*[totals[k][:BUCKETS] + broad * BUCKETS / 2 for k in languages], broad])
+    shares = table / table.sum(axis=1, keepdims=True)
+    return TextModel(languages, np.log((1 - foreign) * shares + foreign * broad))
 
 
 def _normalised(logs: np.ndarray) -> np.ndarray:
@@ -80,7 +105,8 @@ def identify(docs: DataFrame, declared: Column, host: Column, min_probability: f
     """One row per input row: doc_id, row_key, language, probability and kept.
 
     ``row_key`` is a hash of id and text.  A document is kept if one language has
-    ``min_probability``.  Texts under three bytes, null ones included, say
+    ``min_probability``.  If it is likelier in none of the learned languages than in
+    the best of them, language is null and probability is that of none.  Texts under three bytes, null ones included, say
     nothing: they get the language of their other evidence, but are not kept.
     A null declaration or host is no evidence.  Triples depend on each other, so a
     text counts for at most ``text_weight`` of them.  If no language is declared
@@ -89,8 +115,8 @@ def identify(docs: DataFrame, declared: Column, host: Column, min_probability: f
                           language_code(declared).alias("declared"), F.lower(host).alias("host"),
                           address_suffix(host).alias("suffix"), F.col(text_col).cast("binary").alias("body"))
     model = train_text(rows_in.where("declared is not null").select("declared", "body"))
-    size = len(model.languages)
-    if not size:
+    size = len(model.shares)
+    if not model.languages:
         return rows_in.select("doc_id", "row_key", F.lit(None).cast("string").alias("language"),
                               F.lit(0.0).alias("probability"), F.lit(False).alias("kept"))
 
@@ -123,9 +149,11 @@ def identify(docs: DataFrame, declared: Column, host: Column, min_probability: f
                     seen = np.maximum(np.array(others) - own, 0)
                     prior = (seen + smoothing * prior) / (seen.sum() + smoothing)
             shares = _normalised(np.array(logs) + np.log(prior) + tags.get(tag, 0.0))
-            best = int(shares.argmax())
-            yield (doc_id, key, model.languages[best], float(shares[best]),
-                   bool(n > 0 and shares[best] >= min_probability))
+            # A text that says nothing cannot speak against every language.
+            best = int(shares.argmax() if n else shares[:-1].argmax())
+            language = model.languages[best] if best < size - 1 else None
+            yield (doc_id, key, language, float(shares[best]),
+                   bool(n > 0 and language and shares[best] >= min_probability))
 
     joined = scored.join(hosts, "host", "left").join(suffixes, "suffix", "left")
     return map_rows(joined.select("row_key", "doc_id", "declared", "n", "logs", "p", "host_p", "suffix_p"),

@@ -29,6 +29,21 @@ def test_text_host_and_declaration_are_weighed(make_docs):
     assert not rows[1100].kept and not rows[1101].kept and rows[None].language == "de"
 
 
+def test_noise_and_unknown_languages_are_rejected(make_docs):
+    rng = random.Random(3)
+    docs = [(i, prose(rng, code, 40), code, "site") for i, code in enumerate(["en", "de"] * 200)]
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # Made up for the test: texts in no language, and in one that too few documents declare.
+    noise = ["".join(rng.choices(pool, k=300)) for pool in (
+        letters + " ", letters + letters.upper() + "0123456789", "!#$%&*+-/<=>?@^_|~", [chr(c) for c in range(0x4E00, 0x5E00)],
+        [chr(c) for c in range(0x430, 0x450)])]
+    docs += [(1000 + i, text, "en", "site") for i, text in enumerate(noise)]
+    docs += [(2000 + i, prose(rng, "fr", 40), "fr", "site") for i in range(4)]
+    rows = {r.doc_id: r for r in language.identify(make_docs(docs), F.col("lang"), F.col("source")).collect()}
+    assert all(rows[i].kept and rows[i].language == docs[i][2] for i in range(400))
+    assert [(i, rows[i].language) for i in rows if i >= 1000 and (rows[i].kept or rows[i].language)] == []
+
+
 def test_nothing_declared_and_no_rows(make_docs):
     rows = language.identify(make_docs([(1, "text", None, None)]), F.col("lang"), F.col("source")).collect()
     assert [(r.language, r.kept) for r in rows] == [(None, False)]
