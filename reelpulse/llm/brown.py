@@ -1,14 +1,15 @@
 """Language-model scores from Brown class-based n-grams.
 
-Frequent words are put into classes by exchange clustering: each word moves to
+The most frequent words seed the classes by exchange clustering: each word moves to
 the class that makes the training text likeliest under a model in which a class
-follows a class, and a class emits a word.  All other words share one class.  A
-text's probability is the product, over its words and its end, of the smoothed
+follows a class, and a class emits a word.  Sweeps over the text then put every
+other word into the class that suits the classes of its neighbours.  A text's
+probability is the product, over its words and its end, of the smoothed
 class transition and the word's share of its class.
 
-Word counts cover the whole training text and stay a distributed table.  Tasks
-hold only the counts of ``common_words`` words, which cover most of a text; the
-other words are joined with the table.
+Counts and classes cover all words of the training text and stay a distributed
+table.  Tasks hold only those of ``common_words`` words, which cover most of a text;
+the other words are joined with the table.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,26 +47,130 @@ def count_words(texts: DataFrame, held: int = 200_000) -> DataFrame:
     return map_rows(texts, rows, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, symbols: dict[bytes, int]) -> np.ndarray:
-    """Counts of symbol pairs; words that are no symbols count as symbol 0.  The
-    result has one cell per pair of symbols, whatever the size of the corpus."""
-    size = max(symbols.values()) + 1
+def encode(docs: DataFrame, common: dict[bytes, int], id_col: str = "doc_id",
+           text_col: str = "text") -> DataFrame:
+    """Texts as codes of their words.  A word that is not in ``common`` gets a code
+    behind those, by its place in the text's list of ``rare`` words."""
+    held = docs.sparkSession.sparkContext.broadcast(common)
 
+    def rows(read: Iterator[tuple]) -> Iterator[tuple]:
+        common = held.value
+        for row, doc_id, text in read:
+            words = tokens(text)
+            codes = [common.get(w, -1) for w in words]
+            rare: dict[bytes, int] = {}
+            if -1 in codes:
+                codes = [len(common) + rare.setdefault(w, len(rare)) if c < 0 else c
+                         for w, c in zip(words, codes)]
+            yield row, doc_id, np.array(codes, np.int32).tobytes(), [*rare]
+
+    return save(map_rows(
+        docs.select(F.monotonically_increasing_id(), F.col(id_col).cast("long"), F.col(text_col).cast("binary")),
+        rows, "row long, doc_id long, codes binary, rare array<binary>", out_rows=2000), "encoded")
+
+
+def with_rare_words(encoded: DataFrame, words: DataFrame | None) -> DataFrame:
+    """``encoded`` with places, counts and classes of the rare words that are in ``words``."""
+    if words is None:
+        return encoded.select("*", *[F.array().cast("array<long>").alias(c) for c in ("places", "counts", "classes")])
+    found = (encoded.select("row", F.posexplode("rare").alias("place", "word")).join(words, "word")
+             .groupBy("row").agg(F.collect_list(F.struct("place", "n", "own")).alias("found")))
+    return encoded.join(found, "row", "left").select(
+        *[encoded[c] for c in encoded.columns], F.col("found.place").alias("places"),
+        F.col("found.n").alias("counts"), F.col("found.own").alias("classes"))
+
+
+def _lookup(common: np.ndarray, n_rare: int, places: list[int] | None, values: list[int] | None) -> np.ndarray:
+    """A value for each code of a text; 0 for rare words without one."""
+    rare = np.zeros(n_rare, common.dtype)
+    if places:
+        rare[places] = values
+    return np.concatenate([common, rare])
+
+
+def count_pairs(texts: DataFrame, own: np.ndarray, size: int) -> np.ndarray:
+    """Counts of pairs of neighbouring classes, from the result of ``with_rare_words``.
+    ``own`` has the classes of common words.  The result has one cell per pair of
+    classes, whatever the size of the corpus."""
     def rows(read: Iterator[tuple]) -> Iterator[tuple]:
         counts = np.zeros(size * size, np.int64)
-        for (text,) in read:
-            ids = np.array([symbols[END], *[symbols.get(w, 0) for w in tokens(text)]])
-            np.add.at(counts, ids[:-1] * size + ids[1:], 1)
+        for codes, rare, places, classes in read:
+            ids = _lookup(own, len(rare), places, classes)[np.frombuffer(codes, np.int32)]
+            np.add.at(counts, np.concatenate([own[:1], ids[:-1]]) * size + ids, 1)
         for pair in np.flatnonzero(counts).tolist():
             yield pair, int(counts[pair])
 
     total = np.zeros(size * size)
-    pairs = map_rows(texts, rows, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    for pair, n in pairs.collect():
+    pairs = map_rows(texts.select("codes", "rare", "places", "classes"), rows, "pair int, n long")
+    for pair, n in pairs.groupBy("pair").agg(F.sum("n")).collect():
         total[pair] = n
     return total.reshape(size, size)
 
 
+def assign(texts: DataFrame, common: dict[bytes, int], own: np.ndarray, pairs: np.ndarray,
+           held_tokens: int = 1_000_000) -> DataFrame:
+    """(word, code, n, own) for every word of the texts but their end: the class that
+    makes the word's neighbours likeliest.  ``code`` is null for rare words."""
+    groups = len(pairs)
+    held = texts.sparkSession.sparkContext.broadcast(([*common], own))
+    sizes = np.log(pairs.sum(axis=0) + groups)
+    # By class before (first half) or behind the word, and by class of the word.
+    gains = np.concatenate([np.log(pairs + 1) - sizes, np.log(pairs.T + 1) - sizes])[:, 2:]
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, own = held.value
+        rare_ids: dict[bytes, int] = {}
+        parts: list[np.ndarray] = []
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            keys, n = np.unique(np.concatenate(parts), return_counts=True)
+            words, slots = np.divmod(keys, 2 * groups)
+            starts = np.flatnonzero(np.diff(words, prepend=-1))
+            ids, edges = words[starts], pa.array([*starts.tolist(), len(words)], pa.int32())
+            every = [*names, *rare_ids]
+            found = pa.RecordBatch.from_arrays([
+                pa.array([every[i] for i in ids.tolist()], pa.binary()),
+                pa.array(ids.astype(np.int32), mask=ids >= len(names)),
+                pa.ListArray.from_arrays(edges, pa.array(slots.astype(np.int32))),
+                pa.ListArray.from_arrays(edges, pa.array(n.astype(np.int32)))], ["word", "code", "slots", "n"])
+            for start in range(0, found.num_rows, 20_000):
+                yield found.slice(start, 20_000)
+
+        size = 0
+        for batch in batches:
+            for codes, rare, places, classes in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                codes = np.frombuffer(codes, np.int32)
+                around = np.concatenate([own[:1], _lookup(own, len(rare), places, classes)[codes]])
+                ids = codes[:-1].astype(np.int64)
+                if rare:
+                    new = np.array([len(names) + rare_ids.setdefault(w, len(rare_ids)) for w in rare])
+                    is_rare = ids >= len(names)
+                    ids[is_rare] = new[ids[is_rare] - len(names)]
+                parts += [ids * 2 * groups + around[:-2], ids * 2 * groups + groups + around[2:]]
+                size += len(ids)
+                if size > held_tokens:
+                    yield from counted()
+                    rare_ids, parts, size = {}, [], 0
+        if size:
+            yield from counted()
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, code, slots, n = batch.columns
+            rows = np.repeat(np.arange(len(word)), slots.value_lengths().to_numpy(zero_copy_only=False))
+            seen = np.bincount(rows * 2 * groups + slots.flatten().to_numpy(), n.flatten().to_numpy(),
+                               len(word) * 2 * groups).reshape(-1, 2 * groups)
+            yield pa.RecordBatch.from_arrays(
+                [word, code, pa.array(seen[:, :groups].sum(axis=1).astype(np.int64)),
+                 pa.array(2 + (seen @ gains).argmax(axis=1))], ["word", "code", "n", "own"])
+
+    found = (texts.select("codes", "rare", "places", "classes")
+             .mapInArrow(neighbours, "word binary, code int, slots array<int>, n array<int>")
+             .groupBy("word").agg(F.min("code").alias("code"), F.flatten(F.collect_list("slots")).alias("slots"),
+                                  F.flatten(F.collect_list("n")).alias("n")))
+    return save(found.mapInArrow(best, "word binary, code int, n long, own long"), "word-classes")
+
+
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -109,83 +214,80 @@ def exchange(pairs: np.ndarray, fixed: int, classes: int, sweeps: int = 10) -> n
 
 
 class Model(NamedTuple):
-    """``common`` maps a word to (class, log10 of count + 1, log10 share of its
-    class); ``transitions`` is log10 by class.  ``rare_total`` is the log10 size of
-    class 0, ``all_total`` that of the whole vocabulary, both smoothed."""
-
-    common: dict[bytes, tuple[int, float, float]]
-    transitions: list[list[float]]
-    rare_total: float
+    """``common`` maps frequent words to codes; ``counts`` and ``own`` have their counts
+    and classes by code.  ``rare`` is a table (word, n, own) of all other training
+    words.  ``transitions`` is log10 by class, ``sizes`` has the tokens of each class,
+    and ``all_total`` is the log10 size of the vocabulary, smoothed."""
+
+    common: dict[bytes, int]
+    counts: np.ndarray
+    own: np.ndarray
+    rare: DataFrame
+    transitions: np.ndarray
+    sizes: np.ndarray
     all_total: float
     train_tokens: int
 
 
 def train(texts: DataFrame, counts: DataFrame, clustered_words: int = 500, classes: int = 24,
-          common_words: int = 50_000) -> Model:
-    """Fit classes on the ``clustered_words`` most frequent words."""
-    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+          common_words: int = 50_000, sweeps: int = 2) -> Model:
+    """Seed classes with the ``clustered_words`` most frequent words of a binary column,
+    then give every other word its class in ``sweeps`` over the texts."""
+    n_tokens, n_words, n_ends = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
+        F.coalesce(F.sum(F.when(F.col("word") == F.lit(END), F.col("n"))), F.lit(0))).first()
     top = [(bytes(w), n) for w, n in counts.where(F.col("word") != F.lit(END)).orderBy(
         F.desc("n"), "word").limit(common_words).collect()]
-    clustered = dict(top[:clustered_words])
-    symbols = {END: 1} | {w: i for i, w in enumerate(clustered, 2)}
-    pairs = count_pairs(texts, symbols)
-    own = exchange(pairs, 2, classes)
-    member = np.eye(2 + classes)[own]
-    table = member.T @ pairs @ member + 1
-    sizes = (pairs.sum(axis=0) @ member).tolist()
-    common = {w: (int(own[symbols[w]]), math.log10(n + 1), math.log10(n / sizes[own[symbols[w]]]))
-              for w, n in clustered.items()}
-    rare_tokens, rare_words = sizes[0], max(n_words - len(clustered) - 1, 0)
-    rare_total = math.log10(rare_tokens + rare_words + 1)
-    for word, n in islice(top, clustered_words, None):
-        common[word] = 0, math.log10(n + 1), math.log10(n + 1) - rare_total
-    common[END] = 1, math.log10(sizes[1] + 1), 0.0
-    return Model(common, np.log10(table / table.sum(axis=1, keepdims=True)).tolist(), rare_total,
+    common = {END: 0} | {w: i for i, (w, _) in enumerate(top, 1)}
+    seeds = min(clustered_words, len(top)) + 1
+    encoded = encode(texts.select(F.lit(None).alias("doc_id"), F.col(texts.columns[0]).alias("text")), common)
+    current, rare = with_rare_words(encoded, None), None
+    symbols = np.zeros(len(common), np.int64)
+    symbols[:seeds] = np.arange(1, seeds + 1)
+    own = exchange(count_pairs(current, symbols, seeds + 1), 2, classes)[symbols]
+    pairs = count_pairs(current, own, 2 + classes)
+    for sweep in range(sweeps):
+        words = assign(current, common, own, pairs)
+        own = own.copy()
+        for code, group in words.where("code is not null").select("code", "own").collect():
+            if code >= seeds:
+                own[code] = group
+        rare = words.where("code is null").select("word", "n", "own")
+        current = with_rare_words(encoded, rare)
+        if sweep < sweeps - 1:
+            current = save(current, "classed")
+        pairs = count_pairs(current, own, 2 + classes)
+    # Only words that are not in the training text are left in class 0.
+    sizes = pairs.sum(axis=0)
+    pairs[0] = sizes
+    table = pairs + 1
+    return Model(common, np.array([n_ends, *[n for _, n in top]], float), own, rare,
+                 np.log10(table / table.sum(axis=1, keepdims=True)), sizes,
                  math.log10(n_tokens + n_words + 1), int(n_tokens))
 
 
-def score(docs: DataFrame, counts: DataFrame, model: Model, id_col: str = "doc_id",
-          text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_tokens, n_known, base_score (add-one
     unigrams), score and perplexity.  Null texts count as empty: they have only
-    their end.  Rows that are equal get equal scores."""
-    held = docs.sparkSession.sparkContext.broadcast(model)
+    their end."""
+    held = docs.sparkSession.sparkContext.broadcast(
+        (model.counts, model.own, model.transitions, np.maximum(model.sizes, 1), model.all_total))
 
     def rows(read: Iterator[tuple]) -> Iterator[tuple]:
-        common, transitions, rare_total, all_total, _ = held.value
-        for key, doc_id, text in read:
-            words = tokens(text)
-            base, total, last, rare = -all_total * len(words), 0.0, 1, []
-            for word in words:
-                known = common.get(word)
-                if known is None:
-                    rare.append(word)
-                    total += transitions[last][0] - rare_total
-                    last = 0
-                else:
-                    own, count, share = known
-                    base += count
-                    total += transitions[last][own] + share
-                    last = own
-            found = Counter(rare)
-            yield key, doc_id, len(words), len(words) - len(rare), base, total, [*found], [*found.values()]
-
-    scored = save(map_rows(
-        docs.select(F.xxhash64(id_col, text_col), F.col(id_col).cast("long"), F.col(text_col).cast("binary")),
-        rows, "row_key long, doc_id long, n_tokens long, n_common long, base double, total double, "
-        "rare array<binary>, times array<int>", out_rows=2000), "scored")
-    rare = (scored.dropDuplicates(["row_key"])
-            .select("row_key", F.explode(F.arrays_zip("rare", "times")).alias("w"))
-            .select("row_key", F.col("w.rare").alias("word"), F.col("w.times").alias("times")))
-    joined = (rare.join(counts, "word").groupBy("row_key")
-              .agg(F.sum("times").alias("rare_known"),
-                   F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_log")))
-    extra = F.coalesce("rare_log", F.lit(0.0))
-    return (scored.drop("rare", "times").join(joined, "row_key", "left")
-            .select("doc_id", "n_tokens",
-                    (F.col("n_common") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-                    (F.col("base") + extra).alias("base_score"), (F.col("total") + extra).alias("score"))
-            .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))))
+        common_counts, common_own, transitions, sizes, all_total = held.value
+        for doc_id, codes, rare, places, counts, classes in read:
+            codes = np.frombuffer(codes, np.int32)
+            n = _lookup(common_counts, len(rare), places, counts)[codes]
+            own = _lookup(common_own, len(rare), places, classes)[codes]
+            base = float(np.log10(n + 1).sum()) - all_total * len(codes)
+            # All words that training did not see are one word, the only one of its class.
+            shares = np.log10(np.where(own > 0, np.maximum(n, 1) / sizes[own], 1))
+            total = float(transitions[np.concatenate([[1], own[:-1]]), own].sum() + shares.sum())
+            yield doc_id, len(codes), int((n > 0).sum()), base, total, 10 ** (-total / len(codes))
+
+    known = with_rare_words(encode(docs, model.common, id_col, text_col), model.rare)
+    return map_rows(known.select("doc_id", "codes", "rare", "places", "counts", "classes"), rows,
+                    "doc_id long, n_tokens long, n_known long, base_score double, score double, perplexity double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -199,6 +301,6 @@ def run_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame
     texts = docs.where(~held_out(F.col("doc_id"))).select(F.col("text").cast("binary"))
     counts = save(count_words(texts), "word-counts")
     model = train(texts, counts)
-    return score(docs, counts, model).select(
+    return score(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")

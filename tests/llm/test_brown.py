@@ -9,6 +9,26 @@ from pyspark.sql import functions as F
 from reelpulse.llm import brown
 
 
+def classes(model):
+    return ({w: int(model.own[i]) for w, i in model.common.items()}
+            | {bytes(r.word): r.own for r in model.rare.collect()})
+
+
+def test_every_training_word_gets_the_class_of_its_kind(make_docs):
+    rng = random.Random(4)
+    kinds = [[f"{kind}{i}" for i in range(200)] for kind in "sv"]
+    weights = [50] * 5 + [1] * 195
+    texts = make_docs([" ".join(rng.choices(kinds[i % 2], weights)[0] for i in range(40)) for _ in range(300)])
+    texts = texts.select(F.col("text").cast("binary"))
+    model = brown.train(texts, brown.count_words(texts), clustered_words=10, classes=2, common_words=30)
+    found = classes(model)
+    assert len(found) > 300 and model.rare.count() > 250
+    for kind in b"sv":
+        own = Counter(c for w, c in found.items() if w[0] == kind)
+        assert own.most_common(1)[0][1] > 0.98 * own.total()
+    assert found[b"s0"] != found[b"v0"]
+
+
 def test_exchange_finds_alternating_classes():
     rng = random.Random(1)
     pairs = np.zeros((14, 14))
@@ -32,7 +52,7 @@ def test_base_scores_match_counting_and_classes_help(make_docs):
     texts = make_docs(train).select(F.col("text").cast("binary"))
     counts = brown.count_words(texts, held=20)
     model = brown.train(texts, counts, clustered_words=50, classes=4, common_words=55)
-    rows = {r.doc_id: r for r in brown.score(make_docs(test), counts, model).collect()}
+    rows = {r.doc_id: r for r in brown.score(make_docs(test), model).collect()}
     c = Counter(w for t in train for w in [*t.split(), None])
     total = sum(c.values()) + len(c) + 1
     for i, t in enumerate(test):
@@ -47,11 +67,11 @@ def test_next_word_chances_sum_to_one(make_docs):
     texts = docs.select(F.col("text").cast("binary"))
     counts = brown.count_words(texts)
     model = brown.train(texts, counts, clustered_words=3, classes=2, common_words=4)
-    rows = brown.score(make_docs(["", "a", "b", "c", "d", "e", "f", "unseen"]), counts, model).collect()
+    rows = brown.score(make_docs(["", "a", "b", "c", "d", "e", "f", "unseen"]), model).collect()
     after = {r.doc_id: r.score for r in rows}
     shares = [10 ** after[0]]
     for i, word in enumerate([b"a", b"b", b"c", b"d", b"e", b"f", b"unseen"], 1):
-        own = model.common.get(word, (0,))[0]
+        own = classes(model).get(word, 0)
         shares.append(10 ** (after[i] - model.transitions[own][1]))
     assert sum(shares) == pytest.approx(1)
 
@@ -60,5 +80,5 @@ def test_no_training_text_and_no_rows(make_docs):
     texts = make_docs([]).select(F.col("text").cast("binary"))
     counts = brown.count_words(texts)
     model = brown.train(texts, counts)
-    assert all(math.isfinite(r.score) for r in brown.score(make_docs(["a b", None]), counts, model).collect())
-    assert brown.score(make_docs([]), counts, model).count() == 0
+    assert all(math.isfinite(r.score) for r in brown.score(make_docs(["a b", None]), model).collect())
+    assert brown.score(make_docs([]), model).count() == 0
