@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelpulse.session import scratch_path
 from reelpulse.sources.tables import read_table
@@ -78,3 +79,21 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]],
             yield pack(held)
 
     return df.mapInArrow(run, schema)
+
+
+def join_found(rows: DataFrame, found: DataFrame, key: str, n: str, deal_by: str) -> DataFrame:
+    """Left join of ``rows`` to ``found``, which has one row per key.
+
+    ``n`` is a column of ``found`` that says how many rows have the key.  Keys with over
+    a thousandth of all rows are under a thousand, so what was found for them is broadcast.
+    Their rows, and those without a key, are dealt over all tasks by ``deal_by``."""
+    columns = [c for c in found.columns if c != key]
+    common = F.col(n) * 1000 > found.agg(F.sum(n)).scalar()
+    few = found.where(common).select(key, F.struct(*columns).alias("_few"))
+    rest = found.where(~common).select(key, F.lit(0).alias("_deal"), F.struct(*columns).alias("_rest"))
+    alone = F.col("_few").isNotNull() | F.col(key).isNull()
+    dealt = rows.join(F.broadcast(few), key, "left").withColumn(
+        "_deal", F.when(alone, F.pmod(F.xxhash64(deal_by), F.lit(100_000)) + 1).otherwise(0).cast("int"))
+    either = F.coalesce("_few", "_rest")
+    return dealt.join(rest, [key, "_deal"], "left").select(
+        *rows.columns, *[either[c].alias(c) for c in columns])
