@@ -7,29 +7,17 @@ partial per micro-batch.
 * Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``,
   ``hll_union_agg``).  With lgConfigK = 12 the relative standard error is
   about 1.6%; small sets are held exactly.
-* Heavy hitters use the Misra-Gries summary with k counters, merged as in
-  Agarwal et al., *Mergeable Summaries* (PODS 2012): add counters, subtract
-  the (k+1)-th largest, drop the non-positive.  Every estimate is within
-  M / (k + 1) below the true count, M being the total count.
+* Heavy hitters use Spark's frequent-items sketches (``approx_top_k_accumulate``).
 * Quantiles of a low-cardinality value (ratings are half steps) are read
   exactly off a per-group histogram of (value, count) pairs.
 """
 
 from __future__ import annotations
 
-import sys
-
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Functions of this module run in Python workers; ship them by value so that
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HLL_LG_K = 12
 
@@ -43,73 +31,20 @@ def merged_estimate(sketch: str | Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch)).cast("double")
 
 
-# --- Misra-Gries --------------------------------------------------------------------------
-
-SUMMARY = T.StructType([T.StructField("item", T.StringType()),
-                        T.StructField("count", T.LongType())])
-
-
-def counters_for(error: float) -> int:
-    """Counters needed so that every estimate is within ``error`` * M."""
-    return max(1, math.ceil(1.0 / error) - 1)
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _partition_summary(column: str, k: int):
-    def summarize(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[column].dropna()
-            total += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            counts = _reduce(counts, k)
-        out = pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
-        # The partition's total count travels as the row with a null item.
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [total]})], ignore_index=True)
-    return summarize
-
-
-def heavy_hitter_summary(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Per-partition Misra-Gries summaries (item, count) plus one total row per
-    partition (null item).  At most k + 1 rows leave each partition."""
-    return df.select(column).mapInPandas(_partition_summary(column, k), SUMMARY)
-
-
-def merge_summaries(summaries: DataFrame, k: int) -> DataFrame:
-    """Merge (item, count) summaries into one of at most k counters, in the same
-    shape: the total count stays as the row with a null item.
-
-    Counters are summed per item by a distributed aggregation; the (k+1)-th
-    largest sum is found with a distributed top-(k+1), so only k+1 rows are
-    ever ranked in one place."""
-    summed = summaries.groupBy("item").agg(F.sum("count").alias("c"))
-    total = summed.where(F.col("item").isNull()).select("item", F.col("c").alias("count"))
-    order = [F.desc("c"), F.asc("item")]
-    top = summed.where(F.col("item").isNotNull()).orderBy(*order).limit(k + 1)
-    few = Window.partitionBy(F.lit(0))
-    ranked = top.withColumn("r", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
-    cut = F.coalesce(F.max(F.when(F.col("r") == k + 1, F.col("c"))).over(few), F.lit(0))
-    reduced = ranked.select("item", (F.col("c") - cut).alias("count")).where(F.col("count") > 0)
-    return reduced.unionByName(total).select("item", F.col("count").cast("long").alias("count"))
-
-
-def heavy_hitters(summary: DataFrame, share: float, error: float) -> DataFrame:
-    """Items whose estimate exceeds (share - error) * M: all items above share * M
-    are kept and, when error <= share / 2, none at or below share / 2 * M."""
-    everything = Window.partitionBy(F.lit(0))
-    with_total = summary.withColumn(
-        "total", F.max(F.when(F.col("item").isNull(), F.col("count"))).over(everything))
-    return (with_total.where(F.col("item").isNotNull()
-                             & (F.col("count") > (F.lit(share) - F.lit(error)) * F.col("total")))
-            .select(F.col("item").alias("tag"), F.col("count").cast("double").alias("est_mentions")))
+def frequent_sketch(col: str | Column, items: int) -> Column:
+    """Aggregate: summary of the most frequent values, in room for ``items`` of them."""
+    return F.call_function("approx_top_k_accumulate", F.col(col) if isinstance(col, str) else col, F.lit(items))
+
+
+def frequent_items(sketch: str, k: int) -> Column:
+    """The ``k`` most frequent values of a summary, as an array of (item, count)."""
+    return F.call_function("approx_top_k_estimate", F.col(sketch), F.lit(k))
+
+
+def items_for(error: float) -> int:
+    """Room that a summary needs to be off by at most ``error`` of all rows: it may err by 3.5
+    rows in as many as it has places, of which it fills three quarters."""
+    return math.ceil(3.5 / error)
 
 
 # --- quantiles from a histogram -------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,22 +41,23 @@ def tag_mentions(messages: DataFrame) -> DataFrame:
     return po.post_tags(messages, keep=[]).select(F.explode("tags").alias("tag"))
 
 
-def heavy_hitter_partial(messages: DataFrame, error: float = 0.005) -> DataFrame:
-    """Bounded Misra-Gries summary of the tag mentions of ``messages``:
-    (item, count) rows, the total mention count as the row with a null item."""
-    k = sk.counters_for(error)
-    return sk.merge_summaries(sk.heavy_hitter_summary(tag_mentions(messages), "tag", k), k)
+def tag_frequencies(messages: DataFrame, error: float = 0.005) -> DataFrame:
+    """One row: how many tag mentions there are, and a summary of the most frequent tags."""
+    return tag_mentions(messages).groupBy(F.lit("tags").alias("of")).agg(
+        F.count(F.lit(1)).alias("mentions"), sk.frequent_sketch("tag", sk.items_for(error)).alias("summary"))
 
 
-def heavy_hitters_from_partials(partials: DataFrame, share: float = 0.01,
-                                error: float = 0.005) -> DataFrame:
-    return sk.heavy_hitters(sk.merge_summaries(partials, sk.counters_for(error)), share, error)
+def heavy_hitters(frequencies: DataFrame, share: float = 0.01) -> DataFrame:
+    """Tags with an estimate above three quarters of ``share`` of all mentions: all that hold
+    ``share`` and, if the summary errs by a quarter of it at most, none with half of it."""
+    top = frequencies.select("mentions", F.explode(sk.frequent_items("summary", math.ceil(2 / share))).alias("t"))
+    return top.where(F.col("t.count") > 0.75 * share * F.col("mentions")).select(
+        F.col("t.item").alias("tag"), F.col("t.count").cast("double").alias("est_mentions"))
 
 
-def approx_heavy_hitter_tags(messages: DataFrame, share: float = 0.01,
-                             error: float = 0.005) -> DataFrame:
-    """Tags above ``share`` of all mentions, each estimate within ``error`` * M."""
-    return sk.heavy_hitters(heavy_hitter_partial(messages, error), share, error)
+def approx_heavy_hitter_tags(messages: DataFrame, share: float = 0.01, error: float = 0.0025) -> DataFrame:
+    """Tags above ``share`` of all mentions, each estimate within ``error`` of all mentions."""
+    return heavy_hitters(tag_frequencies(messages, error), share)
 
 
 def run_approx_distinct_raters_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelpulse.session import scratch_path
 from reelpulse.sources import tables
 from reelpulse.streaming import jobs as sj
+from reelpulse.streaming import live
+from reelpulse.streaming import totals as tt
 from reelpulse.streaming.sources import table_stream
 
 
@@ -23,48 +25,46 @@ def _controls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_stream(spark, tables_dir, tables.CONTROLS)
 
 
-def _partial_job(spark: SparkSession, tables_dir: str, job: sj.Partial,
-                 table: str = tables.POSTS) -> DataFrame:
+def _totals(spark: SparkSession, tables_dir: str, job: tt.Totals, table: str = tables.POSTS) -> DataFrame:
     root = scratch_path(spark, job.name)
-    stream = table_stream(spark, tables_dir, table, schema=job.source_schema)
-    sj.run_partials(stream, root, [job])
-    return sj.read_windows(spark, root, job) if job.window else sj.read_partials(spark, root, job)
+    tt.run_totals(table_stream(spark, tables_dir, table, schema=job.source_schema), root, job)
+    return tt.read_totals(spark, root, job)
 
 
 def run_posts_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _partial_job(spark, tables_dir, sj.POSTS_PER_LANGUAGE)
+    return _totals(spark, tables_dir, tt.POSTS_PER_LANGUAGE)
 
 
 def run_posts_per_language_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _partial_job(spark, tables_dir, sj.POSTS_PER_LANGUAGE_TOTAL)
+    return _totals(spark, tables_dir, tt.POSTS_PER_LANGUAGE_TOTAL)
 
 
 def run_tag_mentions_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _partial_job(spark, tables_dir, sj.TAG_MENTIONS_PER_WINDOW)
+    return _totals(spark, tables_dir, tt.TAG_MENTIONS_PER_WINDOW)
 
 
 def run_top_tag_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _partial_job(spark, tables_dir, sj.TOP_TAG_PER_WINDOW)
+    return _totals(spark, tables_dir, tt.TOP_TAG_PER_WINDOW)
 
 
 def run_top_tags_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _partial_job(spark, tables_dir, sj.top_tags_per_window_job(3))
+    return _totals(spark, tables_dir, tt.top_tags_per_window(3))
 
 
 def run_tag_mentions_per_language_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _partial_job(spark, tables_dir, sj.TAG_MENTIONS_PER_LANGUAGE_WINDOW)
+    return _totals(spark, tables_dir, tt.TAG_MENTIONS_PER_LANGUAGE_WINDOW)
 
 
 def run_distinct_tags_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _partial_job(spark, tables_dir, sj.DISTINCT_TAGS_PER_WINDOW)
+    return _totals(spark, tables_dir, tt.DISTINCT_TAGS_PER_WINDOW)
 
 
 def run_language_switch_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _partial_job(spark, tables_dir, sj.LANGUAGE_SWITCH_STATE, tables.CONTROLS)
+    return _totals(spark, tables_dir, tt.LANGUAGE_SWITCH_STATE, tables.CONTROLS)
 
 
 def run_merge_latest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _partial_job(spark, tables_dir, sj.LATEST_RATINGS, tables.RATINGS)
+    return _totals(spark, tables_dir, tt.LATEST_RATINGS, tables.RATINGS)
 
 
 def run_ingest_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,9 +118,17 @@ def run_live_gated_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out").select("post_seq", "language", "tag")
 
 
+def run_live_window_report(spark: SparkSession, tables_dir: str, size: int = 5) -> DataFrame:
+    """A replay arrives within seconds, so its windows are shorter than the job's usual minute."""
+    root = scratch_path(spark, "live_window_report")
+    query = live.report_windows(_posts(spark, tables_dir), root, size=f"{size} seconds")
+    live.stop_when_reported(query, size)
+    return live.read_reports(spark, root)
+
+
 def run_approx_distinct_tags_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _partial_job(spark, tables_dir, sj.APPROX_DISTINCT_TAGS_PER_WINDOW)
+    return _totals(spark, tables_dir, tt.APPROX_DISTINCT_TAGS_PER_WINDOW)
 
 
 def run_approx_heavy_hitter_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _partial_job(spark, tables_dir, sj.heavy_hitter_job())
+    return _totals(spark, tables_dir, tt.heavy_hitter_tags())

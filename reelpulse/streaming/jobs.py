@@ -10,9 +10,6 @@ from __future__ import annotations
 
 import sys
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark import cloudpickle
@@ -24,242 +21,19 @@ from reelpulse.operators import controls as ct
 from reelpulse.operators import posts as po
 from reelpulse.operators.gate import gate
 from reelpulse.plans import posts as ps
-from reelpulse.operators import sketches as sk
-from reelpulse.plans import approx
-from reelpulse.schemas import MESSAGES, POSTS, RATINGS, SWITCH_ENTRIES
+from reelpulse.schemas import MESSAGES, POSTS, SWITCH_ENTRIES
 from reelpulse.sources.tables import spread
-from reelpulse.streaming.runner import (BATCH_ID, batch_folder, read_batches, run_batches,
+from reelpulse.streaming.runner import (BATCH_ID, CHECKPOINT, batch_folder, read_batches, run_batches,
                                         write_batch)
+from reelpulse.streaming.totals import QUARANTINE_OUT
 
 # Functions of this module run in Python workers; ship them by value so that
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CHECKPOINT = "_checkpoint"
-
-
-# --- mergeable partials --------------------------------------------------------------
-
-@dataclass(frozen=True)
-class Partial:
-    """A stream aggregate: ``partial`` reduces one micro-batch, ``merge``
-    turns the partials of all batches into the result.
-
-    ``combine`` adds up partials and keeps their columns; without it they are
-    carried along as they are.  ``window`` names the column of the result that
-    tells windows apart, for jobs that write each window once it is complete;
-    their partials have a ``window_end``."""
-    name: str
-    partial: Callable[[DataFrame], DataFrame]
-    merge: Callable[[DataFrame], DataFrame]
-    source_schema: T.StructType = MESSAGES
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    window: str | None = None
-
-    def schema(self, spark: SparkSession) -> T.StructType:
-        return self.partial(spark.createDataFrame([], self.source_schema)).schema
-
-
-# Batches are stored in groups.  The first batch of a group also stores the
-# combined partials of the group before, so a group holds the job's whole state
-# and no step reads more than two groups, however long the stream has run.
-GROUP = "group"
-GROUP_BATCHES = 50
-
-
-def _group_folder(job: Partial, batch_id: int) -> str:
-    return f"{job.name}/{GROUP}={batch_id // GROUP_BATCHES}"
-
-
-def _state(spark: SparkSession, root: str, job: Partial, batch_id: int) -> DataFrame:
-    """Partials of all batches up to ``batch_id``; none if that is negative."""
-    stored = read_batches(spark, root, _group_folder(job, batch_id), job.schema(spark))
-    return stored.where(F.col(BATCH_ID) <= batch_id).drop(BATCH_ID)
-
-
-def store_partial(batch: DataFrame, root: str, job: Partial, batch_id: int) -> None:
-    """Merge one batch into the job's state; a replay of the batch changes nothing."""
-    rows = job.partial(batch)
-    if batch_id and batch_id % GROUP_BATCHES == 0:
-        rows = rows.unionByName(_state(batch.sparkSession, root, job, batch_id - 1))
-        rows = job.combine(rows) if job.combine else rows
-    write_batch(rows, root, _group_folder(job, batch_id), batch_id)
-
-
-def _finished(job: Partial) -> str:
-    return f"{job.name}_finished"
-
-
-def write_finished(batch: DataFrame, root: str, job: Partial, batch_id: int) -> None:
-    """Write the windows that this batch completes.
-
-    A window is complete once a later window has rows.  If the batch brings late
-    rows for a window that was written before, the window is written anew, and
-    the rows of its newest batch count."""
-    spark = batch.sparkSession
-    now = _state(spark, root, job, batch_id)
-    open_now = now.select(F.max("window_end")).scalar()
-    open_before = _state(spark, root, job, batch_id - 1).select(F.max("window_end")).scalar()
-    touched = (batch.select(F.window("ts", "1 minute").end.alias("window_end")).distinct()
-               .withColumn("touched", F.lit(True)))
-    due = (now.join(touched, "window_end", "left").where(F.col("window_end") < open_now)
-           .where(F.col("touched") | open_before.isNull() | (F.col("window_end") >= open_before)))
-    write_batch(job.merge(due.select(now.columns)), root, _finished(job), batch_id)
-
-
-def run_partials(stream: DataFrame, root: str, jobs: list[Partial],
-                 trigger: dict | None = None) -> None:
-    """Keep the state of ``jobs`` up to date.  Jobs with windows also write each
-    complete window, and set malformed messages aside."""
-    windowed = [job for job in jobs if job.window]
-    shared = len(jobs) > 1 or bool(windowed)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
-        if shared:  # read the source once for all steps
-            batch.persist()
-        try:
-            for job in jobs:
-                store_partial(batch, root, job, batch_id)
-            for job in windowed:
-                write_finished(batch, root, job, batch_id)
-            if windowed:
-                write_batch(po.malformed_messages(batch), root, QUARANTINE_OUT, batch_id)
-        finally:
-            if shared:
-                batch.unpersist()
-    run_batches(stream, handle, f"{root}/{CHECKPOINT}", trigger)
-
-
-def _newest_state(spark: SparkSession, root: str, job: Partial) -> DataFrame:
-    schema = job.schema(spark)
-    grouped = T.StructType([*schema.fields, T.StructField(GROUP, T.LongType())])
-    stored = read_batches(spark, root, job.name, grouped)
-    return stored.where(F.col(GROUP) == stored.select(F.max(GROUP)).scalar()).select(schema.names)
-
-
-def read_partials(spark: SparkSession, root: str, job: Partial) -> DataFrame:
-    """The job's result over everything received so far."""
-    return job.merge(_newest_state(spark, root, job))
-
-
-def read_finished(spark: SparkSession, root: str, job: Partial) -> DataFrame:
-    """Complete windows as last written."""
-    schema = job.merge(spark.createDataFrame([], job.schema(spark))).schema
-    written = read_batches(spark, root, _finished(job), schema)
-    newest = written.groupBy(job.window).agg(F.max(BATCH_ID).alias(BATCH_ID))
-    return written.join(newest, [job.window, BATCH_ID], "left_semi").select(schema.names)
-
-
-def read_windows(spark: SparkSession, root: str, job: Partial) -> DataFrame:
-    """Complete windows, and the one still open as it stands."""
-    state = _newest_state(spark, root, job)
-    still_open = state.where(F.col("window_end") == state.select(F.max("window_end")).scalar())
-    return read_finished(spark, root, job).unionByName(job.merge(still_open))
-
-
-def _sum_by(keys: list[str], value: str, order: list[str] | None = None):
-    def merge(df: DataFrame) -> DataFrame:
-        out = df.groupBy(*keys).agg(F.sum(value).alias(value))
-        return out.select(*(order or [*keys, value]))
-    return merge
-
-
-_LANGUAGE_COUNTS = _sum_by(["language", "window_end"], "post_count",
-                           ["language", "post_count", "window_end"])
-_LANGUAGE_TOTALS = _sum_by(["language"], "post_count")
-_MENTIONS = _sum_by(["window_start", "window_end", "tag"], "mentions")
-_LANGUAGE_MENTIONS = _sum_by(["window_start", "language", "tag"], "mentions")
-
-POSTS_PER_LANGUAGE = Partial("posts_per_language", ps.posts_per_language, _LANGUAGE_COUNTS,
-                             combine=_LANGUAGE_COUNTS, window="window_end")
-
-POSTS_PER_LANGUAGE_TOTAL = Partial("posts_per_language_total", ps.posts_per_language_total,
-                                   _LANGUAGE_TOTALS, combine=_LANGUAGE_TOTALS)
-
-TAG_MENTIONS_PER_WINDOW = Partial("tag_mentions_per_window", ps.tag_mentions_per_window, _MENTIONS,
-                                  combine=_MENTIONS)
-
-TOP_TAG_PER_WINDOW = Partial("top_tag_per_window", ps.tag_mentions_per_window,
-                             lambda df: ps.top_tag_from_mentions(_MENTIONS(df)),
-                             combine=_MENTIONS, window="window_start")
-
-
-def top_tags_per_window_job(k: int = 3) -> Partial:
-    return Partial("top_tags_per_window", ps.tag_mentions_per_window,
-                   lambda df: ps.top_tags_from_mentions(_MENTIONS(df), k),
-                   combine=_MENTIONS, window="window_start")
-
-
-TAG_MENTIONS_PER_LANGUAGE_WINDOW = Partial(
-    "tag_mentions_per_language_window", ps.tag_mentions_per_language_window, _LANGUAGE_MENTIONS,
-    combine=_LANGUAGE_MENTIONS)
-
-
-def _tag_firsts(batch: DataFrame) -> DataFrame:
-    occ = po.tag_occurrences(po.post_tags(batch, keep=["ts"]), keep=["ts"])
-    per_tag = occ.groupBy(F.window("ts", "1 minute").alias("w"), "tag").agg(
-        F.count(F.lit(1)).alias("mentions"),
-        F.sum(F.when(F.col("pos") == 0, 1).otherwise(0)).alias("firsts"))
-    return per_tag.select(F.col("w.start").alias("window_start"), "tag", "mentions", "firsts")
-
-
-def _tag_firsts_sum(df: DataFrame) -> DataFrame:
-    return df.groupBy("window_start", "tag").agg(
-        F.sum("mentions").alias("mentions"), F.sum("firsts").alias("firsts"))
-
-
-def _distinct_tags_merge(df: DataFrame) -> DataFrame:
-    return _tag_firsts_sum(df).groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("distinct_tags"), F.sum("mentions").alias("mentions"),
-        F.sum("firsts").alias("tagged_posts"))
-
-
-DISTINCT_TAGS_PER_WINDOW = Partial("distinct_tags_per_window", _tag_firsts, _distinct_tags_merge,
-                                   combine=_tag_firsts_sum)
-
-
-def _latest_switch(batch: DataFrame) -> DataFrame:
-    entries = ct.switch_entries(batch)
-    return entries.groupBy("language").agg(
-        F.max(F.struct("ts", "seq", "pos", "enabled")).alias("e"))
-
-
-def _newest_entry(df: DataFrame) -> DataFrame:
-    return df.groupBy("language").agg(F.max("e").alias("e"))
-
-
-def _switch_state_merge(df: DataFrame) -> DataFrame:
-    return _newest_entry(df).select("language", F.col("e.enabled").alias("enabled"),
-                                    F.col("e.seq").alias("set_seq"), F.col("e.ts").alias("set_ts"))
-
-
-LANGUAGE_SWITCH_STATE = Partial("language_switch_state", _latest_switch, _switch_state_merge,
-                                combine=_newest_entry)
-
-
-def _latest_rating(batch: DataFrame) -> DataFrame:
-    return batch.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("timestamp", "rating")).alias("w"))
-
-
-def _newest_rating(df: DataFrame) -> DataFrame:
-    return df.groupBy("user_id", "movie_id").agg(F.max("w").alias("w"))
-
-
-def _latest_rating_merge(df: DataFrame) -> DataFrame:
-    return _newest_rating(df).select("user_id", "movie_id", F.col("w.rating").alias("rating"),
-                                     F.col("w.timestamp").alias("timestamp"))
-
-
-LATEST_RATINGS = Partial("latest_ratings", _latest_rating, _latest_rating_merge, RATINGS,
-                         combine=_newest_rating)
-
-
 # --- ingest with quarantine ----------------------------------------------------------
 
 POSTS_OUT = "posts"
-QUARANTINE_OUT = "quarantine"
 ENTRIES_OUT = "entries"
 INVALID_OUT = "invalid_entries"
 GATED_OUT = "gated_tags"
@@ -507,7 +281,8 @@ def read_late_counts(spark: SparkSession, root: str) -> DataFrame:
     schema = T.StructType([T.StructField("language", T.StringType()),
                            T.StructField("post_count", T.LongType()),
                            T.StructField("window_end", T.TimestampType())])
-    return POSTS_PER_LANGUAGE.merge(read_batches(spark, root, LATE_COUNTS_OUT, schema))
+    parts = read_batches(spark, root, LATE_COUNTS_OUT, schema)
+    return parts.groupBy("language", "window_end").agg(F.sum("post_count").alias("post_count")).select(schema.names)
 
 
 # Live gate: one boolean per language in the state store.
@@ -518,7 +293,7 @@ _LIVE_STATE = T.StructType([T.StructField("enabled", T.BooleanType())])
 
 
 def _live_gate(key, chunks, state: GroupState):
-    """Replays one language's rows of a micro-batch in (ts, kind, seq, pos)
+    """Replays one key's rows of a micro-batch in (ts, kind, seq, pos)
     order: a control sets the switch, a post passes while it is on.  The switch
     is forward-filled with pandas rather than looped over row by row."""
     on = bool(state.get[0]) if state.exists else False
@@ -541,22 +316,28 @@ def _live_gate(key, chunks, state: GroupState):
 
 
 def live_gated_tags(posts: DataFrame, controls: DataFrame, output: str, checkpoint: str,
-                    time_col: str | None = None, trigger: dict | None = None) -> None:
+                    time_col: str | None = None, trigger: dict | None = None, parts: int = 64) -> None:
     """The gate as a two-input keyed state machine, timed by arrival.
 
+    Each language's posts are dealt over ``parts`` keys, and its switches go to all of them,
+    so most posts being in one language does not put them in one task.  ``parts`` is fixed
+    for the life of a checkpoint.
+
     Rows are stamped with the processing clock unless ``time_col`` names a
     column to use instead.  Text and untagged posts are dropped before the
-    shuffle by language, and tags are exploded after the gate."""
+    shuffle, and tags are exploded after the gate."""
     stamp = F.col(time_col) if time_col else F.current_timestamp()
     p = (po.post_tags(posts).where(F.size("tags") > 0)
-         .select("seq", stamp.alias("ts"), "language", "tags",
+         .select("seq", stamp.alias("ts"), "language",
+                 F.pmod(F.xxhash64("seq"), F.lit(parts)).cast("int").alias("part"), "tags",
                  F.lit(1).alias("kind"), F.lit(0).alias("pos"),
                  F.lit(None).cast("boolean").alias("enabled")))
     c = (ct.switch_entries(controls)
          .select("seq", stamp.alias("ts"), "language",
+                 F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
                  F.lit(None).cast("array<string>").alias("tags"),
                  F.lit(0).alias("kind"), "pos", "enabled"))
-    gated = p.unionByName(c).groupBy("language").applyInPandasWithState(
+    gated = p.unionByName(c).groupBy("language", "part").applyInPandasWithState(
         _live_gate, _LIVE_OUT, _LIVE_STATE, "append", GroupStateTimeout.NoTimeout)
     q = (gated.writeStream.format("parquet").option("path", output)
          .option("checkpointLocation", checkpoint).outputMode("append")
@@ -565,28 +346,6 @@ def live_gated_tags(posts: DataFrame, controls: DataFrame, output: str, checkpoi
 
 
 
-# --- sketches on streams ---------------------------------------------------------------------
-
-def _distinct_tag_sketches(batch: DataFrame) -> DataFrame:
-    occ = po.tag_occurrences(po.post_tags(batch, keep=["ts"]), keep=["ts"])
-    return occ.groupBy(F.window("ts", "1 minute").start.alias("window_start")).agg(
-        sk.distinct_sketch("tag").alias("s"))
-
-
-def _distinct_tag_estimate(df: DataFrame) -> DataFrame:
-    return df.groupBy("window_start").agg(sk.merged_estimate("s").alias("approx_distinct_tags"))
-
-
-APPROX_DISTINCT_TAGS_PER_WINDOW = Partial(
-    "approx_distinct_tags_per_window", _distinct_tag_sketches, _distinct_tag_estimate)
-
-
-def heavy_hitter_job(share: float = 0.01, error: float = 0.005) -> Partial:
-    return Partial("heavy_hitter_summaries",
-                   lambda b: approx.heavy_hitter_partial(b, error),
-                   lambda df: approx.heavy_hitters_from_partials(df, share, error))
-
-
 # --- chained windows with native state -------------------------------------------------------
 
 def top_tag_per_window_watermarked(stream: DataFrame, output: str, checkpoint: str,

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_ID = "batch_id"
+CHECKPOINT = "_checkpoint"
 
 
 def batch_folder(root: str, name: str, batch_id: int) -> str:
@@ -37,14 +38,14 @@ def read_batches(spark: SparkSession, root: str, name: str,
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                 checkpoint: str, trigger: dict | None = None,
-                wait: bool = True) -> StreamingQuery:
+                wait: bool = True, output_mode: str = "append") -> StreamingQuery:
     """Start ``handler(batch_df, batch_id)`` on every micro-batch.
 
     ``trigger`` defaults to ``{"availableNow": True}``: process what is there,
     then stop, which suits scheduled runs; pass ``{"processingTime": "10
     seconds"}`` for a long-running job."""
     trig = trigger or {"availableNow": True}
-    q = (stream.writeStream.foreachBatch(handler)
+    q = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
          .option("checkpointLocation", checkpoint).trigger(**trig).start())
     if wait:
         q.awaitTermination()

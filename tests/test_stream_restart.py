@@ -6,11 +6,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 
 from reelpulse.plans import controls as ct
 from reelpulse.plans import posts as ps
 from reelpulse.schemas import MESSAGES
 from reelpulse.streaming import jobs as sj
+from reelpulse.streaming import totals as tt
 from reelpulse.streaming.sources import envelope_stream
 
 T0 = dt.datetime(2024, 1, 1)
@@ -53,59 +55,61 @@ def test_ingest_restarts_without_loss_or_repeat(spark):
     assert bad == [(3, "invalid"), (7, "blank")]
 
 
-def test_late_rows_count_after_restart(spark):
-    src, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
-    _write(spark, src, "part1", FIRST)
-    sj.run_partials(_stream(spark, src), root, [sj.TAG_MENTIONS_PER_WINDOW, sj.POSTS_PER_LANGUAGE])
-    _write(spark, src, "part2", SECOND)
-    sj.run_partials(_stream(spark, src), root, [sj.TAG_MENTIONS_PER_WINDOW, sj.POSTS_PER_LANGUAGE])
-    expected = ps.tag_mentions_per_window(_batch(spark, FIRST + SECOND))
-    got = sj.read_partials(spark, root, sj.TAG_MENTIONS_PER_WINDOW)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-    counts = sj.read_partials(spark, root, sj.POSTS_PER_LANGUAGE)
-    want = ps.posts_per_language(_batch(spark, FIRST + SECOND))
-    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.collect()))
+def _run(spark, src, root, job):
+    tt.run_totals(_stream(spark, src), root, job)
 
 
-def test_replayed_batch_replaces_its_own_output(spark):
-    root = tempfile.mkdtemp(prefix="out-")
-    batch = _batch(spark, FIRST)
-    job = sj.TAG_MENTIONS_PER_WINDOW
-    for _ in range(2):
-        sj.store_partial(batch, root, job, 0)
-    merged = sorted((r.window_start.minute, r.tag, r.mentions)
-                    for r in sj.read_partials(spark, root, job).collect())
-    assert merged == [(0, "a", 1), (0, "b", 1), (1, "a", 1), (1, "c", 1)]
-
-
-def test_state_moves_on_to_new_groups_of_batches(spark, monkeypatch):
-    monkeypatch.setattr(sj, "GROUP_BATCHES", 2)
-    root, job = tempfile.mkdtemp(prefix="out-"), sj.POSTS_PER_LANGUAGE_TOTAL
-    rows = [_post(n, n, "en" if n % 2 else "es", []) for n in range(5)]
-    for n in [0, 1, 2, 2, 3, 4, 4]:          # batches 2 and 4 are replayed
-        sj.store_partial(_batch(spark, rows[n:n + 1]), root, job, n)
-    got = {r.language: r.post_count for r in sj.read_partials(spark, root, job).collect()}
-    assert got == {"en": 2, "es": 3}
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+@pytest.mark.parametrize("job,batch", [
+    (tt.TAG_MENTIONS_PER_WINDOW, ps.tag_mentions_per_window), (tt.POSTS_PER_LANGUAGE, ps.posts_per_language),
+    (tt.TOP_TAG_PER_WINDOW, ps.top_tag_per_window), (tt.POSTS_PER_LANGUAGE_TOTAL, ps.posts_per_language_total)],
+    ids=lambda x: getattr(x, "name", ""))
+def test_late_rows_count_after_restart(spark, tmp_path, job, batch):
+    src, root = str(tmp_path / "src"), str(tmp_path / "out")
+    late = [_post(8, 6, "en", ["b", "b", "z"]), _post(9, 126, "en", ["y"])]
+    for n, part in enumerate((FIRST, SECOND, late, [])):  # the last run finds nothing new
+        if part:
+            _write(spark, src, f"part{n}", part)
+        _run(spark, src, root, job)
+    assert _rows(tt.read_totals(spark, root, job)) == _rows(batch(_batch(spark, FIRST + SECOND + late)))
+
+
+def test_top_tags_of_a_window_survive_corrections_in_any_order(spark, tmp_path):
+    src, root, job = str(tmp_path / "src"), str(tmp_path / "out"), tt.top_tags_per_window(2)
+    parts = [[_post(1, 5, "en", ["a", "b", "b", "c", "c", "c"]), _post(2, 65, "en", ["x"])], [_post(3, 6, "en", ["a"])],
+             [_post(4, 7, "en", ["d"] * 3)], [_post(5, 8, "en", ["b", "b"]), _post(6, 9, "en", ["a"])]]
+    for n, part in enumerate(parts):
+        _write(spark, src, f"part{n}", part)
+    _run(spark, src, root, job)
+    assert _rows(tt.read_totals(spark, root, job)) == _rows(ps.top_tags_per_window(_batch(spark, sum(parts, [])), 2))
+
+
+def test_rows_of_a_replayed_batch_replace_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tt, "MERGE_EVERY", 2)
+    root, job = str(tmp_path), tt.POSTS_PER_LANGUAGE_TOTAL
+    totals = [[("en", 1), ("es", 5)], [("en", 2)], [("fr", 1)], [("en", 3)], [("es", 6)]]
+    for n in [0, 1, 2, 2, 3, 4, 4]:
+        tt._write_rows(spark.createDataFrame(totals[n], "language string, post_count long"), root, job, n)
+    assert _rows(tt.read_totals(spark, root, job)) == [("en", 3), ("es", 6), ("fr", 1)]
     assert sorted(f for f in os.listdir(f"{root}/{job.name}/group=2") if "=" in f) == ["batch_id=4"]
 
 
-def test_windows_are_written_once_complete_and_corrected_by_late_posts(spark):
-    src, root = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
-    job = sj.POSTS_PER_LANGUAGE
+def test_windows_are_written_once_complete_and_corrected_by_late_posts(spark, tmp_path):
+    src, root, job = str(tmp_path / "src"), str(tmp_path / "out"), tt.POSTS_PER_LANGUAGE
 
     def finished():
-        return sorted((r.window_end.minute, r.language, r.post_count)
-                      for r in sj.read_finished(spark, root, job).collect())
+        return sorted((r.window_end.minute, r.language, r.post_count) for r in tt.read_finished(spark, root, job).collect())
 
     _write(spark, src, "part1", FIRST)                   # minutes 0 and 1; minute 1 stays open
-    sj.run_partials(_stream(spark, src), root, [job])
+    _run(spark, src, root, job)
     assert finished() == [(1, "en", 1)]
     _write(spark, src, "part2", SECOND)                  # late in minute 0; minute 2 opens
     for _ in range(2):                                   # the second run finds nothing new
-        sj.run_partials(_stream(spark, src), root, [job])
+        _run(spark, src, root, job)
     assert finished() == [(1, "en", 2), (2, "en", 2), (2, "es", 1)]
-    want = ps.posts_per_language(_batch(spark, FIRST + SECOND))
-    assert sorted(map(tuple, sj.read_windows(spark, root, job).collect())) == sorted(map(tuple, want.collect()))
     assert sorted(r.seq for r in sj.read_quarantine(spark, root).collect()) == [3, 7]
 
 
@@ -139,6 +143,21 @@ def test_watermark_drops_rows_behind_it(spark):
     assert got[(1, 1)] == 2 and got[(1, 2)] == 1
 
 
+@pytest.mark.parametrize("cuts", [(), (2,), (1, 3, 5)])
+def test_live_gate_does_not_depend_on_batches(spark, tmp_path, cuts):
+    posts = [_post(n, n * 10, "en" if n % 4 else "es", ["a", f"t{n}"]) for n in range(8)]
+    lines = [(n, T0 + dt.timedelta(seconds=n * 10 - 5), v) for n, v in enumerate(
+        ["en=true", "es=true", "en=false", "x=true,en=true", "es=false", "en=false,en=true"])]
+    edges = [0, *cuts, 8]
+    for start, end in zip(edges, edges[1:]):
+        _write(spark, str(tmp_path / "p"), f"{start}", posts[start:end])
+        _write(spark, str(tmp_path / "c"), f"{start}", lines[start:end])
+        sj.live_gated_tags(_stream(spark, str(tmp_path / "p")), _stream(spark, str(tmp_path / "c")),
+                           str(tmp_path / "o"), str(tmp_path / "k"), time_col="ts", parts=3)
+    want = ct.gated_tags(_batch(spark, posts), _batch(spark, lines))
+    assert _rows(spark.read.parquet(str(tmp_path / "o"))) == _rows(want)
+
+
 def test_live_gate_on_event_time_equals_batch_gate(spark):
     msgs = _batch(spark, FIRST + SECOND)
     lines = _batch(spark, [(1, T0 + dt.timedelta(seconds=1), "en=true"),
