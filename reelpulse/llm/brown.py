@@ -7,287 +7,307 @@ other word into the class that suits the classes of its neighbours.  A text's
 probability is the product, over its words and its end, of the smoothed
 class transition and the word's share of its class.
 
-Counts and classes cover all words of the training text and stay a distributed
-table.  Tasks hold only those of ``common_words`` words, which cover most of a text;
-the other words are joined with the table.
+Texts are read twice: once to count the training words, once to turn all texts into
+codes, on which everything else works.  Tasks hold the counts of ``common_words`` words,
+which make up most of a text, and a class for every code.  The counts of all other
+words stay a distributed table that is joined for scoring.  For their classes alone,
+these words are told apart by ``BUCKET_BITS`` bits of their hash, so a few rare words
+share a class.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.llm.tables import documents, map_rows, save
 
-END = b"\n"  # no word holds white space
+END = 0  # stands for the end of a text; no word is hashed to it
+BUCKET_BITS = 24
+BLOCK = 4096  # codes whose neighbours are counted together
+HELD_TOKENS = 4_000_000
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    return [*(text or b"").lower().split(), END]
+def hash_words(text: bytes | None) -> np.ndarray:
+    """Hashes of a text's words, A-Z in lower case, and its end."""
+    words = (text or b"").lower().split()
+    found = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).astype(np.int64)
+    found[found == END] = 1
+    return np.append(found, END)
 
 
-def count_words(texts: DataFrame, held: int = 200_000) -> DataFrame:
-    """(word, n) over a binary column; a task holds about ``held`` words at a time."""
-    def rows(read: Iterator[tuple]) -> Iterator[tuple]:
-        counts: Counter = Counter()
-        for (text,) in read:
-            counts.update(tokens(text))
-            if len(counts) > held:
-                yield from counts.items()
-                counts = Counter()
-        yield from counts.items()
+def _gathered(parts: Iterator[np.ndarray], held: int) -> Iterator[np.ndarray]:
+    """Arrays joined to about ``held`` values at a time."""
+    ready, size = [], 0
+    for part in parts:
+        ready.append(part)
+        size += len(part)
+        if size > held:
+            yield np.concatenate(ready)
+            ready, size = [], 0
+    if size:
+        yield np.concatenate(ready)
+
+
+def count_words(texts: DataFrame, held: int = HELD_TOKENS) -> DataFrame:
+    """(word, n) over a binary column, by the words' hashes."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _gathered((hash_words(text.as_py()) for batch in batches for text in batch.column(0)), held):
+            found, n = np.unique(words, return_counts=True)
+            for start in range(0, len(found), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(a[start:start + 100_000]) for a in (found, n)], ["word", "n"])
+
+    return texts.mapInArrow(rows, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+class Vocabulary(NamedTuple):
+    """Frequent words by hash, with their codes; counts by code, most frequent first behind
+    the end of a text; and the numbers of all training tokens and different words."""
 
-    return map_rows(texts, rows, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+    n_tokens: int
+    n_words: int
+
+    def encode(self, words: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.words, words).clip(max=len(self.words) - 1)
+        rare = len(self.counts) + (words.view(np.uint64) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        return np.where(self.words[places] == words, self.codes[places], rare).astype(np.int32)
+
+
+def frequent_words(counts: DataFrame, common_words: int = 500_000) -> Vocabulary:
+    """The most frequent words: as many as have a count that no more than ``common_words``
+    words reach."""
+    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    words = counts.where(F.col("word") != END)
+    reach, least = 0, None
+    for n, number in words.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        reach += number
+        if reach > common_words:
+            break
+        least = n
+    top = words.where(F.col("n") >= F.lit(least)).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True])
+    n_ends = counts.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    hashes = np.append(END, top["word"].to_numpy(np.int64))
+    order = np.argsort(hashes)
+    return Vocabulary(hashes[order], order.astype(np.int32), np.append(n_ends, top["n"].to_numpy(np.int64)), *totals)
 
 
-def encode(docs: DataFrame, common: dict[bytes, int], id_col: str = "doc_id",
+def encode(docs: DataFrame, vocabulary: Vocabulary, learns: Column | None = None, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
-    """Texts as codes of their words.  A word that is not in ``common`` gets a code
-    behind those, by its place in the text's list of ``rare`` words."""
-    held = docs.sparkSession.sparkContext.broadcast(common)
+    """Texts as codes of their words, with the hashes of the words that are not frequent.
+    ``learns`` marks the rows that a model is trained on."""
+    held = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def rows(read: Iterator[tuple]) -> Iterator[tuple]:
-        common = held.value
-        for row, doc_id, text in read:
-            words = tokens(text)
-            codes = [common.get(w, -1) for w in words]
-            rare: dict[bytes, int] = {}
-            if -1 in codes:
-                codes = [len(common) + rare.setdefault(w, len(rare)) if c < 0 else c
-                         for w, c in zip(words, codes)]
-            yield row, doc_id, np.array(codes, np.int32).tobytes(), [*rare]
+        vocabulary = held.value
+        for *row, text in read:
+            words = hash_words(text)
+            codes = vocabulary.encode(words)
+            yield *row, codes.tobytes(), words[codes >= len(vocabulary.counts)].tolist()
 
+    learns = F.lit(True) if learns is None else learns
     return save(map_rows(
-        docs.select(F.monotonically_increasing_id(), F.col(id_col).cast("long"), F.col(text_col).cast("binary")),
-        rows, "row long, doc_id long, codes binary, rare array<binary>", out_rows=2000), "encoded")
-
+        docs.select(F.monotonically_increasing_id(), F.col(id_col).cast("long"), learns, F.col(text_col).cast("binary")),
+        rows, "row long, doc_id long, learns boolean, codes binary, rare array<long>", out_rows=1000), "encoded")
 
-def with_rare_words(encoded: DataFrame, words: DataFrame | None) -> DataFrame:
-    """``encoded`` with places, counts and classes of the rare words that are in ``words``."""
-    if words is None:
-        return encoded.select("*", *[F.array().cast("array<long>").alias(c) for c in ("places", "counts", "classes")])
-    found = (encoded.select("row", F.posexplode("rare").alias("place", "word")).join(words, "word")
-             .groupBy("row").agg(F.collect_list(F.struct("place", "n", "own")).alias("found")))
-    return encoded.join(found, "row", "left").select(
-        *[encoded[c] for c in encoded.columns], F.col("found.place").alias("places"),
-        F.col("found.n").alias("counts"), F.col("found.own").alias("classes"))
 
-
-def _lookup(common: np.ndarray, n_rare: int, places: list[int] | None, values: list[int] | None) -> np.ndarray:
-    """A value for each code of a text; 0 for rare words without one."""
-    rare = np.zeros(n_rare, common.dtype)
-    if places:
-        rare[places] = values
-    return np.concatenate([common, rare])
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Codes of all texts, behind the end of a text that is not there."""
+    yield np.zeros(1, np.int32)
+    for batch in batches:
+        for codes in batch.column(0):
+            yield np.frombuffer(codes.as_buffer(), np.int32)
 
 
 def count_pairs(texts: DataFrame, own: np.ndarray, size: int) -> np.ndarray:
-    """Counts of pairs of neighbouring classes, from the result of ``with_rare_words``.
-    ``own`` has the classes of common words.  The result has one cell per pair of
-    classes, whatever the size of the corpus."""
-    def rows(read: Iterator[tuple]) -> Iterator[tuple]:
-        counts = np.zeros(size * size, np.int64)
-        for codes, rare, places, classes in read:
-            ids = _lookup(own, len(rare), places, classes)[np.frombuffer(codes, np.int32)]
-            np.add.at(counts, np.concatenate([own[:1], ids[:-1]]) * size + ids, 1)
-        for pair in np.flatnonzero(counts).tolist():
-            yield pair, int(counts[pair])
+    """Counts of pairs of neighbouring classes.  ``own`` has the class of each code.  The
+    result has one cell per pair of classes, whatever the size of the corpus."""
+    held = texts.sparkSession.sparkContext.broadcast(own)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, last = np.zeros(size * size, np.int64), None
+        for codes in _gathered(_codes(batches), HELD_TOKENS):
+            ids = held.value[codes].astype(np.int64)
+            ids = ids if last is None else np.append(last, ids)
+            counts += np.bincount(ids[:-1] * size + ids[1:], minlength=size * size)
+            last = ids[-1]
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
 
     total = np.zeros(size * size)
-    pairs = map_rows(texts.select("codes", "rare", "places", "classes"), rows, "pair int, n long")
-    for pair, n in pairs.groupBy("pair").agg(F.sum("n")).collect():
-        total[pair] = n
+    pairs = texts.select("codes").mapInArrow(rows, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    total[pairs["pair"]] = pairs["n"]
     return total.reshape(size, size)
 
 
-def assign(texts: DataFrame, common: dict[bytes, int], own: np.ndarray, pairs: np.ndarray,
-           held_tokens: int = 1_000_000) -> DataFrame:
-    """(word, code, n, own) for every word of the texts but their end: the class that
-    makes the word's neighbours likeliest.  ``code`` is null for rare words."""
+def assign(texts: DataFrame, own: np.ndarray, pairs: np.ndarray, held_tokens: int = HELD_TOKENS) -> np.ndarray:
+    """The class of each code that makes its neighbours likeliest; 0 for codes that no text has."""
     groups = len(pairs)
-    held = texts.sparkSession.sparkContext.broadcast(([*common], own))
+    held = texts.sparkSession.sparkContext.broadcast(own)
     sizes = np.log(pairs.sum(axis=0) + groups)
     # By class before (first half) or behind the word, and by class of the word.
     gains = np.concatenate([np.log(pairs + 1) - sizes, np.log(pairs.T + 1) - sizes])[:, 2:]
+    width = BLOCK * 2 * groups
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, own = held.value
-        rare_ids: dict[bytes, int] = {}
-        parts: list[np.ndarray] = []
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            keys, n = np.unique(np.concatenate(parts), return_counts=True)
-            words, slots = np.divmod(keys, 2 * groups)
-            starts = np.flatnonzero(np.diff(words, prepend=-1))
-            ids, edges = words[starts], pa.array([*starts.tolist(), len(words)], pa.int32())
-            every = [*names, *rare_ids]
-            found = pa.RecordBatch.from_arrays([
-                pa.array([every[i] for i in ids.tolist()], pa.binary()),
-                pa.array(ids.astype(np.int32), mask=ids >= len(names)),
-                pa.ListArray.from_arrays(edges, pa.array(slots.astype(np.int32))),
-                pa.ListArray.from_arrays(edges, pa.array(n.astype(np.int32)))], ["word", "code", "slots", "n"])
-            for start in range(0, found.num_rows, 20_000):
-                yield found.slice(start, 20_000)
-
-        size = 0
-        for batch in batches:
-            for codes, rare, places, classes in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                codes = np.frombuffer(codes, np.int32)
-                around = np.concatenate([own[:1], _lookup(own, len(rare), places, classes)[codes]])
-                ids = codes[:-1].astype(np.int64)
-                if rare:
-                    new = np.array([len(names) + rare_ids.setdefault(w, len(rare_ids)) for w in rare])
-                    is_rare = ids >= len(names)
-                    ids[is_rare] = new[ids[is_rare] - len(names)]
-                parts += [ids * 2 * groups + around[:-2], ids * 2 * groups + groups + around[2:]]
-                size += len(ids)
-                if size > held_tokens:
-                    yield from counted()
-                    rare_ids, parts, size = {}, [], 0
-        if size:
-            yield from counted()
-
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, code, slots, n = batch.columns
-            rows = np.repeat(np.arange(len(word)), slots.value_lengths().to_numpy(zero_copy_only=False))
-            seen = np.bincount(rows * 2 * groups + slots.flatten().to_numpy(), n.flatten().to_numpy(),
-                               len(word) * 2 * groups).reshape(-1, 2 * groups)
-            yield pa.RecordBatch.from_arrays(
-                [word, code, pa.array(seen[:, :groups].sum(axis=1).astype(np.int64)),
-                 pa.array(2 + (seen @ gains).argmax(axis=1))], ["word", "code", "n", "own"])
-
-    found = (texts.select("codes", "rare", "places", "classes")
-             .mapInArrow(neighbours, "word binary, code int, slots array<int>, n array<int>")
-             .groupBy("word").agg(F.min("code").alias("code"), F.flatten(F.collect_list("slots")).alias("slots"),
-                                  F.flatten(F.collect_list("n")).alias("n")))
-    return save(found.mapInArrow(best, "word binary, code int, n long, own long"), "word-classes")
+        """Counts of neighbours' classes, by block of codes."""
+        for codes in _gathered(_codes(batches), held_tokens):
+            around = np.concatenate([held.value[:1], held.value[codes], held.value[:1]])
+            words = np.flatnonzero(codes != END)
+            keys = codes[words].astype(np.int64) * 2 * groups
+            keys, n = np.unique(np.concatenate([keys + around[words], keys + groups + around[words + 2]]), return_counts=True)
+            blocks, starts = np.unique(keys // width, return_index=True)
+            ends = np.append(starts[1:], len(keys)) if len(keys) else starts
+            cells, n = (keys % width).astype(np.int32), n.astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(blocks), *[pa.array([a[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary())
+                                    for a in (cells, n)]], ["block", "cells", "n"])
+
+    def best(read: Iterator[tuple]) -> Iterator[tuple]:
+        block, seen = None, np.zeros(0)
+
+        def classes() -> tuple:
+            table = seen.reshape(BLOCK, 2 * groups)
+            found = np.where(table.any(axis=1), 2 + (table @ gains).argmax(axis=1), 0)
+            return block, found.astype(np.uint8).tobytes()
+
+        for here, cells, n in read:
+            if here != block:
+                if block is not None:
+                    yield classes()
+                block, seen = here, np.zeros(width)
+            seen[np.frombuffer(cells, np.int32)] += np.frombuffer(n, np.int32)
+        if block is not None:
+            yield classes()
+
+    counted = texts.select("codes").mapInArrow(neighbours, "block long, cells binary, n binary")
+    found = np.zeros(-(-len(own) // BLOCK) * BLOCK, np.uint8)
+    for block, classes in map_rows(counted.repartition("block").sortWithinPartitions("block"), best,
+                                   "block long, classes binary").toLocalIterator():
+        found[block * BLOCK:(block + 1) * BLOCK] = np.frombuffer(classes, np.uint8)
+    return found[:len(own)]
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def exchange(pairs: np.ndarray, fixed: int, classes: int, sweeps: int = 10) -> np.ndarray:
-    """Class of each symbol.  The first ``fixed`` symbols are classes of their own;
-    the others start dealt over ``classes`` classes in order and move, one at a
-    time, to the best class, until none moves or ``sweeps`` are over."""
-    size, groups = len(pairs), fixed + classes
-    own = np.array([i if i < fixed else fixed + (i - fixed) % classes for i in range(size)])
-
-    def likelihood(n: np.ndarray) -> float:
-        return float(_xlogx(n).sum() - _xlogx(n.sum(0)).sum() - _xlogx(n.sum(1)).sum())
-
+def _exchange_from(own: np.ndarray, pairs: np.ndarray, fixed: int, groups: int, sweeps: int) -> tuple[float, np.ndarray]:
+    """Move symbols until none gains; also returns the likelihood's logarithm, but for a constant."""
+    own, member, every = own.copy(), np.eye(groups)[own], np.arange(groups)
+    table = member.T @ pairs @ member
     for _ in range(sweeps):
         moved = False
-        member = np.eye(groups)[own]
-        table = member.T @ pairs @ member
-        for word in range(fixed, size):
+        for word in range(fixed, len(pairs)):
+            old, twice = own[word], pairs[word, word]
             after, before = pairs[word] @ member, pairs[:, word] @ member
-            self_pairs, old = pairs[word, word], own[word]
-            after[old] -= self_pairs
-            before[old] -= self_pairs
-
-            def put(n: np.ndarray, group: int, sign: int) -> np.ndarray:
-                n = n.copy()
-                n[group] += sign * after
-                n[:, group] += sign * before
-                n[group, group] += sign * self_pairs
-                return n
-
-            rest = put(table, old, -1)
-            tables = {group: put(rest, group, 1) for group in range(fixed, groups)}
-            new = max(tables, key=lambda group: (round(likelihood(tables[group]), 6), group == old, -group))
-            if new != old:
-                moved, own[word], table = True, new, tables[new]
-                member[word] = np.eye(groups)[new]
+            after[old] -= twice
+            before[old] -= twice
+            rest = table.copy()
+            rest[old] -= after
+            rest[:, old] -= before
+            rest[old, old] -= twice
+            # What each class would gain: in its row, its column, where they meet, and in their sums.
+            rows = _xlogx(rest + after) - _xlogx(rest)
+            columns = _xlogx(rest + before[:, None]) - _xlogx(rest)
+            meet = rest[every, every]
+            gain = (rows.sum(1) - rows[every, every] + columns.sum(0) - columns[every, every]
+                    + _xlogx(meet + after + before + twice) - _xlogx(meet))
+            for sums, add in ((rest.sum(1) + before, after.sum()), (rest.sum(0) + after, before.sum())):
+                gain -= _xlogx(sums + add + twice) - _xlogx(sums)
+            new = fixed + int(gain[fixed:].argmax())
+            if gain[new] <= gain[old] + 1e-6:
+                new = old
+            moved |= new != old
+            own[word], member[word], table = new, every == new, rest
+            table[new] += after
+            table[:, new] += before
+            table[new, new] += twice
         if not moved:
             break
-    return own
+    return float(_xlogx(table).sum() - _xlogx(table.sum(0)).sum() - _xlogx(table.sum(1)).sum()), own
+
+
+def exchange(pairs: np.ndarray, fixed: int, classes: int, sweeps: int = 10, starts: int = 8) -> np.ndarray:
+    """Class of each symbol.  The first ``fixed`` symbols are classes of their own; the others
+    start dealt over ``classes`` classes and move, one at a time, to the best class, until none
+    moves or ``sweeps`` are over.  The likeliest result of several deals counts."""
+    results = []
+    for start in range(starts):
+        dealt = np.random.default_rng(start).permutation(len(pairs) - fixed) % classes
+        own = np.append(np.arange(fixed), fixed + dealt)
+        results.append(_exchange_from(own, pairs, fixed, fixed + classes, sweeps))
+    return max(results, key=lambda r: r[0])[1]
 
 
 class Model(NamedTuple):
-    """``common`` maps frequent words to codes; ``counts`` and ``own`` have their counts
-    and classes by code.  ``rare`` is a table (word, n, own) of all other training
-    words.  ``transitions`` is log10 by class, ``sizes`` has the tokens of each class,
-    and ``all_total`` is the log10 size of the vocabulary, smoothed."""
+    """``own`` has the class of each code: 0 for words that training did not see, 1 for the end
+    of a text.  ``transitions`` is log10 by class, and ``sizes`` has the tokens of each class."""
 
-    common: dict[bytes, int]
-    counts: np.ndarray
     own: np.ndarray
-    rare: DataFrame
     transitions: np.ndarray
     sizes: np.ndarray
-    all_total: float
-    train_tokens: int
-
-
-def train(texts: DataFrame, counts: DataFrame, clustered_words: int = 500, classes: int = 24,
-          common_words: int = 50_000, sweeps: int = 2) -> Model:
-    """Seed classes with the ``clustered_words`` most frequent words of a binary column,
-    then give every other word its class in ``sweeps`` over the texts."""
-    n_tokens, n_words, n_ends = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)),
-        F.coalesce(F.sum(F.when(F.col("word") == F.lit(END), F.col("n"))), F.lit(0))).first()
-    top = [(bytes(w), n) for w, n in counts.where(F.col("word") != F.lit(END)).orderBy(
-        F.desc("n"), "word").limit(common_words).collect()]
-    common = {END: 0} | {w: i for i, (w, _) in enumerate(top, 1)}
-    seeds = min(clustered_words, len(top)) + 1
-    encoded = encode(texts.select(F.lit(None).alias("doc_id"), F.col(texts.columns[0]).alias("text")), common)
-    current, rare = with_rare_words(encoded, None), None
-    symbols = np.zeros(len(common), np.int64)
+
+
+def train(texts: DataFrame, vocabulary: Vocabulary, clustered_words: int = 500, classes: int = 24,
+          sweeps: int = 2) -> Model:
+    """Seed classes with the ``clustered_words`` most frequent words of encoded texts, then give
+    every other word its class in ``sweeps`` over them."""
+    seeds = min(clustered_words + 1, len(vocabulary.counts))
+    symbols = np.zeros(len(vocabulary.counts) + (1 << BUCKET_BITS), np.int16)
     symbols[:seeds] = np.arange(1, seeds + 1)
-    own = exchange(count_pairs(current, symbols, seeds + 1), 2, classes)[symbols]
-    pairs = count_pairs(current, own, 2 + classes)
-    for sweep in range(sweeps):
-        words = assign(current, common, own, pairs)
-        own = own.copy()
-        for code, group in words.where("code is not null").select("code", "own").collect():
-            if code >= seeds:
-                own[code] = group
-        rare = words.where("code is null").select("word", "n", "own")
-        current = with_rare_words(encoded, rare)
-        if sweep < sweeps - 1:
-            current = save(current, "classed")
-        pairs = count_pairs(current, own, 2 + classes)
-    # Only words that are not in the training text are left in class 0.
+    seeded = exchange(count_pairs(texts, symbols, seeds + 1), 2, classes).astype(np.uint8)
+    own = seeded[symbols]
+    pairs = count_pairs(texts, own, 2 + classes)
+    for _ in range(sweeps):
+        found = assign(texts, own, pairs)
+        found[:seeds] = own[:seeds]
+        own = found
+        pairs = count_pairs(texts, own, 2 + classes)
     sizes = pairs.sum(axis=0)
     pairs[0] = sizes
     table = pairs + 1
-    return Model(common, np.array([n_ends, *[n for _, n in top]], float), own, rare,
-                 np.log10(table / table.sum(axis=1, keepdims=True)), sizes,
-                 math.log10(n_tokens + n_words + 1), int(n_tokens))
+    return Model(own, np.log10(table / table.sum(axis=1, keepdims=True)), sizes)
+
 
+def score(texts: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: Model) -> DataFrame:
+    """One row per encoded text: doc_id, learns, n_tokens, n_known, base_score (add-one
+    unigrams), score and perplexity.
 
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: doc_id, n_tokens, n_known, base_score (add-one
-    unigrams), score and perplexity.  Null texts count as empty: they have only
-    their end."""
-    held = docs.sparkSession.sparkContext.broadcast(
-        (model.counts, model.own, model.transitions, np.maximum(model.sizes, 1), model.all_total))
+    Of each class, all words that training did not see are one word that it saw once."""
+    rare = (texts.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(
+        F.count(F.lit(1)).alias("known"), F.sum(F.log10(F.col("n") + 1)).alias("plus_one"), F.sum(F.log10("n")).alias("logs")))
+    n = vocabulary.counts.astype(float)
+    held = texts.sparkSession.sparkContext.broadcast(
+        (np.log10(n + 1), np.log10(np.maximum(n, 1)), n > 0, model.own, model.transitions, np.log10(model.sizes + 1)))
+    all_total = np.log10(vocabulary.n_tokens + vocabulary.n_words + 1)
 
     def rows(read: Iterator[tuple]) -> Iterator[tuple]:
-        common_counts, common_own, transitions, sizes, all_total = held.value
-        for doc_id, codes, rare, places, counts, classes in read:
+        plus_one, logs, seen, own, transitions, sizes = held.value
+        for row, doc_id, learns, codes in read:
             codes = np.frombuffer(codes, np.int32)
-            n = _lookup(common_counts, len(rare), places, counts)[codes]
-            own = _lookup(common_own, len(rare), places, classes)[codes]
-            base = float(np.log10(n + 1).sum()) - all_total * len(codes)
-            # All words that training did not see are one word, the only one of its class.
-            shares = np.log10(np.where(own > 0, np.maximum(n, 1) / sizes[own], 1))
-            total = float(transitions[np.concatenate([[1], own[:-1]]), own].sum() + shares.sum())
-            yield doc_id, len(codes), int((n > 0).sum()), base, total, 10 ** (-total / len(codes))
+            frequent, ids = codes[codes < len(logs)], own[codes]
+            total = transitions[np.append(1, ids[:-1]), ids].sum() - sizes[ids].sum() + logs[frequent].sum()
+            yield (row, doc_id, learns, len(codes), int(seen[frequent].sum()),
+                   float(plus_one[frequent].sum() - all_total * len(codes)), float(total))
 
-    known = with_rare_words(encode(docs, model.common, id_col, text_col), model.rare)
-    return map_rows(known.select("doc_id", "codes", "rare", "places", "counts", "classes"), rows,
-                    "doc_id long, n_tokens long, n_known long, base_score double, score double, perplexity double")
+    known = map_rows(texts.select("row", "doc_id", "learns", "codes"), rows,
+                     "row long, doc_id long, learns boolean, n_tokens long, n_known long, base_score double, score double")
+    none = F.lit(0)
+    found = known.join(rare, "row", "left").select(
+        "doc_id", "learns", "n_tokens", (F.col("n_known") + F.coalesce("known", none)).alias("n_known"),
+        (F.col("base_score") + F.coalesce("plus_one", none)).alias("base_score"),
+        (F.col("score") + F.coalesce("logs", none)).alias("score"))
+    return found.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -295,12 +315,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
 
 
+def score_documents(docs: DataFrame, learns: Column, common_words: int = 500_000, id_col: str = "doc_id",
+                    text_col: str = "text", **training: int) -> DataFrame:
+    """Score every row with a model of the rows that ``learns`` marks; also has train_tokens.
+
+    Null texts count as empty: they have only their end.  Repeated rows are scored alike, and
+    count as often as they stand in the training rows; other columns are ignored."""
+    counts = save(count_words(docs.where(learns).select(F.col(text_col).cast("binary"))), "word-counts")
+    vocabulary = frequent_words(counts, common_words)
+    texts = encode(docs, vocabulary, learns, id_col, text_col)
+    model = train(texts.where("learns"), vocabulary, **training)
+    return score(texts, counts, vocabulary, model).withColumn("train_tokens", F.lit(vocabulary.n_tokens).cast("long"))
+
+
 def run_language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model of the documents that are not held out."""
-    docs = documents(spark, tables_dir)
-    texts = docs.where(~held_out(F.col("doc_id"))).select(F.col("text").cast("binary"))
-    counts = save(count_words(texts), "word-counts")
-    model = train(texts, counts)
-    return score(docs, model).select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")
+    scored = score_documents(documents(spark, tables_dir), ~held_out(F.col("doc_id")))
+    return scored.select("doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "perplexity")

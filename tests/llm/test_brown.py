@@ -9,24 +9,29 @@ from pyspark.sql import functions as F
 from reelpulse.llm import brown
 
 
-def classes(model):
-    return ({w: int(model.own[i]) for w, i in model.common.items()}
-            | {bytes(r.word): r.own for r in model.rare.collect()})
+def learn(docs, common_words, **training):
+    texts = docs.select(F.col("text").cast("binary"))
+    counts = brown.count_words(texts, held=20)
+    vocabulary = brown.frequent_words(counts, common_words)
+    return counts, vocabulary, brown.train(brown.encode(docs, vocabulary), vocabulary, **training)
+
+
+def class_of(word, vocabulary, model):
+    return int(model.own[vocabulary.encode(brown.hash_words(word.encode())[:1])][0])
 
 
 def test_every_training_word_gets_the_class_of_its_kind(make_docs):
     rng = random.Random(4)
     kinds = [[f"{kind}{i}" for i in range(200)] for kind in "sv"]
     weights = [50] * 5 + [1] * 195
-    texts = make_docs([" ".join(rng.choices(kinds[i % 2], weights)[0] for i in range(40)) for _ in range(300)])
-    texts = texts.select(F.col("text").cast("binary"))
-    model = brown.train(texts, brown.count_words(texts), clustered_words=10, classes=2, common_words=30)
-    found = classes(model)
-    assert len(found) > 300 and model.rare.count() > 250
-    for kind in b"sv":
+    texts = [" ".join(rng.choices(kinds[i % 2], weights)[0] for i in range(40)) for _ in range(300)]
+    _, vocabulary, model = learn(make_docs(texts), 30, clustered_words=10, classes=2)
+    found = {w: class_of(w, vocabulary, model) for t in texts for w in t.split()}
+    assert len(found) > 300 and len(vocabulary.words) <= 31
+    for kind in "sv":
         own = Counter(c for w, c in found.items() if w[0] == kind)
         assert own.most_common(1)[0][1] > 0.98 * own.total()
-    assert found[b"s0"] != found[b"v0"]
+    assert found["s0"] != found["v0"]
 
 
 def test_exchange_finds_alternating_classes():
@@ -49,10 +54,8 @@ def test_base_scores_match_counting_and_classes_help(make_docs):
 
     train = [text() for _ in range(300)]
     test = [None, "", "S1  v2\nunseen", "É é", *[text() for _ in range(50)]]
-    texts = make_docs(train).select(F.col("text").cast("binary"))
-    counts = brown.count_words(texts, held=20)
-    model = brown.train(texts, counts, clustered_words=50, classes=4, common_words=55)
-    rows = {r.doc_id: r for r in brown.score(make_docs(test), model).collect()}
+    counts, vocabulary, model = learn(make_docs(train), 55, clustered_words=50, classes=4)
+    rows = {r.doc_id: r for r in brown.score(brown.encode(make_docs(test), vocabulary), counts, vocabulary, model).collect()}
     c = Counter(w for t in train for w in [*t.split(), None])
     total = sum(c.values()) + len(c) + 1
     for i, t in enumerate(test):
@@ -63,22 +66,32 @@ def test_base_scores_match_counting_and_classes_help(make_docs):
 
 
 def test_next_word_chances_sum_to_one(make_docs):
-    docs = make_docs(["a b a c", "b a d e f"])
-    texts = docs.select(F.col("text").cast("binary"))
-    counts = brown.count_words(texts)
-    model = brown.train(texts, counts, clustered_words=3, classes=2, common_words=4)
-    rows = brown.score(make_docs(["", "a", "b", "c", "d", "e", "f", "unseen"]), model).collect()
-    after = {r.doc_id: r.score for r in rows}
-    shares = [10 ** after[0]]
-    for i, word in enumerate([b"a", b"b", b"c", b"d", b"e", b"f", b"unseen"], 1):
-        own = classes(model).get(word, 0)
-        shares.append(10 ** (after[i] - model.transitions[own][1]))
-    assert sum(shares) == pytest.approx(1)
+    counts, vocabulary, model = learn(make_docs(["a b a c", "b a d e f"]), 4, clustered_words=3, classes=2)
+    words = [*"abcdef", "unseen"]
+    texts = brown.encode(make_docs(["", *words]), vocabulary)
+    after = {r.doc_id: r.score for r in brown.score(texts, counts, vocabulary, model).collect()}
+    end = 10 ** after[0]
+    chances = [end] + [10 ** (after[i] - after_end(w, vocabulary, model)) for i, w in enumerate(words, 1)]
+    # The other classes, and the end, also leave room for one word that was not seen.
+    chances += [10 ** model.transitions[1, c] / (model.sizes[c] + 1) for c in range(1, 4)]
+    assert sum(chances) == pytest.approx(1)
+
+
+def after_end(word, vocabulary, model):
+    return model.transitions[class_of(word, vocabulary, model), 1] + math.log10(model.sizes[1] / (model.sizes[1] + 1))
+
+
+def test_odd_rows(make_docs):
+    long = "word " * 300_000
+    docs = make_docs([(1, "a b", "en", "x"), (1, "a b", "en", "x"), (2, long, None, None), (3, None, "en", "x"), (None, "b", "en", "x")])
+    docs = docs.withColumnsRenamed({"lang": "codes", "source": "rare", "n_chars": "row"})
+    rows = brown.score_documents(docs, F.col("text").isNotNull(), common_words=1).collect()
+    found = Counter((r.doc_id, r.learns, r.n_tokens, r.n_known) for r in rows)
+    assert found == {(1, True, 3, 3): 2, (2, True, 300_001, 300_001): 1, (3, False, 1, 1): 1, (None, True, 2, 2): 1}
+    assert {r.train_tokens for r in rows} == {300_009} and len({r.score for r in rows if r.doc_id == 1}) == 1
 
 
 def test_no_training_text_and_no_rows(make_docs):
-    texts = make_docs([]).select(F.col("text").cast("binary"))
-    counts = brown.count_words(texts)
-    model = brown.train(texts, counts)
-    assert all(math.isfinite(r.score) for r in brown.score(make_docs(["a b", None]), model).collect())
-    assert brown.score(make_docs([]), model).count() == 0
+    rows = brown.score_documents(make_docs(["a b", None]), F.lit(False)).collect()
+    assert len(rows) == 2 and all(math.isfinite(r.score) for r in rows)
+    assert brown.score_documents(make_docs([]), F.lit(True)).count() == 0
