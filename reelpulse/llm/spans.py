@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm.tables import documents, map_rows, save, saved_for_now
+from reelpulse.llm.tables import documents, join_found, map_rows, save, saved_for_now
 
 _END = re.compile(rb"(?:[.!?]\s|\n)\s*")
 _WORD = re.compile(rb"\S+\s*")
@@ -54,16 +54,28 @@ def sentences(text: bytes) -> list[tuple[int, int, bytes]]:
 def runs(found: list[tuple[int, int, bytes]], run_sentences: int,
          run_words: int) -> Iterator[tuple[int, int, int]]:
     """(hash, first sentence, sentences) of the run that starts at each sentence:
-    at least so many sentences, and on until it has so many words."""
+    at least so many sentences, and on until it has so many words.
+
+    The last run ends with the text and starts as early as it must, so that every
+    sentence is in a run; of a short text it is all there is."""
     sizes = [words.count(b" ") + 1 for _, _, words in found]
+    places = []
     for first in range(len(found) - run_sentences + 1):
         last, total = first + run_sentences, sum(sizes[first:first + run_sentences])
         while total < run_words and last < len(found):
             total += sizes[last]
             last += 1
         if total >= run_words:
-            value = xxhash.xxh3_64_intdigest(b" ".join([w for _, _, w in found[first:last]]))
-            yield value - (1 << 64) if value >> 63 else value, first, last - first
+            places.append((first, last))
+    first, total = len(found), 0
+    while first and (len(found) - first < run_sentences or total < run_words):
+        first -= 1
+        total += sizes[first]
+    if found and (not places or places[-1][1] < len(found)):
+        places.append((first, len(found)))
+    for first, last in places:
+        value = xxhash.xxh3_64_intdigest(b" ".join([w for _, _, w in found[first:last]]))
+        yield value - (1 << 64) if value >> 63 else value, first, last - first
 
 
 def dedup_spans(docs: DataFrame, run_sentences: int = 3, run_words: int = 12,
@@ -72,8 +84,9 @@ def dedup_spans(docs: DataFrame, run_sentences: int = 3, run_words: int = 12,
     n_removed and ``removed``, the byte ranges cut from the UTF-8 text.
 
     The first occurrence is the one with the smallest document id (null first),
-    then the earliest in its text.  Texts without repeats come back unchanged;
-    null texts stay null.  Rows equal in id and text count as one row."""
+    then the earliest in its text.  A text too short for a run is compared as a
+    whole.  Texts without repeats come back unchanged; null texts stay null; other
+    columns are ignored.  Rows equal in id and text count as one row."""
     texts = docs.select(F.xxhash64(id_col, text_col).alias("row_key"),
                         F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("binary").alias("body"))
@@ -88,9 +101,9 @@ def dedup_spans(docs: DataFrame, run_sentences: int = 3, run_words: int = 12,
     with saved_for_now(every_run, "sentence-runs") as found:
         # Most runs occur once; they are left out by count before any place is compared.
         counts = found.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        repeated = save(found.join(counts, "run", "left_semi"), "repeated-runs")
-    earliest = repeated.groupBy("run").agg(F.min(start).alias("earliest"))
-    later = (repeated.join(earliest, "run").where(~start.eqNullSafe(F.col("earliest")))
+        repeated = save(join_found(found, counts, "run", "n", "row_key").where("n is not null").drop("n"), "repeated-runs")
+    earliest = repeated.groupBy("run").agg(F.min(start).alias("earliest"), F.count(F.lit(1)).alias("n"))
+    later = (join_found(repeated, earliest, "run", "n", "row_key").where(~start.eqNullSafe(F.col("earliest")))
              .groupBy("row_key").agg(F.collect_set(F.struct("first", "size")).alias("cuts"))
              .select("row_key", F.transform("cuts", lambda c: c["first"]).alias("firsts"),
                      F.transform("cuts", lambda c: c["size"]).alias("sizes")))
