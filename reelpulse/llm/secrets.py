@@ -31,6 +31,30 @@ _TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 _CHARACTERS = 128
 
 
+# Words that names in programs, files and addresses are commonly made of.
+NAME_WORDS = """access account action active address admin alert apply archive array asset attempt backup base batch block board
+body bool browser buffer build button cache call cancel category change channel char check child class client clock close cloud
+code color column command config connect content context control convert cookie copy count create current custom dashboard data
+date debug default delete detail device direct disk display document domain down drive driver edit email enable engine entry
+error event example exchange export extra factory failed feature field file filter final first flag folder font format frame
+from full function gateway global graph grid group guest handler hash header height help hidden home hook host icon image
+import index info init input insert install item job join json key label language last layout length level library license
+limit line link list load local lock login main make manager map margin master match max media member memory menu message
+""".split()
+
+
+def ordinary_names() -> Iterator[str]:
+    """Labelled samples of ordinary strings: two words joined in each way that names are
+    written, with numbers, times and rulers between them."""
+    for i, a in enumerate(NAME_WORDS):
+        for step in (1, 17, 53, 101):
+            b = NAME_WORDS[(i + step) % len(NAME_WORDS)]
+            yield from (f"{a}{b.title()}", f"{a.title()}{b.title()}", f"{a}_{b}", f"{a}-{b}", f"/{a}/{b}/", f"{a}{b}",
+                        f"{a}_{b}".upper(), f"{a}{step}", f"{a}-{step}", f"{b}_{i:03}", f"{a}={b}")
+        yield f"{2000 + i % 30}-{i % 12 + 1:02}-{i % 28 + 1:02}T{i % 24:02}-{i % 60:02}-{i * 7 % 60:02}-{i * 7919 % 1_000_000:06}"
+    yield from (ruler * 40 for ruler in "=-_/+")
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, index of the kind, end) of each match, in order."""
     lower = text.lower()
@@ -67,26 +91,34 @@ def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return counts.groupBy("secret", "pair").agg(F.sum("n").alias("n"))
 
 
-def train(counts: DataFrame, smoothing: float = 5.0) -> np.ndarray:
+def train(counts: DataFrame, smoothing: float = 5.0, names: float = 0.5) -> np.ndarray:
     """Log ratio of each character's chance to follow another in secrets against
     ordinary strings.  ``smoothing`` counts are added to each row: for secrets
     evenly over the characters that tokens use, so an unseen secret alphabet still
-    scores as random, and for ordinary strings in proportion to their characters."""
+    scores as random, and for ordinary strings in proportion to their characters.
+
+    Running text has few capitals, digits and symbols inside its words, so ``names``
+    of the ordinary model comes from ``ordinary_names``."""
     token = np.array([bool(_TOKEN.fullmatch(chr(c) * 16)) for c in range(_CHARACTERS)])
-    tables = np.zeros((2, _CHARACTERS, _CHARACTERS))
+    tables = np.zeros((3, _CHARACTERS, _CHARACTERS))
     for secret, pair, n in counts.collect():
         tables[int(secret)].flat[pair] = n
+    for name in ordinary_names():
+        codes = np.frombuffer(name.encode(), np.uint8)
+        np.add.at(tables[2], (codes[:-1], codes[1:]), 1)
     # Secrets of one alphabet must not rule out the others: evidence is capped
     # at a weight like that of the smoothing.
     tables *= token & token[:, None]
     rows = tables[1].sum(axis=1, keepdims=True)
     tables[1] *= smoothing / np.maximum(rows, smoothing)
-    characters = tables[0].sum(axis=0) + token
-    even = np.stack([characters / characters.sum(), token / token.sum()])
+    characters = tables.sum(axis=1) + token
+    even = characters / characters.sum(axis=1, keepdims=True)
+    even[1] = token / token.sum()
     shares = tables + smoothing * even[:, None, :]
     shares /= shares.sum(axis=2, keepdims=True)
+    ordinary = (1 - names) * shares[0] + names * shares[2]
     with np.errstate(divide="ignore", invalid="ignore"):
-        return np.where(token & token[:, None], np.log(shares[1] / shares[0]), 0.0)
+        return np.where(token & token[:, None], np.log(shares[1] / ordinary), 0.0)
 
 
 def random_spans(text: str, ratios: np.ndarray, per_character: float) -> Iterator[tuple[int, int, int]]:

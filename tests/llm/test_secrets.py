@@ -2,6 +2,8 @@ import random
 import re
 import string
 
+import numpy as np
+
 from reelpulse.llm import secrets
 
 # All credentials below are made up for the test.
@@ -44,3 +46,26 @@ def test_models_separate_held_out_random_strings_from_identifiers(make_docs):
     assert [rows[i].spans for i in range(4)] == ["", "", "random:2:30", "assign:0:16,assign:17:33"]
     assert rows[2].patterns == "" and rows[3].n_assign == 2
     assert secrets.find_secrets(make_docs([]), secrets.train(secrets.labelled_strings(make_docs([])))).count() == 0
+
+
+def test_ordinary_names_pass_and_random_strings_do_not(make_docs):
+    # Made up for the test; most of these words are not in the models' samples.
+    names = ["getUserAccountDetailsFromDatabase", "customer_id_primary_key_index", "/usr/local/share/applications/readme",
+             "2024-01-09T12-30-45-123456", "=" * 20, "calculateMonthlyInterestRate", "org/apache/hadoop/security/",
+             "SPARK_WORKER_MEMORY_FRACTION", "internationalization", "WednesdayAfternoonMeeting", "KubernetesPodAutoscaler",
+             "tests/fixtures/weekly_snapshot_2023", "20240109123045123", "https-everywhere-extension"]
+    ratios = secrets.train(secrets.labelled_strings(make_docs(["The quick brown fox jumps over the lazy dog. " * 50])))
+    rng = random.Random(7)
+    alphabets = [string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/",
+                 string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567"]
+    keys = ["".join(rng.choices(a, k=n)) for a in alphabets for n in (16, 24, 40) for _ in range(200)]
+    docs = make_docs([*names, *keys]).withColumnsRenamed({"lang": "spans", "source": "patterns"})
+    found = {r.doc_id: r.n_random for r in secrets.find_secrets(docs, ratios).collect()}
+    assert [names[i] for i in range(len(names)) if found[i]] == []
+    assert sum(found[i] > 0 for i in range(len(names), len(found))) >= 0.95 * len(keys)
+
+
+def test_repeated_rows_and_long_texts(make_docs):
+    text = "word " * 200_000 + "password=abcdefgh1234"
+    rows = secrets.find_secrets(make_docs([(1, text, None, None)] * 2), np.zeros((128, 128))).collect()
+    assert [r.spans for r in rows] == ["assign:1000000:1000021"] * 2
