@@ -90,7 +90,9 @@ def join_found(rows: DataFrame, found: DataFrame, key: str, n: str, deal_by: str
     columns = [c for c in found.columns if c != key]
     common = F.col(n) * 1000 > found.agg(F.sum(n)).scalar()
     few = found.where(common).select(key, F.struct(*columns).alias("_few"))
-    rest = found.where(~common).select(key, F.lit(0).alias("_deal"), F.struct(*columns).alias("_rest"))
+    # A plain 0 would become a condition, and rows would be dealt by their key alone.
+    rest = found.where(~common).select(key, F.least(F.col(n), F.lit(0)).cast("int").alias("_deal"),
+                                       F.struct(*columns).alias("_rest"))
     alone = F.col("_few").isNotNull() | F.col(key).isNull()
     dealt = rows.join(F.broadcast(few), key, "left").withColumn(
         "_deal", F.when(alone, F.pmod(F.xxhash64(deal_by), F.lit(100_000)) + 1).otherwise(0).cast("int"))
