@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from reelpulse.llm.tables import documents, map_rows, save
 
 END = 0  # stands for the end of a text; no word is hashed to it
-BUCKET_BITS = 24
+BUCKET_BITS = 22
 BLOCK = 4096  # codes whose neighbours are counted together
 HELD_TOKENS = 4_000_000
 
@@ -129,14 +129,15 @@ def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 
 def count_pairs(texts: DataFrame, own: np.ndarray, size: int) -> np.ndarray:
-    """Counts of pairs of neighbouring classes.  ``own`` has the class of each code.  The
-    result has one cell per pair of classes, whatever the size of the corpus."""
+    """Counts of pairs of neighbouring classes.  ``own`` has the class of each code; codes behind
+    its end have its last class.  The result has one cell per pair of classes, whatever the size
+    of the corpus."""
     held = texts.sparkSession.sparkContext.broadcast(own)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, last = np.zeros(size * size, np.int64), None
         for codes in _gathered(_codes(batches), HELD_TOKENS):
-            ids = held.value[codes].astype(np.int64)
+            ids = held.value[np.minimum(codes, len(held.value) - 1)].astype(np.int64)
             ids = ids if last is None else np.append(last, ids)
             counts += np.bincount(ids[:-1] * size + ids[1:], minlength=size * size)
             last = ids[-1]
@@ -145,6 +146,7 @@ def count_pairs(texts: DataFrame, own: np.ndarray, size: int) -> np.ndarray:
 
     total = np.zeros(size * size)
     pairs = texts.select("codes").mapInArrow(rows, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    held.destroy()
     total[pairs["pair"]] = pairs["n"]
     return total.reshape(size, size)
 
@@ -194,6 +196,7 @@ def assign(texts: DataFrame, own: np.ndarray, pairs: np.ndarray, held_tokens: in
     for block, classes in map_rows(counted.repartition("block").sortWithinPartitions("block"), best,
                                    "block long, classes binary").toLocalIterator():
         found[block * BLOCK:(block + 1) * BLOCK] = np.frombuffer(classes, np.uint8)
+    held.destroy()
     return found[:len(own)]
 
 
@@ -263,10 +266,9 @@ def train(texts: DataFrame, vocabulary: Vocabulary, clustered_words: int = 500,
     """Seed classes with the ``clustered_words`` most frequent words of encoded texts, then give
     every other word its class in ``sweeps`` over them."""
     seeds = min(clustered_words + 1, len(vocabulary.counts))
-    symbols = np.zeros(len(vocabulary.counts) + (1 << BUCKET_BITS), np.int16)
-    symbols[:seeds] = np.arange(1, seeds + 1)
-    seeded = exchange(count_pairs(texts, symbols, seeds + 1), 2, classes).astype(np.uint8)
-    own = seeded[symbols]
+    symbols = np.append(np.arange(1, seeds + 1), 0)
+    own = np.zeros(len(vocabulary.counts) + (1 << BUCKET_BITS), np.uint8)
+    own[:seeds] = exchange(count_pairs(texts, symbols, seeds + 1), 2, classes)[1:]
     pairs = count_pairs(texts, own, 2 + classes)
     for _ in range(sweeps):
         found = assign(texts, own, pairs)
