@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.functions import messages as msg
+from reelpulse.schemas import POST_WITH_ID
 
 POST = "post"
 DELETION = "deletion"
@@ -25,7 +26,7 @@ def with_parsed(messages: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``j``, the message parsed against the post schema, and ``is_post``."""
     v = F.col(value)
     return (messages.withColumn("j", msg.parse_json(v))
-            .withColumn("is_post", msg.is_object(v, F.col("j"))))
+            .withColumn("is_post", msg.is_object(F.col("j"))))
 
 
 def _posts_only(messages: DataFrame, fields: list[Column]) -> DataFrame:
@@ -36,7 +37,7 @@ def _posts_only(messages: DataFrame, fields: list[Column]) -> DataFrame:
     parse result would be pushed below the projection and re-parse the value
     for every condition."""
     parsed = messages.withColumn("j", msg.parse_json(F.col("value")))
-    one = F.when(msg.is_object(F.col("value"), F.col("j")), F.array(F.struct(*fields)))
+    one = F.when(msg.is_object(F.col("j")), F.array(F.struct(*fields)))
     return parsed.select(F.explode(one).alias("_p")).select("_p.*")
 
 
@@ -101,7 +102,7 @@ def malformed_messages(messages: DataFrame) -> DataFrame:
     v, j = F.col("value"), F.col("j")
     row = F.struct("seq", "ts", "value", msg.malformed_reason(v, j).alias("reason"))
     parsed = messages.withColumn("j", msg.parse_json(v))
-    return parsed.select(F.explode(F.when(~msg.is_object(v, j), F.array(row))).alias("_m")).select("_m.*")
+    return parsed.select(F.explode(F.when(~msg.is_object(j), F.array(row))).alias("_m")).select("_m.*")
 
 
 def tag_occurrences(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -117,3 +118,19 @@ def tag_occurrences(posts: DataFrame, keep: list[str] | None = None) -> DataFram
 def in_language(posts: DataFrame, language: str) -> DataFrame:
     """Posts whose language equals ``language`` ignoring ASCII letter case."""
     return posts.where(ascii_lower("language") == ascii_lower(F.lit(language)))
+
+
+def post_versions(messages: DataFrame) -> DataFrame:
+    """(post_id, post) of messages that give or delete a post: (deleted, seq, ts, language, text,
+    tags).  The greatest of a post's versions is the current one: a deletion counts for good,
+    whether it comes before or after the post."""
+    v, j = F.col("value"), F.col("j")
+    deleted = msg.is_deletion(v, j)
+    named = F.from_json(msg.post(j)["delete"], "status struct<id bigint>")["status"]["id"]
+    content = [F.when(~deleted, c).alias(name) for c, name in (
+        (F.col("seq"), "seq"), (F.col("ts"), "ts"), (msg.language(j), "language"), (msg.text(j), "text"), (msg.tags(j), "tags"))]
+    version = F.struct(F.when(deleted, named).otherwise(msg.post(j)["id"]).alias("post_id"),
+                       F.struct(deleted.alias("deleted"), *content).alias("post"))
+    parsed = messages.withColumn("j", msg.parse_json(v, POST_WITH_ID))
+    found = parsed.select(F.explode(F.when(msg.is_object(j), F.array(version))).alias("_v")).select("_v.*")
+    return found.where("post_id is not null")

@@ -358,6 +358,18 @@ occ AS (
 
 PARSE_POSTS_SQL = "WITH " + POSTS_CTE + "SELECT seq, ts, language, text, tags FROM t"
 
+CURRENT_POSTS_SQL = "WITH " + POSTS_CTE + """,
+ids AS (
+  SELECT m.seq, t.is_deletion, t.ts, t.language, t.text, t.tags,
+         CASE WHEN t.is_deletion THEN json_extract(m.value, '$.delete.status.id')
+              ELSE json_extract(m.value, '$.id') END AS id
+  FROM (SELECT DISTINCT seq, value FROM msgs WHERE reason IS NULL) m JOIN (SELECT DISTINCT * FROM t) t USING (seq)),
+whole AS (SELECT * REPLACE (CAST(id AS BIGINT) AS id) FROM ids WHERE json_type(id) IN ('UBIGINT', 'BIGINT'))
+SELECT id AS post_id, seq, ts, language, text, tags FROM whole
+WHERE NOT is_deletion AND id NOT IN (SELECT id FROM whole WHERE is_deletion)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+"""
+
 MALFORMED_MESSAGES_SQL = "WITH " + POSTS_CTE + """
 SELECT seq, ts, value, reason FROM msgs WHERE reason IS NOT NULL
 """

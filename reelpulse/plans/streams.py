@@ -118,6 +118,10 @@ def run_live_gated_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out").select("post_seq", "language", "tag")
 
 
+def run_current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _totals(spark, tables_dir, tt.CURRENT_POSTS)
+
+
 def run_live_window_report(spark: SparkSession, tables_dir: str, size: int = 5) -> DataFrame:
     """A replay arrives within seconds, so its windows are shorter than the job's usual minute."""
     root = scratch_path(spark, "live_window_report")

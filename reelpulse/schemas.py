@@ -45,6 +45,8 @@ POST_JSON = T.StructType([
     T.StructField(CORRUPT_FIELD, T.StringType()),
 ])
 
+POST_WITH_ID = T.StructType([*POST_JSON.fields, T.StructField("id", T.LongType())])
+
 # A typed post.
 POSTS = T.StructType([
     T.StructField("seq", T.LongType()),

@@ -37,13 +37,15 @@ MERGE_EVERY = 50
 class Totals:
     """``totals`` groups a stream by ``keys``; ``report`` turns the newest rows into the
     job's result.  ``window`` names the key that tells windows apart.  ``cut`` drops rows of
-    a complete window that can never be in its report, since totals only grow."""
+    a complete window that can never be in its report, since totals only grow.  Jobs with
+    windows or ``quarantine`` set malformed messages aside."""
     name: str
     totals: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
     report: Callable[[DataFrame], DataFrame] = lambda rows: rows
     cut: Callable[[DataFrame], DataFrame] = lambda rows: rows
     window: str | None = None
+    quarantine: bool = False
     source_schema: T.StructType = MESSAGES
 
     def schema(self, spark: SparkSession) -> T.StructType:
@@ -84,12 +86,12 @@ def _write_rows(changed: DataFrame, root: str, job: Totals, batch_id: int) -> No
 
 
 def run_totals(stream: DataFrame, root: str, job: Totals, trigger: dict | None = None) -> None:
-    """Keep the job's result table up to date.  Jobs with windows also set malformed messages
-    aside, with a query of their own next to the counting one."""
+    """Keep the job's result table up to date.  Malformed messages are set aside by a query of
+    their own."""
     write = _write_windows if job.window else _write_rows
     queries = [run_batches(job.totals(stream), lambda rows, n: write(rows, root, job, n), f"{root}/{CHECKPOINT}",
                            trigger, wait=False, output_mode="update")]
-    if job.window:
+    if job.window or job.quarantine:
         queries.append(run_batches(po.malformed_messages(stream), lambda rows, n: write_batch(rows, root, QUARANTINE_OUT, n),
                                    f"{root}/{CHECKPOINT}_{QUARANTINE_OUT}", trigger, wait=False))
     try:
@@ -174,6 +176,11 @@ LATEST_RATINGS = Totals(
     ("user_id", "movie_id"), lambda rows: rows.select("user_id", "movie_id", "w.rating", "w.timestamp"),
     source_schema=RATINGS)
 
+CURRENT_POSTS = Totals(
+    "current_posts", lambda messages: po.post_versions(messages).groupBy("post_id").agg(F.max("post").alias("post")),
+    ("post_id",), lambda rows: rows.where("not post.deleted").select("post_id", *[
+        f"post.{c}" for c in ("seq", "ts", "language", "text", "tags")]), quarantine=True)
+
 # Up to this many different tags in a window are listed, and so counted exactly.
 EXACT_TAGS = 100
 

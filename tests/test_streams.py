@@ -26,6 +26,7 @@ CASES = [
     ("gated_tags", st.run_gated_tags, ct.GATED_TAGS_SQL),
     ("gated_tag_counts_per_window", st.run_gated_tag_counts_per_window,
      ct.GATED_TAG_COUNTS_PER_WINDOW_SQL),
+    ("current_posts", st.run_current_posts, ps.CURRENT_POSTS_SQL),
     ("distinct_posts", st.run_distinct_posts, ps.DISTINCT_POSTS_SQL),
 ]
 
