@@ -1,12 +1,16 @@
-"""Hashtag communities: connected components of the co-occurrence graph."""
+"""Graphs in the message stream: hashtags used together, and accounts that repost each other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from reelpulse.functions import messages as msg
 from reelpulse.operators import posts as po
 from reelpulse.operators.components import connected_components
+from reelpulse.schemas import POST_JSON
+from reelpulse.session import scratch_path
 from reelpulse.sources import tables
 
 
@@ -29,3 +33,53 @@ def tag_communities(messages: DataFrame) -> DataFrame:
 
 def run_tag_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_communities(tables.posts(spark, tables_dir))
+
+
+FOLLOW = 0.85  # of an account's influence, what passes on to those it reposts
+
+
+def repost_links(messages: DataFrame) -> DataFrame:
+    """(account, reposted): who reposted whom at least once, other than themselves."""
+    v, j = F.col("value"), F.col("j")
+    user = T.StructType([*POST_JSON.fields, T.StructField("user", T.StructType([T.StructField("screen_name", T.StringType())]))])
+    names = F.struct(F.when(msg.is_object(j), msg.post(j)["user"]["screen_name"]).alias("account"),
+                     F.regexp_extract(msg.text(j), r"^RT @([^\s:]+):", 1).alias("reposted"))
+    found = messages.select("value", msg.parse_json(v, user).alias("j")).select(F.explode(F.array(names)).alias("n")).select("n.*")
+    return found.where("account <> '' and reposted <> '' and account <> reposted").distinct()
+
+
+def repost_influence(messages: DataFrame, error: float = 0.0005) -> DataFrame:
+    """Each account in a repost, how many accounts repost it, and its share of all influence.
+
+    An account has one unit of its own and passes ``FOLLOW`` of its influence on, in equal
+    parts, to the accounts that it reposts.  Each step moves what arrived in the step before
+    one link further.  What is under way loses at least 1 - ``FOLLOW`` of itself per step, so its
+    sum bounds all that can still arrive; the job ends once that is under ``error`` of
+    any account's influence.  Scores are shares, which spreads the influence of accounts that
+    repost nobody evenly over all."""
+    spark = messages.sparkSession
+    root = scratch_path(spark, "repost_influence")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    links = saved(repost_links(messages), "links")
+    degrees = links.groupBy("account").agg((F.lit(FOLLOW) / F.count(F.lit(1))).alias("part"))
+    links = saved(links.join(degrees, "account"), "weighted")
+    moving = links.select(F.explode(F.array("account", "reposted")).alias("account")).distinct().withColumn("moved", F.lit(1.0))
+    moving, step = saved(moving, "moved/step=0"), 0
+    while (moving.agg(F.sum("moved")).first()[0] or 0) * FOLLOW / (1 - FOLLOW) > error:
+        step += 1
+        moving = saved(links.join(moving, "account").groupBy(F.col("reposted").alias("account")).agg(
+            F.sum(F.col("moved") * F.col("part")).alias("moved")), f"moved/step={step}")
+    reposters = links.groupBy(F.col("reposted").alias("account")).agg(F.count(F.lit(1)).alias("reposters"))
+    totals = saved(spark.read.schema(moving.schema).parquet(f"{root}/moved").groupBy("account").agg(
+        F.sum("moved").alias("influence")), "influence")
+    return totals.join(reposters, "account", "left").select(
+        "account", F.coalesce("reposters", F.lit(0)).cast("long").alias("reposters"),
+        (F.col("influence") / totals.agg(F.sum("influence")).scalar()).alias("score"))
+
+
+def run_repost_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repost_influence(tables.posts(spark, tables_dir))
