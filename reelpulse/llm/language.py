@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm.tables import documents, map_rows, save
+from reelpulse.llm.tables import documents, join_found, map_rows, save
 from reelpulse.sources.tables import read_table
 
 BUCKETS = 8192
@@ -128,13 +128,13 @@ def identify(docs: DataFrame, declared: Column, host: Column, min_probability: f
             yield *row, n, logs.tolist(), _normalised(logs).tolist()
 
     scored = save(map_rows(rows_in, read_text, "row_key long, doc_id long, declared string, host string, "
-                           "suffix string, n int, logs array<double>, p array<double>"), "text-languages")
+                           "suffix string, n_triples int, logs array<double>, p array<double>"), "text-languages")
 
     def summed(df: DataFrame, name: str, *keys: str) -> DataFrame:
-        return df.groupBy(*keys).agg(F.array(*[F.sum(F.get("p", F.lit(i))) for i in range(size)]).alias(name))
+        return df.groupBy(*keys).agg(F.array(*[F.sum(F.get("p", F.lit(i))) for i in range(size)]).alias(name), F.count(F.lit(1)).alias("n"))
 
     # A tag has three letters at most, which bounds the rows collected here.
-    by_tag = {tag: np.array(p) for tag, p in summed(scored, "all", "declared").collect()}
+    by_tag = {tag: np.array(p) for tag, p, _ in summed(scored, "all", "declared").collect()}
     overall = sum(by_tag.values(), np.full(size, 1.0))
     tags = {tag: np.log((p + 0.1) / (overall + 0.1 * len(by_tag))) for tag, p in by_tag.items() if tag}
     hosts = summed(scored.where("host is not null"), "host_p", "host")
@@ -155,8 +155,8 @@ def identify(docs: DataFrame, declared: Column, host: Column, min_probability: f
             yield (doc_id, key, language, float(shares[best]),
                    bool(n > 0 and language and shares[best] >= min_probability))
 
-    joined = scored.join(hosts, "host", "left").join(suffixes, "suffix", "left")
-    return map_rows(joined.select("row_key", "doc_id", "declared", "n", "logs", "p", "host_p", "suffix_p"),
+    joined = join_found(join_found(scored, hosts, "host", "n", "row_key").drop("n"), suffixes, "suffix", "n", "row_key")
+    return map_rows(joined.select("row_key", "doc_id", "declared", "n_triples", "logs", "p", "host_p", "suffix_p"),
                     fuse, "doc_id long, row_key long, language string, probability double, kept boolean")
 
 
@@ -169,7 +169,7 @@ def run_document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every web page, from its visible text, ``lang`` attribute and address."""
     pages = read_table(spark, tables_dir, "pages")
-    bare = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
+    bare = F.trim(F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " "))
     found = identify(pages.withColumn("text", bare),
                      F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([\w-]+)", 1),
                      F.nullif(F.regexp_extract("url", r"^[a-z]+://(?:[^/@]*@)?([^/:?#]+)", 1), F.lit("")), id_col="page_id")

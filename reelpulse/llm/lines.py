@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm.tables import documents, map_rows, save, saved_for_now
+from reelpulse.llm.tables import documents, join_found, map_rows, save, saved_for_now
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -205,10 +205,11 @@ def dedup_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id",
         lines = _lines_with_company(every_line)
     start = F.struct("doc_id", "row_key", "place")
     texts = save(lines.groupBy("line").agg(F.min(start).alias("start"), F.first("words").alias("words"),
-                                           F.first("close").alias("close")), "distinct-lines")
+                                           F.first("close").alias("close"),
+                                           F.count(F.lit(1)).alias("n")), "distinct-lines")
     near = _near_lines(texts.where("close")).withColumn("near", F.lit(True))
-    earliest = texts.select("line", F.col("start").alias("earliest")).join(near, "line", "left")
-    cut = (lines.select("line", "row_key", "place", start.alias("start")).join(earliest, "line")
+    earliest = texts.select("line", F.col("start").alias("earliest"), "n").join(near, "line", "left")
+    cut = (join_found(lines.select("line", "row_key", "place", start.alias("start")), earliest, "line", "n", "row_key")
            .where(F.col("near") | ~F.col("start").eqNullSafe(F.col("earliest")))
            .groupBy("row_key").agg(F.collect_set("place").alias("cut_places"))
            .withColumnRenamed("row_key", "cut_row_key"))

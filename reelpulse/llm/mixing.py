@@ -110,4 +110,4 @@ def mix(docs: DataFrame, with_weights=cyclic_weights, share: float = SHARE_OF_AL
 
 def run_mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents' sources with weights 5, 2 and 1 in turn."""
-    return mix(documents(spark, tables_dir))
+    return mix(documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

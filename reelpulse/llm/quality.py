@@ -131,4 +131,5 @@ def run_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts, score and verdict for every document; people's quality labels
     name the trusted ones."""
     labels = read_table(spark, tables_dir, "labels")
-    return score_quality(documents(spark, tables_dir), labels.where("quality = 1"))
+    scored = score_quality(documents(spark, tables_dir), labels.where("quality = 1"))
+    return scored.select(*[c for c in scored.columns if c != "score"], "score")

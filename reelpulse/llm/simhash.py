@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm.tables import documents, map_rows, save
+from reelpulse.llm.tables import documents, join_found, map_rows, save
 from reelpulse.operators.components import connected_components
 
 HASH_SEED = 42
@@ -167,11 +167,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     if no document with an id is in it.  ``blocks`` sets the size of shards: with
     5 blocks and 3 bits a shard key has about 26 bits."""
     prints = save(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    distinct = prints.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("node"))
+    distinct = prints.where("doc_id is not null").groupBy("bits").agg(
+        F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n"))
     groups = connected_components(distinct.select("node"),
                                   links(distinct, max_bits, blocks, shard_rows))
-    by_bits = distinct.join(groups, "node").select("bits", F.col("component").alias("component_id"))
-    return prints.join(by_bits, "bits", "left").select("doc_id", "bits", "component_id")
+    by_bits = distinct.join(groups, "node").select("bits", F.col("component").alias("component_id"), "n")
+    return join_found(prints, by_bits, "bits", "n", "doc_id").select("doc_id", "bits", "component_id")
 
 
 def run_near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

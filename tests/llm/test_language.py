@@ -48,3 +48,15 @@ def test_nothing_declared_and_no_rows(make_docs):
     rows = language.identify(make_docs([(1, "text", None, None)]), F.col("lang"), F.col("source")).collect()
     assert [(r.language, r.kept) for r in rows] == [(None, False)]
     assert language.identify(make_docs([]), F.col("lang"), F.col("source")).count() == 0
+
+
+def test_pages_get_languages_from_all_evidence(spark, tmp_path):
+    page = '<html lang="{0}"><script>var x = "<p>";</script><body><p>{1}</p></body></html>'
+    words = {"en": "the thing with other words in it ", "de": "das schöne Ding mit anderen Wörtern "}
+    rows = [(i, f"http://www.{c}-site{i % 3}.{c}/a", page.format(c if i % 4 else "", words[c] * 5))
+            for i, c in enumerate(["en", "de"] * 40)]
+    rows += [(100, "http://www.de-site1.de/b", page.format("", "")), (101, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r for r in language.run_page_languages(spark, str(tmp_path)).collect()}
+    assert all(found[i].kept and found[i].language == ["en", "de"][i % 2] for i in range(80))
+    assert found[100].language == "de" and not found[100].kept and not found[101].kept
