@@ -28,19 +28,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id.  Documents
-    without an id stay."""
+    """Of near-duplicate documents, keep the one with the smallest id, once if its row is
+    repeated.  Documents without an id are compared with each other only, by their whole text."""
     groups = simhash.near_duplicate_groups(docs)
     copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    row = F.struct(*docs.columns).alias("row")
+    same = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("same")
+    kept = docs.join(copies, "doc_id", "left_anti").select("doc_id", same, row)
+    return kept.dropDuplicates(["doc_id", "same"]).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
     taken = mixing.mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
     joined = docs.join(taken, docs["doc_id"].eqNullSafe(taken["doc_id"]))
-    return (joined.select(*[docs[c] for c in docs.columns],
-                          F.explode(F.sequence(F.lit(1), taken["copies"])).alias("copy")).drop("copy"))
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return joined.select(F.explode(F.array_repeat(row, taken["copies"])).alias("row")).select("row.*")
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
