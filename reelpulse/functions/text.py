@@ -54,6 +54,22 @@ def release_year(title: str | Column = "title") -> Column:
     return F.when(digits != "", digits.cast("int"))
 
 
+def movie_name(title: str | Column = "title") -> Column:
+    """A title without a final ``(YYYY)``; a final ``, The`` moves to the front."""
+    trimmed = F.regexp_replace(null_as_empty(title), r"\s+\z", "")
+    name = F.regexp_replace(trimmed, r"\s*\([0-9]{4}\)\z", "")
+    return F.when(name.endswith(", The"), F.concat(F.lit("The "), F.regexp_replace(name, ", The\\z", ""))).otherwise(name)
+
+
+WORD = r"[\p{L}\p{M}\p{Nd}]+"
+
+
+def word_line(text: str | Column, word: str = WORD) -> Column:
+    """The words of a text in lower case, one space between them.  Words are runs of letters,
+    combining marks and digits."""
+    return F.lower(F.array_join(F.regexp_extract_all(_col(text), F.lit(word), F.lit(0)), " "))
+
+
 def unordered_pairs(arr: str | Column) -> Column:
     """All pairs (a, b) with a < b of a duplicate-free array, built inside the row.
 

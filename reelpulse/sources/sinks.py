@@ -20,6 +20,12 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.parquet(path)
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """The rows written under a new path and read back, so that no later step computes them again."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def show(df: DataFrame, n: int = 20) -> None:
     """Print rows to standard output without truncating fields."""
     df.show(n, truncate=False)
