@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,11 +46,11 @@ def movie_mentions_in_posts(movies: DataFrame, ratings: DataFrame, messages: Dat
     named = movies.select("movie_id", "title", tx.word_line(tx.movie_name()).alias("name")).where("name <> ''")
     names = named.select("name", F.substring_index("name", " ", OPENING).alias("opening")).distinct()
     texts = saved(po.parse_posts(messages, keep=["seq"]).select(
-        "seq", tx.word_line("text").alias("line")).where("line <> ''").distinct(), f"{root}/texts")
-    looked_up = texts.select("seq", F.explode(_openings(F.split("line", " "))).alias("opening"))
+        "seq", F.split(tx.word_line("text"), " ").alias("words")).distinct(), f"{root}/texts")
+    looked_up = texts.select("seq", F.explode(_openings(F.col("words"))).alias("opening"))
     found = saved(looked_up.join(names, "opening").select("seq", "name", (F.col("name") == F.col("opening")).alias("whole")),
                   f"{root}/found")
-    spaced = [F.concat(F.lit(" "), F.col(c), F.lit(" ")) for c in ("line", "name")]
+    spaced = [F.concat(F.lit(" "), c, F.lit(" ")) for c in (F.array_join("words", " "), F.col("name"))]
     longer = found.where("not whole").join(texts, "seq").where(F.contains(*spaced))
     counts = found.where("whole").select("seq", "name").unionByName(longer.select("seq", "name")).distinct().groupBy(
         "name").agg(F.count(F.lit(1)).alias("posts"))
@@ -94,6 +94,7 @@ def run_tag_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 RISE = 3        # in a burst, a tag's share of posts is this many times its usual share
 BURST_COST = 5  # what a burst's score must exceed
+BURSTS = pa.schema([("tag", pa.string()), ("first", pa.int64()), ("last", pa.int64()), ("posts", pa.int64()), ("strength", pa.float64())])
 
 
 def _better(x: tuple, y: tuple) -> tuple:
@@ -102,18 +103,18 @@ def _better(x: tuple, y: tuple) -> tuple:
     return x if gain > 1e-9 or (gain >= -1e-9 and x[1] < y[1]) else y
 
 
-def find_bursts(minutes: pd.DataFrame) -> pd.DataFrame:
+def find_bursts(minutes: pa.Table) -> pa.Table:
     """The bursts of one tag.  Each row is a minute with the tag: its posts with the tag, all its
     posts, all posts of earlier minutes, and the tag's usual share.
 
     Goes through the minutes in order with the two best answers so far, one whose last burst ends
     here and one for any end up to here, each as (total, length, last burst).  A burst is (first minute,
     last minute, posts, strength, burst before it)."""
-    minutes = minutes.sort_values("minute")
-    share = minutes["share"].iloc[0]
+    tag, share = minutes["tag"][0].as_py(), minutes["share"][0].as_py()
+    columns = [minutes[name].to_pylist() for name in ("minute", "posts", "total", "earlier")]
     other = math.log((1 - RISE * share) / (1 - share))
     best, ending, last, seen = (0.0, 0, None), None, 0, 0
-    for minute, posts, total, earlier in minutes[["minute", "posts", "total", "earlier"]].itertuples(index=False, name=None):
+    for minute, posts, total, earlier in sorted(zip(*columns)):
         score = posts * math.log(RISE) + (total - posts) * other
         begun = (best[0] - BURST_COST + score, best[1] + 1, (minute, minute, posts, score, best[2]))
         if ending:
@@ -125,9 +126,9 @@ def find_bursts(minutes: pd.DataFrame) -> pd.DataFrame:
         best = _better(ending, best)
     found, burst = [], best[2]
     while burst:
-        found.append((minutes["tag"].iloc[0], *burst[:4]))
+        found.append(dict(zip(BURSTS.names, (tag, *burst[:4]))))
         burst = burst[4]
-    return pd.DataFrame(found, columns=["tag", "first", "last", "posts", "strength"])
+    return pa.Table.from_pylist(found, BURSTS)
 
 
 def tag_bursts(messages: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def tag_bursts(messages: DataFrame) -> DataFrame:
     share = F.sum("posts") / posts.agg(one).scalar()
     able = counts.groupBy("tag").agg(share.alias("share"), F.sum("posts").alias("n")).where(
         (F.col("share") < 1 / RISE) & (F.col("n") * math.log(RISE) > BURST_COST)).drop("n")
-    found = counts.join(able, "tag").join(totals, "minute").groupBy("tag").applyInPandas(
+    found = counts.join(able, "tag").join(totals, "minute").groupBy("tag").applyInArrow(
         find_bursts, "tag string, first long, last long, posts long, strength double")
     return found.select("tag", F.timestamp_seconds(F.col("first") * 60).alias("burst_start"),
                         F.timestamp_seconds(F.col("last") * 60 + 60).alias("burst_end"), "posts", "strength")
