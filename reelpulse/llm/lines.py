@@ -50,12 +50,11 @@ def _hash(data: bytes, seed: int = 0) -> int:
 
 def half_keys(words: list[bytes]) -> list[int]:
     """Keys of the halves that a line one word longer, shorter or changed shares."""
-    keys = set()
-    for shorter in (len(words), len(words) - 1):
-        half = shorter // 2
-        keys.add(_hash(b" ".join(words[:half]), 1 + half))
-        keys.add(_hash(b" ".join(words[len(words) - half:]), -1 - half & _MASK))
-    return sorted(keys)
+    keys = []
+    for half in {len(words) // 2, (len(words) - 1) // 2}:  # of a line as long, and of one a word shorter
+        keys.append(_hash(b" ".join(words[:half]), 1 + half))
+        keys.append(_hash(b" ".join(words[len(words) - half:]), -1 - half & _MASK))
+    return keys
 
 
 def variant_hashes(words: list[bytes]) -> Iterator[int]:
