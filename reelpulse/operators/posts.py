@@ -115,6 +115,13 @@ def tag_occurrences(posts: DataFrame, keep: list[str] | None = None) -> DataFram
         (F.array_position("tags", F.col("tag")) == F.col("pos") + 1).alias("first"))
 
 
+def tag_pairs(tag_sets: DataFrame) -> DataFrame:
+    """(a, b) with a < b for each pair in a duplicate-free array ``tags``, made for one tag after
+    the other, so that no row holds all pairs of a post."""
+    firsts = tag_sets.select("tags", F.explode("tags").alias("a"))
+    return firsts.select("a", F.explode(F.filter("tags", lambda t: t > F.col("a"))).alias("b"))
+
+
 def in_language(posts: DataFrame, language: str) -> DataFrame:
     """Posts whose language equals ``language`` ignoring ASCII letter case."""
     return posts.where(ascii_lower("language") == ascii_lower(F.lit(language)))

@@ -47,8 +47,7 @@ def tag_clustering(messages: DataFrame) -> DataFrame:
     root = scratch_path(messages.sparkSession, "tag_clustering")
     sets = saved(po.post_tags(messages, keep=[]).select(
         F.array_sort(F.array_distinct("tags")).alias("tags")).distinct(), f"{root}/sets")
-    firsts = sets.select("tags", F.explode("tags").alias("a"))
-    links = saved(firsts.select("a", F.explode(F.filter("tags", lambda t: t > F.col("a"))).alias("b")).distinct(), f"{root}/links")
+    links = saved(po.tag_pairs(sets).distinct(), f"{root}/links")
     degrees = links.select(F.explode(F.array("a", "b")).alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("neighbours"))
     a = degrees.select(F.col("tag").alias("a"), F.struct("neighbours", "tag").alias("x"))
     b = degrees.select(F.col("tag").alias("b"), F.struct("neighbours", "tag").alias("y"))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpulse.functions.render import post_line
-from reelpulse.functions.text import unordered_pairs
 from reelpulse.operators import posts as po
 from reelpulse.operators.ranking import argmax_struct, top_k_per_group
 from reelpulse.operators.windows import MINUTE, window_of
@@ -184,10 +183,9 @@ def tag_language_spread(messages: DataFrame) -> DataFrame:
 
 
 def tag_pair_counts(messages: DataFrame) -> DataFrame:
-    """Post rows holding both tags of each pair; pairs are built inside each row."""
-    typed = po.post_tags(messages, keep=[])
-    pairs = typed.select(F.explode(unordered_pairs(F.array_distinct("tags"))).alias("p"))
-    return pairs.groupBy(F.col("p.a").alias("tag_a"), F.col("p.b").alias("tag_b")).agg(
+    """Post rows holding both tags of each pair."""
+    sets = po.post_tags(messages, keep=[]).select(F.array_distinct("tags").alias("tags"))
+    return po.tag_pairs(sets).groupBy(F.col("a").alias("tag_a"), F.col("b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("posts"))
 
 
