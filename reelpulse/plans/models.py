@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelpulse.operators import posts as po
+from reelpulse.operators.recommend import best_unrated
 from reelpulse.plans.movies import latest_ratings
-from reelpulse.session import checkpoint_root
+from reelpulse.session import checkpoint_root, scratch_path
 from reelpulse.sources import tables
+from reelpulse.sources.sinks import saved
 
 HELD_OUT_PERCENT = 20
 
@@ -48,9 +50,9 @@ def _numbered(rows: DataFrame, column: str, name: str, buckets: int = 4096) -> D
 def _current_ratings(ratings: DataFrame) -> DataFrame:
     """The current rating of each user and movie, with ``user`` and ``movie``: their
     ids numbered anew, as ALS takes 32-bit ids only."""
-    checkpoint_root(ratings.sparkSession)
-    return (latest_ratings(ratings).join(_numbered(ratings, "user_id", "user"), "user_id")
-            .join(_numbered(ratings, "movie_id", "movie"), "movie_id").checkpoint())
+    numbered = (latest_ratings(ratings).join(_numbered(ratings, "user_id", "user"), "user_id")
+                .join(_numbered(ratings, "movie_id", "movie"), "movie_id"))
+    return saved(numbered, scratch_path(ratings.sparkSession, "current_ratings"))
 
 
 def rating_matrix_factorization(ratings: DataFrame, rank: int = 10, max_iter: int = 10,
@@ -72,35 +74,18 @@ def recommend_movies_for_users(movies: DataFrame, ratings: DataFrame, k: int = 1
     """For each user, the k catalogue movies they have not rated with the highest
     predicted rating: user_id, rank, movie_id, title, score.
 
-    The model ranks movies per user in blocks and returns the best N.  Asking
-    for k plus the user's number of rated movies plus the number of movies
-    missing from the catalogue guarantees k candidates after removing those.
-    N is set per group of users: the common users (up to the 99th percentile
-    of rated counts) share a small N, and only the few heavy raters are scored
-    to their own larger depth."""
+    Movies missing from the catalogue help to train the model but are not scored."""
     current = _current_ratings(ratings)
     model = _als(rank, max_iter).fit(current)
     catalogue = movies.select("movie_id", F.coalesce("title", F.lit("")).alias("title"))
-    per_user = current.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-    sizes = per_user.agg(F.percentile_approx("n", 0.99).alias("q"), F.max("n").alias("m")).first()
-    unknown = (current.select("movie_id").distinct()
-               .join(catalogue, "movie_id", "left_anti").count())
-    common_cut = int(sizes["q"] or 0)
-    groups = [(per_user.where(F.col("n") <= common_cut), k + common_cut + unknown),
-              (per_user.where(F.col("n") > common_cut), k + int(sizes["m"] or 0) + unknown)]
-    recs = None
-    for users, depth in groups:
-        part = model.recommendForUserSubset(users.select("user"), depth)
-        recs = part if recs is None else recs.unionByName(part)
-    cand = recs.select("user", F.explode("recommendations").alias("rec")).select(
-        "user", "rec.movie", F.col("rec.rating").alias("score"))
-    known = current.select("movie", "movie_id").distinct().join(catalogue, "movie_id")
-    unseen = (cand.join(current.select("user", "movie"), ["user", "movie"], "left_anti")
-              .join(known, "movie"))
-    w = Window.partitionBy("user").orderBy(F.desc("score"), F.asc("movie_id"))
-    ranked = unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.join(current.select("user", "user_id").distinct(), "user").select(
-        "user_id", "rank", "movie_id", "title", "score")
+    known = current.select("movie", "movie_id").distinct().join(catalogue.select("movie_id").distinct(), "movie_id")
+    items = (model.itemFactors.withColumnRenamed("id", "movie").join(known, "movie")
+             .select(F.col("movie").alias("item"), F.col("movie_id").alias("item_id"), "features"))
+    best = best_unrated(model.userFactors.withColumnRenamed("id", "user"), items,
+                        current.select("user", F.col("movie").alias("item")), k)
+    return (best.withColumnRenamed("item_id", "movie_id").join(catalogue, "movie_id")
+            .join(current.select("user", "user_id").distinct(), "user")
+            .select("user_id", "rank", "movie_id", "title", "score"))
 
 
 def _held_out(df: DataFrame, keys: list[str]) -> F.Column:
