@@ -173,11 +173,12 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch).persist()
-        entries = kinds = None
+        is_line = F.col("source") == CONTROL_SOURCE
+        rows = po.classify(spread(batch), text=False, keep_value=is_line).persist()
+        entries = None
         try:
-            lines = batch.where(F.col("source") == CONTROL_SOURCE).select("seq", "ts", "value")
-            msgs = batch.where(F.col("source") == POST_SOURCE).select("seq", "ts", "value")
+            lines = rows.where(is_line).select("seq", "ts", "value")
+            kinds = rows.where(F.col("source") == POST_SOURCE)
             entries = ct.switch_entries(lines).withColumn("day", _day()).persist()
             entries.write.mode("overwrite").partitionBy("day").parquet(
                 batch_folder(root, ENTRIES_OUT, batch_id))
@@ -185,9 +186,8 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
                 F.max(F.struct("ts", "seq", "pos", "enabled")).alias("e"))
             write_batch(day_last, root, DAY_LAST_OUT, batch_id)
             write_batch(ct.invalid_entries(lines), root, INVALID_OUT, batch_id)
-            kinds = po.classify(msgs).persist()
             write_batch(po.malformed_of_classified(kinds), root, QUARANTINE_OUT, batch_id)
-            tagged = po.posts_of_classified(kinds, text=False).where(F.size("tags") > 0)
+            tagged = po.posts_of_classified(kinds).where(F.size("tags") > 0)
             tagged.withColumn("day", _day()).write.mode("overwrite").partitionBy("day").parquet(
                 batch_folder(root, GATE_POSTS_OUT, batch_id))
             first_day = tagged.select(F.min(_day())).scalar()
@@ -205,9 +205,7 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
         finally:
             if entries is not None:
                 entries.unpersist()
-            if kinds is not None:
-                kinds.unpersist()
-            batch.unpersist()
+            rows.unpersist()
     run_batches(stream, handle, f"{root}/{CHECKPOINT}", trigger)
 
 

@@ -251,3 +251,24 @@ def test_late_posts_are_dropped_however_the_replay_is_cut(spark):
             sj.posts_per_language_with_lateness(_stream(spark, src), root)
         got = {(r.language, r.window_end): r.post_count for r in sj.read_late_counts(spark, root).collect()}
         assert got == on_time
+
+
+@pytest.fixture
+def kept(monkeypatch):
+    """How many whole messages of posts each stored intermediate result holds."""
+    from pyspark.sql.classic.dataframe import DataFrame
+    counts, persist = [], DataFrame.persist
+
+    def counted(df, *level):
+        if "value" in df.columns:
+            counts.append(df.where("value like '%hashtags%'").count())
+        return persist(df, *level)
+    monkeypatch.setattr(DataFrame, "persist", counted)
+    return counts
+
+
+def test_ingest_keeps_no_whole_messages_in_memory(spark, tmp_path, kept):
+    _write(spark, str(tmp_path / "in"), "part1", FIRST)
+    sj.ingest_posts(_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    assert kept == [0]
+    assert [r.value for r in sj.read_quarantine(spark, str(tmp_path / "out")).collect()] == ["{broken"]
