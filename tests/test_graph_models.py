@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelpulse.operators import posts as po
+from reelpulse.operators.cosine import most_similar
 from reelpulse.plans import graph, models, similarity
 from reelpulse.sources import tables
 from tests.compare import assert_same_rows
@@ -58,6 +59,16 @@ def test_similar_movies_match_sql_on_small_blocks(spark):
     assert_same_rows(df, d, similarity.SIMILAR_MOVIES_SQL)
 
 
+def test_similarity_hands_on_only_the_best_pairs(spark):
+    # 60 made-up movies rated by the same 25 users: each has 59 others to compare with.
+    rows = [(u, m, 0.5 + (u * m + u) % 10 / 2, 0) for u in range(25) for m in range(60)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, timestamp long")
+    values = ratings.select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"), F.col("rating").alias("r"))
+    near = most_similar(values, 2, 20, users_per_row=10, items_per_block=20)
+    assert near.count() < 60 * 59 / 2
+    assert similarity.similar_movies(ratings, k=2).count() == 120
+
+
 def test_factors_keep_ids_beyond_32_bits(spark):
     big = 3_000_000_000
     rows = [(big + u, big + m, float(1 + (u + m) % 5), u) for u in range(6) for m in range(4)]
