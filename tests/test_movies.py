@@ -49,3 +49,11 @@ CASES = [
 def test_movie_job_matches_sql(spark, folder, name, job, sql, ordered):
     d = tables_dir(folder)
     assert_same_rows(job(spark, d), d, sql, ordered=ordered)
+
+
+def test_rating_lines_are_dealt_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(mv, "LINES_PER_TASK", 10)
+    rows = [(u, 1, 3.0, None) for u in range(200)] + [(7, 1, 3.0, None), (8, 1, 4.0, 5)]
+    found = mv.repeated_rating_lines(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, timestamp long"))
+    assert found.rdd.getNumPartitions() == 21
+    assert sorted(map(tuple, found.collect())) == [(7, 1, 2, 1, 1), (8, 1, 2, 0, 2)]
