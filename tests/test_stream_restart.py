@@ -272,3 +272,10 @@ def test_ingest_keeps_no_whole_messages_in_memory(spark, tmp_path, kept):
     sj.ingest_posts(_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"))
     assert kept == [0]
     assert [r.value for r in sj.read_quarantine(spark, str(tmp_path / "out")).collect()] == ["{broken"]
+
+
+def test_posts_in_one_language_keep_no_whole_messages_in_memory(spark, tmp_path, kept):
+    _write(spark, str(tmp_path / "in"), "part1", FIRST)
+    sj.ingest_posts(_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), language="ES")
+    assert kept == [0]
+    assert [r.seq for r in sj.read_posts(spark, str(tmp_path / "out")).collect()] == [2]
