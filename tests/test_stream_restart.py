@@ -279,3 +279,19 @@ def test_posts_in_one_language_keep_no_whole_messages_in_memory(spark, tmp_path,
     sj.ingest_posts(_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), language="ES")
     assert kept == [0]
     assert [r.seq for r in sj.read_posts(spark, str(tmp_path / "out")).collect()] == [2]
+
+
+def _gated(spark, folder, counts_per_window):
+    """Runs the gate on made-up posts and lines, one of which looks like a message."""
+    _write(spark, f"{folder}/p", "part1", FIRST)
+    _write(spark, f"{folder}/c", "part1", [(1, T0, "en=true"), (2, T0, '{"en":1}')])
+    stream = sj.tagged_union(_stream(spark, f"{folder}/p"), _stream(spark, f"{folder}/c"))
+    sj.gate_stream(stream, f"{folder}/out", counts_per_window=counts_per_window)
+    assert spark.read.parquet(f"{folder}/out/{sj.INVALID_OUT}").count() == 1
+
+
+def test_gate_counts_keep_no_whole_messages_in_memory(spark, tmp_path, kept):
+    _gated(spark, str(tmp_path), counts_per_window=True)
+    assert kept == [0]
+    rows = sj.read_gated_tag_counts(spark, str(tmp_path / "out")).collect()
+    assert sorted((r.tag, r.mentions) for r in rows) == [("a", 1), ("b", 1), ("c", 1)]
