@@ -295,3 +295,9 @@ def test_gate_counts_keep_no_whole_messages_in_memory(spark, tmp_path, kept):
     assert kept == [0]
     rows = sj.read_gated_tag_counts(spark, str(tmp_path / "out")).collect()
     assert sorted((r.tag, r.mentions) for r in rows) == [("a", 1), ("b", 1), ("c", 1)]
+
+
+def test_gated_tags_keep_no_whole_messages_in_memory(spark, tmp_path, kept):
+    _gated(spark, str(tmp_path), counts_per_window=False)
+    assert kept == [0]
+    assert sorted(r.tag for r in sj.read_gated_tags(spark, str(tmp_path / "out")).collect()) == ["a", "b", "c"]
