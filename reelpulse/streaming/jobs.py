@@ -44,14 +44,16 @@ def ingest_posts(stream: DataFrame, root: str, language: str | None = None,
                  trigger: dict | None = None) -> None:
     """Typed posts to ``posts``, malformed messages (seq, ts, value, reason) to
     ``quarantine``.  With ``language`` only posts of that language (ignoring
-    ASCII case) are kept."""
+    ASCII case) are kept.
+
+    A batch's rows are stored in parts of bounded size, however large the row groups of its
+    files are, so that no task reads more as batches grow."""
+    wanted = None if language is None else lambda m: po.is_language(m["language"], language)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kinds = po.classify(spread(batch)).persist()
+        kinds = po.classify(spread(batch), wanted=wanted).hint("rebalance").persist()
         try:
-            typed = po.posts_of_classified(kinds)
-            if language is not None:
-                typed = po.in_language(typed, language)
-            write_batch(typed, root, POSTS_OUT, batch_id)
+            write_batch(po.posts_of_classified(kinds), root, POSTS_OUT, batch_id)
             write_batch(po.malformed_of_classified(kinds), root, QUARANTINE_OUT, batch_id)
         finally:
             kinds.unpersist()

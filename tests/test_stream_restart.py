@@ -301,3 +301,30 @@ def test_gated_tags_keep_no_whole_messages_in_memory(spark, tmp_path, kept):
     _gated(spark, str(tmp_path), counts_per_window=False)
     assert kept == [0]
     assert sorted(r.tag for r in sj.read_gated_tags(spark, str(tmp_path / "out")).collect()) == ["a", "b", "c"]
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """Posts (seq) that each stored intermediate result of messages holds, and in how many parts."""
+    from pyspark.sql.classic.dataframe import DataFrame
+    found, persist = [], DataFrame.persist
+
+    def listed(df, *level):
+        if "value" in df.columns:
+            found.append((sorted(r.seq for r in df.where("kind = 'post'").collect()), df.rdd.getNumPartitions()))
+        return persist(df, *level)
+    monkeypatch.setattr(DataFrame, "persist", listed)
+    return found
+
+
+def test_posts_in_one_language_store_no_others_and_parts_not_bound_to_files(spark, tmp_path, stored):
+    _write(spark, str(tmp_path / "in"), "part1", FIRST)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")                       # else so few rows become one part
+    try:
+        sj.ingest_posts(_stream(spark, str(tmp_path / "in")), str(tmp_path / "out"), language="ES")
+    finally:
+        spark.conf.set(merge, before)
+    assert stored == [([2], 8)]                          # 8 shuffle partitions; the file is read in 4
+    assert [r.seq for r in sj.read_quarantine(spark, str(tmp_path / "out")).collect()] == [3]
