@@ -176,7 +176,8 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         is_line = F.col("source") == CONTROL_SOURCE
-        rows = po.classify(spread(batch), text=False, keep_value=is_line).persist()
+        rows = po.classify(spread(batch), text=False, keep_value=is_line, wanted=lambda m: (
+            m["source"] == CONTROL_SOURCE) | (F.size(m["tags"]) > 0)).persist()
         entries = None
         try:
             lines = rows.where(is_line).select("seq", "ts", "value")
@@ -189,7 +190,7 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
             write_batch(day_last, root, DAY_LAST_OUT, batch_id)
             write_batch(ct.invalid_entries(lines), root, INVALID_OUT, batch_id)
             write_batch(po.malformed_of_classified(kinds), root, QUARANTINE_OUT, batch_id)
-            tagged = po.posts_of_classified(kinds).where(F.size("tags") > 0)
+            tagged = po.posts_of_classified(kinds)
             tagged.withColumn("day", _day()).write.mode("overwrite").partitionBy("day").parquet(
                 batch_folder(root, GATE_POSTS_OUT, batch_id))
             first_day = tagged.select(F.min(_day())).scalar()

@@ -328,3 +328,14 @@ def test_posts_in_one_language_store_no_others_and_parts_not_bound_to_files(spar
         spark.conf.set(merge, before)
     assert stored == [([2], 8)]                          # 8 shuffle partitions; the file is read in 4
     assert [r.seq for r in sj.read_quarantine(spark, str(tmp_path / "out")).collect()] == [3]
+
+
+@pytest.mark.parametrize("counts_per_window", [True])
+def test_gate_stores_no_posts_without_tags(spark, tmp_path, stored, counts_per_window):
+    _write(spark, str(tmp_path / "p"), "part1", [*FIRST, *SECOND])
+    _write(spark, str(tmp_path / "c"), "part1", [(1, T0, "fr=true,es=true")])
+    stream = sj.tagged_union(_stream(spark, str(tmp_path / "p")), _stream(spark, str(tmp_path / "c")))
+    sj.gate_stream(stream, str(tmp_path / "out"), counts_per_window=counts_per_window)
+    assert [seqs for seqs, _ in stored] == [[1, 2, 4, 4, 5]]
+    read = sj.read_gated_tag_counts if counts_per_window else sj.read_gated_tags
+    assert [(r.language, r.tag) for r in read(spark, str(tmp_path / "out")).collect()] == [("es", "a")]
