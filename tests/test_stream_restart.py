@@ -330,7 +330,7 @@ def test_posts_in_one_language_store_no_others_and_parts_not_bound_to_files(spar
     assert [r.seq for r in sj.read_quarantine(spark, str(tmp_path / "out")).collect()] == [3]
 
 
-@pytest.mark.parametrize("counts_per_window", [True])
+@pytest.mark.parametrize("counts_per_window", [True, False])
 def test_gate_stores_no_posts_without_tags(spark, tmp_path, stored, counts_per_window):
     _write(spark, str(tmp_path / "p"), "part1", [*FIRST, *SECOND])
     _write(spark, str(tmp_path / "c"), "part1", [(1, T0, "fr=true,es=true")])
