@@ -167,6 +167,7 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
     batch job.  A control line may arrive after posts that it decides, so tagged
     posts are stored too, and the batch that brings the line writes corrections
     for them.  The result is therefore the same however rows fall into batches.
+    As in ``ingest_posts``, a batch's parsed rows are kept in parts of bounded size.
 
     The stored rows are the gate's state: keyed by batch id, they survive
     restarts, and a replayed batch sees what it saw the first time.  The gate
@@ -177,7 +178,7 @@ def gate_stream(stream: DataFrame, root: str, trigger: dict | None = None,
     def handle(batch: DataFrame, batch_id: int) -> None:
         is_line = F.col("source") == CONTROL_SOURCE
         rows = po.classify(spread(batch), text=False, keep_value=is_line, wanted=lambda m: (
-            m["source"] == CONTROL_SOURCE) | (F.size(m["tags"]) > 0)).persist()
+            m["source"] == CONTROL_SOURCE) | (F.size(m["tags"]) > 0)).hint("rebalance").persist()
         entries = None
         try:
             lines = rows.where(is_line).select("seq", "ts", "value")

@@ -339,3 +339,15 @@ def test_gate_stores_no_posts_without_tags(spark, tmp_path, stored, counts_per_w
     assert [seqs for seqs, _ in stored] == [[1, 2, 4, 4, 5]]
     read = sj.read_gated_tag_counts if counts_per_window else sj.read_gated_tags
     assert [(r.language, r.tag) for r in read(spark, str(tmp_path / "out")).collect()] == [("es", "a")]
+
+
+@pytest.mark.parametrize("counts_per_window", [True, False])
+def test_gate_stores_parts_not_bound_to_files(spark, tmp_path, stored, counts_per_window):
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")                       # else so few rows become one part
+    try:
+        _gated(spark, str(tmp_path), counts_per_window)
+    finally:
+        spark.conf.set(merge, before)
+    assert [parts for _, parts in stored] == [8]         # 8 shuffle partitions; the files are read in 4
