@@ -17,6 +17,55 @@ def test_history_matches_sql(spark, folder):
     assert_same_rows(raters.run_ratings_with_history(spark, d), d, raters.RATINGS_WITH_HISTORY_SQL)
 
 
+def earlier(rows, who, timestamp):
+    """Number and mean of the ratings before ``timestamp`` whose movie or user is ``who``; a missing value adds nothing to the sum."""
+    values = [value or 0 for key, value, time in rows if key == who and time < timestamp]
+    return len(values), sum(values) / len(values) if values else None
+
+
+@pytest.fixture
+def partitions(spark, request):
+    """Few partitions leave no movie or user crowded, many make all of them so."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 200], indirect=True)
+def test_history_of_repeated_and_incomplete_ratings(spark, partitions):
+    rng = random.Random(7)
+    rows = [(rng.choice([1, 1, 2, 3, None]), rng.choice([7, 7, 8, 9, None]), rng.choice([0.5, 3.0, 5.0, None]),
+             rng.choice([None, *(day * raters.DAY + second for day in range(-1, 4) for second in (0, 1, 86399))])) for _ in range(150)]
+    rows += rows[:20]
+    known = [r for r in rows if r[1] is not None and r[3] is not None]
+    want = [(*r, *earlier([x[1:] for x in known], r[1], r[3]), *earlier([(x[0], *x[2:]) for x in known], r[0], r[3]))
+            for r in known if r[0] is not None]
+    found = raters.ratings_with_history(spark.createDataFrame(rows, RATINGS))
+    assert found.columns == ["user_id", "movie_id", "rating", "timestamp", "movie_n", "movie_avg", "user_n", "user_avg"]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
+
+
+def shuffled(plan):
+    """Rows written to shuffles by a plan that has run."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled(plan.plan())
+    below = plan.children()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled(below.apply(i)) for i in range(below.size()))
+
+
+def test_history_shuffles_each_rating_once_per_movie_and_user(spark):
+    rng = random.Random(5)
+    rows = [(rng.randrange(50), rng.randrange(50), 3.0, rng.randrange(1000 * raters.DAY)) for _ in range(5000)]
+    found = raters.ratings_with_history(spark.createDataFrame(rows, RATINGS))
+    assert len(found.collect()) == len(rows)
+    assert 2 * len(rows) <= shuffled(found._jdf.queryExecution().executedPlan()) < 2.2 * len(rows)
+
+
 def solved(values):
     """Weights after so many steps that nothing changes any more."""
     users, movies = (sorted({key[i] for key in values}) for i in (0, 1))
